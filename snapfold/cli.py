@@ -1,27 +1,35 @@
 """The command line: one subcommand per job, for a scheduler or a shell to call."""
 
-import argparse
+import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from snapfold.catalog import named_queries
+from snapfold.maintenance.backfill import backfill
+from snapfold.operators.compare import difference
 from snapfold.plans.generate import JournalShape, generate_journal
 from snapfold.plans.refresh import refresh
-from snapfold.plans.spec import ACCOUNTS
-from snapfold.plans.standard_plans import STANDARD_PLANS
+from snapfold.plans.spec import ACCOUNTS, SnapshotSpec
+from snapfold.plans.standard_plans import standard_plans
 from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, schema_of
-from snapfold.sources.dimension import RejectedDimension
-from snapfold.sources.journal import STRICT
-from snapfold.sources.literals import from_rows
+from snapfold.sources.dimension import RejectedDimension, read_dimension
+from snapfold.sources.filesystem import UnfinishedFolder
+from snapfold.sources.journal import LINE_POSITION, READ_MODES, STRICT, Journal
+from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
+from snapfold.streaming.ingest import ingest_job
+from snapfold.streaming.runner import drain, follow
+
+Command = Callable[[Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -29,26 +37,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("snapfold").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"snapfold {options.command}")
-    spark = SparkSession.getActiveSession() or builder.config("spark.ui.enabled", False).getOrCreate()
     try:
-        options.run(spark, options)
-    except RejectedDimension as rejection:
-        print(f"The plan list was rejected: {rejection}", file=sys.stderr)
+        options.run(options)
+    except (RejectedDimension, UnfinishedFolder) as refusal:
+        print(f"snapfold {options.command}: {refusal}", file=sys.stderr)
         return 1
     return 0
 
 
-def _publish_plans(spark: SparkSession, options: argparse.Namespace) -> None:
+def _publish_plans(options: Namespace) -> None:
+    """Check a plan list and make it the dimension."""
+    spark = _session(options)
     if options.source:
         plans = spark.read.json(options.source, PLAN, mode="FAILFAST")
     else:
-        rows = [dict(zip(PLAN.names, plan, strict=True)) for plan in STANDARD_PLANS]
-        plans = from_rows(spark, rows, PLAN)
+        plans = standard_plans(spark)
     publish_plans(plans, options.dimension)
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
+def _generate(options: Namespace) -> None:
+    """Write days of made-up journal records."""
     shape = JournalShape(
         start=options.start,
         days=options.days,
@@ -57,64 +65,146 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
         seed=options.seed,
         anchor=options.anchor,
     )
-    generate_journal(spark, options.journal, shape)
+    generate_journal(_session(options), options.journal, shape)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    terms = schema_of(**{options.channels_column: LongType(), "extras": PLAN["extras"].dataType})
-    report = refresh(
-        spark,
-        StorePaths(options.journal, options.dimension, options.snapshots),
-        replace(ACCOUNTS, terms=terms, read_mode=options.mode),
-        rebuild=options.rebuild,
-        require_marker=not options.trust_unmarked,
-    )
-    print(json.dumps(asdict(report), default=str))
+def _refresh(options: Namespace) -> None:
+    """Bring the snapshots up to date with the journal."""
+    paths = StorePaths(options.journal, options.dimension, options.snapshots)
+    spec = replace(_spec(options), read_mode=options.mode, buckets=options.buckets)
+    _print_json(asdict(refresh(_session(options), paths, spec, rebuild=options.rebuild)))
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+def _backfill(options: Namespace) -> None:
+    """Publish those of the given past versions that the store lacks."""
+    spark = _session(options)
+    records = Journal(spark, options.journal).records().withColumnRenamed(LINE_POSITION, "seq")
+    store, plans = SnapshotStore(spark, options.snapshots), read_dimension(spark, options.dimension)
+    _print_json({"published": backfill(store, records, plans, options.versions)})
+
+
+def _ingest(options: Namespace) -> None:
+    """Append the enriched records of new journal files to a table, exactly once."""
+    spark = _session(options)
+    lines = Journal(spark, options.journal).stream_lines()
+    job = ingest_job(lines, read_dimension(spark, options.dimension), options.table)
+    if options.every:
+        follow(job, options.progress, options.every).awaitTermination()
     else:
-        result.show(options.rows, truncate=False)
+        drain(job, options.progress)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="snapfold")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _status(options: Namespace) -> None:
+    """List the finished versions and the journal days that await a refresh."""
+    spark = _session(options)
+    versions = _spec(options).store(spark, options.snapshots).versions()
+    pending = Journal(spark, options.journal).days(after=max(versions, default=None))
+    _print_json({"versions": versions, "pending_days": pending})
+
+
+def _show(options: Namespace) -> None:
+    """Show the accounts of the newest version, or of the one in force on a past day."""
+    store = _spec(options).store(_session(options), options.snapshots)
+    _deliver(store.read_as_of(options.as_of).orderBy("id"), options)
+
 
-    command = commands.add_parser("publish-plans", help="check a plan list and publish it")
-    command.set_defaults(run=_publish_plans)
-    command.add_argument("dimension")
+def _compare(options: Namespace) -> None:
+    """Show the rows that only one of two versions holds."""
+    store = _spec(options).store(_session(options), options.snapshots)
+    old, new = (store.read(day).drop("snapshot_date") for day in (options.old, options.new))
+    _deliver(difference(old, new).orderBy("id", "new_copies"), options)
+
+
+def _queries(_: Namespace) -> None:
+    """List the named queries."""
+    for name, query in sorted(named_queries().items()):
+        print(f"{name:28} {_summary(query)}")
+
+
+def _query(options: Namespace) -> None:
+    """Run a named query on a folder of flat tables."""
+    _deliver(named_queries()[options.name](_session(options), options.tables), options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="snapfold")
+    commands = parser.add_subparsers(dest="command", required=True)
+    day = date.fromisoformat
+
+    store = ArgumentParser(add_help=False)
+    store.add_argument("--trust-unmarked", action="store_true", help="need no _SUCCESS files")
+    store.add_argument("--channels-column", default="number_of_channels", help="its stored name")
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new Parquet folder for all rows")
+    result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+
+    def add(name: str, run: Command, *folders: str, using: Sequence = ()) -> ArgumentParser:
+        summary = _summary(run)
+        command = commands.add_parser(name, help=summary, description=summary, parents=using)
+        command.set_defaults(run=run)
+        for folder in folders:
+            command.add_argument(folder, help=f"the {folder} folder")
+        return command
+
+    command = add("publish-plans", _publish_plans, "dimension")
     command.add_argument("--source", help="plans as JSON Lines (default: the standard plans)")
 
-    command = commands.add_parser("generate", help="write days of made-up journal records")
-    command.set_defaults(run=_generate)
-    command.add_argument("journal")
-    command.add_argument("--start", type=date.fromisoformat, default=date.today())
-    command.add_argument("--anchor", type=date.fromisoformat, help="the day that terms lie around")
+    command = add("generate", _generate, "journal")
+    command.add_argument("--start", type=day, default=date.today(), help="default: today")
+    command.add_argument("--anchor", type=day, help="the day that terms lie around")
     for name in ("days", "accounts", "records_per_day", "seed"):
-        flag = f"--{name.replace('_', '-')}"
-        command.add_argument(flag, type=int, default=getattr(JournalShape, name))
+        flag, default = f"--{name.replace('_', '-')}", getattr(JournalShape, name)
+        command.add_argument(flag, type=int, default=default, help=f"default: {default}")
 
-    command = commands.add_parser("refresh", help="bring the snapshots up to date with the journal")
-    command.set_defaults(run=_refresh)
-    for store in ("journal", "dimension", "snapshots"):
-        command.add_argument(store)
+    command = add("refresh", _refresh, "journal", "dimension", "snapshots", using=[store])
     command.add_argument("--rebuild", action="store_true", help="build from the whole journal")
-    command.add_argument(
-        "--mode", choices=[STRICT, "PERMISSIVE", "DROPMALFORMED", "FAILFAST"], default=STRICT
-    )
-    command.add_argument(
-        "--trust-unmarked", action="store_true", help="accept versions without a _SUCCESS file"
-    )
-    command.add_argument("--channels-column", default="number_of_channels")
-
-    command = commands.add_parser("query", help="run a named query on a folder of flat tables")
-    command.set_defaults(run=_query)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    command.add_argument("tables")
-    command.add_argument("--output", help="a new Parquet folder for the result")
-    command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    command.add_argument("--mode", choices=READ_MODES, default=STRICT, help="how to parse lines")
+    command.add_argument("--buckets", type=int, help="keep versions in this many buckets by id")
+
+    command = add("backfill", _backfill, "journal", "dimension", "snapshots")
+    command.add_argument("versions", type=day, nargs="+", help="their dates")
+
+    command = add("ingest", _ingest, "journal", "dimension", "table", "progress")
+    command.add_argument("--every", help='keep running, at an interval such as "1 minute"')
+
+    add("status", _status, "journal", "snapshots", using=[store])
+
+    command = add("show", _show, "snapshots", using=[store, result])
+    command.add_argument("--as-of", type=day, default=date.max, help="a past day")
+
+    command = add("compare", _compare, "snapshots", using=[store, result])
+    for side in ("old", "new"):
+        command.add_argument(side, type=day, help=f"the date of the {side} version")
+
+    add("queries", _queries)
+
+    command = add("query", _query, using=[result])
+    command.add_argument("name", choices=named_queries(), metavar="name", help="see: queries")
+    command.add_argument("tables", help="the folder of <table>.parquet files")
     return parser
+
+
+def _session(options: Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(f"snapfold {options.command}")
+    builder = builder.config("spark.ui.enabled", False)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def _spec(options: Namespace) -> SnapshotSpec:
+    terms = schema_of(**{options.channels_column: LongType(), "extras": PLAN["extras"].dataType})
+    return replace(ACCOUNTS, terms=terms, require_marker=not options.trust_unmarked)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
+def _print_json(report: dict) -> None:
+    print(json.dumps(report, default=str))
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

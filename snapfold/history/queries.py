@@ -16,10 +16,11 @@ def recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.rank_by_recency(Tables(spark, data_dir).journal)
 
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the periods of each account's status, plan and cost as a Parquet table."""
     tables = Tables(spark, data_dir)
-    return materialize(records.account_periods(tables.journal, tables.plans), "account-history")
+    periods = records.account_periods(tables.journal, tables.plans)
+    return materialize(periods, "account-history", path)
 
 
 def snapshot_restatement(

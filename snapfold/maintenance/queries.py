@@ -1,9 +1,12 @@
-"""Named queries that run the maintenance jobs on the flat tables."""
+"""Named queries that run the maintenance jobs on the flat tables.
+
+A job writes to ``path``, or without one to a workspace that ends with the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold.maintenance.backfill import backfill, weekly_versions
-from snapfold.maintenance.compaction import compact_history, compact_journal
+from snapfold.maintenance.compaction import compact_history, compact_journal, expand_history
 from snapfold.maintenance.repairs import rebuild_after_reissue, reenrich, repair_late_records
 from snapfold.operators.compare import maps_as_json
 from snapfold.operators.days import distinct_days, newest_day
@@ -14,51 +17,63 @@ from snapfold.sources.tables import Tables
 from snapfold.sources.workspace import materialize, new_workspace
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_backfill(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish a version for every Friday of the journal and for its newest day."""
     tables = Tables(spark, data_dir)
-    store = SnapshotStore(spark, new_workspace(spark, "backfill"))
+    store = SnapshotStore(spark, path or new_workspace(spark, "backfill"))
     backfill(store, tables.journal, tables.plans, weekly_versions(tables.journal))
     return store.history().select(
         "snapshot_date", "id", "active", "subscription", "cost", "number_of_channels"
     )
 
 
-def snapshot_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_late_repair(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Patch a copy of the newest version with the records that landed too late for it."""
     tables = Tables(spark, data_dir)
-    target = SnapshotStore(spark, new_workspace(spark, "repaired"))
+    target = SnapshotStore(spark, path or new_workspace(spark, "repaired"))
     return repair_late_records(tables.history, tables.journal, tables.plans, target).select(
         *RECORD_FIELDS, "number_of_channels", "journal_date", "due_version", "row_action"
     )
 
 
-def snapshot_reissue_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_reissue_rebuild(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Rebuild the snapshot with the reissued days and list the accounts that this changes."""
     tables = Tables(spark, data_dir)
-    store = SnapshotStore(spark, new_workspace(spark, "rebuilt"))
+    store = SnapshotStore(spark, path or new_workspace(spark, "rebuilt"))
     return rebuild_after_reissue(tables.journal, tables.reissues, tables.plans, store)
 
 
-def snapshot_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_reenrich(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write a copy of the newest version under today's plan terms, with what changed per row."""
     tables = Tables(spark, data_dir)
-    target = SnapshotStore(spark, new_workspace(spark, "reenriched"))
+    target = SnapshotStore(spark, path or new_workspace(spark, "reenriched"))
     rows = maps_as_json(reenrich(tables.history, tables.plans, target))
     return rows.select("id", "subscription", "number_of_channels", "extras_json", "plan_status")
 
 
-def snapshot_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_history_compaction(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Store the snapshot history as a Parquet table with one row per unchanged run."""
     history = Tables(spark, data_dir).history
     runs = compact_history(history, distinct_days(history, "snapshot_date"))
-    return maps_as_json(materialize(runs, "compacted-history"))
+    return maps_as_json(materialize(runs, "compacted-history", path))
+
+
+def snapshot_history_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the snapshot history, then restore every version's full copy from the result."""
+    history = Tables(spark, data_dir).history
+    versions = distinct_days(history, "snapshot_date")
+    runs = materialize(compact_history(history, versions), "compacted-history")
+    return maps_as_json(expand_history(runs, versions))
 
 
-def journal_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write a thinner journal that rebuilds the same snapshot, and read it back."""
     tables = Tables(spark, data_dir)
     kept = compact_journal(tables.journal, newest_day(tables.history, "snapshot_date"))
-    compacted = Journal(spark, new_workspace(spark, "compacted-journal"), NUMBERED_RECORD)
+    compacted = Journal(spark, path or new_workspace(spark, "compacted-journal"), NUMBERED_RECORD)
     compacted.write(kept, ["id", "seq"])
     return compacted.records(mode="FAILFAST").select("seq", *RECORD_FIELDS, "journal_date")

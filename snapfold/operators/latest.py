@@ -16,12 +16,16 @@ def newest(columns: Sequence[str], order: Sequence[str], where: Column | None =
     return F.max_by(F.struct(*columns), rank if where is None else F.when(where, rank))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
     """One whole row per key, the greatest by ``order``. Null is a key like any other.
 
-    Each task reduces its own rows before the shuffle, so a key costs one row per task however
-    often it occurs.
+    The ``summed`` columns are instead added up over all rows of the key. Each task reduces its own
+    rows before the shuffle, so a key costs one row per task however often it occurs.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(newest(others, order).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in (*keys, *summed)]
+    winners = rows.groupBy(*keys).agg(
+        newest(others, order).alias("_winner"), *(F.sum(name).alias(name) for name in summed)
+    )
+    return winners.select(*keys, "_winner.*", *summed).select(*rows.columns)

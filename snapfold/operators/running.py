@@ -7,6 +7,7 @@ only where the cuts fall.
 """
 
 import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,15 +30,18 @@ class Summary:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     whole_key: bool = False
+    if_empty: int | None = None
 
     def over(self, value: Column, window: WindowSpec) -> Column:
+        """The aggregate of ``value`` over the window's earlier rows, or over all of them."""
         last_row = Window.unboundedFollowing if self.whole_key else -1
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return F.coalesce(self.aggregate(value).over(frame), F.lit(self.if_empty))
 
 
 def sum_before(value: Column) -> Summary:
     """The sum over the key's earlier rows; 0 for its first."""
-    return Summary(value, F.sum, lambda other, own: F.zeroifnull(other) + F.zeroifnull(own))
+    return Summary(value, F.sum, operator.add, if_empty=0)
 
 
 def max_before(value: Column) -> Summary:
@@ -79,41 +83,37 @@ def with_running(
     before a costly step, such as that deduplication, as ``measured_on`` to avoid repeating it.
     """
     direction = F.desc if descending else F.asc
-    measured = rows if measured_on is None else measured_on
-    hot_hashes, cuts = _find_hot_keys(measured, keys, order[-1])
+
+    def summarised(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*map(direction, order))
+        return part.withColumns({name: s.over(s.value, window) for name, s in summaries.items()})
+
+    hot_hashes, cuts = _find_hot_keys(rows if measured_on is None else measured_on, keys, order[-1])
     if not hot_hashes:
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return rows.withColumns(
-            {name: s.combine(F.lit(None), s.over(s.value, window)) for name, s in summaries.items()}
-        )
+        return summarised(rows, keys)
 
     is_hot = F.hash(*keys).isin(hot_hashes)
     ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[-1], outputCol="_range")
-    place = F.when(is_hot, F.struct(*order[:-1], "_range"))
-    sliced = (
-        ranges.transform(rows)
-        .withColumn("_slice", F.struct(F.struct(*keys).alias("key"), place.alias("place")))
-        # Sorting is much faster on a leading number than on a struct.
-        .withColumn("_slice_hash", F.xxhash64("_slice"))
+    place = F.struct(*order[:-1], "_range").alias("place")
+    hot = ranges.transform(rows.where(is_hot)).withColumn(
+        "_slice", F.struct(F.struct(*keys).alias("key"), place)
     )
-    slice_id = ["_slice_hash", "_slice"]
-
+    # The struct lets null keys match in the join, and the leading number speeds up the sort.
+    slice_id = ["_range", "_slice"]
     across = Window.partitionBy("_slice.key").orderBy(direction("_slice.place"))
-    others = (
-        sliced.where(is_hot)
-        .groupBy(*slice_id)
+    other_slices = (
+        hot.groupBy(*slice_id)
         .agg(*(s.aggregate(s.value).alias(name) for name, s in summaries.items()))
         .select(
             *slice_id,
             *(s.over(F.col(name), across).alias(f"_other_{name}") for name, s in summaries.items()),
         )
     )
-    within = Window.partitionBy(*slice_id).orderBy(*map(direction, order))
-    own = sliced.withColumns({name: s.over(s.value, within) for name, s in summaries.items()})
     combined = [
         s.combine(F.col(f"_other_{name}"), F.col(name)).alias(name) for name, s in summaries.items()
     ]
-    return own.join(others, slice_id, "left").select(*rows.columns, *combined)
+    sliced = summarised(hot, slice_id).join(other_slices, slice_id).select(*rows.columns, *combined)
+    return summarised(rows.where(~is_hot), keys).unionByName(sliced)
 
 
 def with_row_number(

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from snapfold.operators.joins import split_untouched
-from snapfold.operators.latest import latest_per_key, newest
+from snapfold.operators.latest import latest_per_key
+from snapfold.operators.upsert import upsert
 from snapfold.plans.subscriptions import on_known_plan, with_plan_terms
 from snapfold.schema import RECENCY, RECORD_FIELDS, SNAPSHOT, schema_of
 from snapfold.sources import dated
@@ -21,6 +21,8 @@ from snapfold.sources.workspace import new_workspace
 
 CURRENT_ROW = schema_of(SNAPSHOT, journal_date=DateType(), seq=LongType())
 
+_ACTIONS = ("inserted", "replaced", "stale")
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -33,38 +35,18 @@ class MergeReport:
     total_cost: int
 
 
-def merge_batch(table: BatchTable, enriched: DataFrame, batch: int) -> MergeReport:
-    """Merge enriched records into the copy before ``batch`` and publish the result as ``batch``.
+def merge_batch(table: BatchTable, records: DataFrame, plans: DataFrame, batch: int) -> MergeReport:
+    """Enrich records, merge them into the copy before ``batch`` and publish that as ``batch``.
 
     The new copy appears whole or not at all. A record that is already stored counts as stale, so
     merging the same records again changes nothing.
     """
-    records = enriched.select(*CURRENT_ROW.names).withColumn("_stored", F.lit(False))
-    touched, untouched = split_untouched(table.read_newest(before=batch), records, ["id"])
-    values = [name for name in records.columns if name != "id"]
-    per_key = (
-        records.unionByName(touched.withColumn("_stored", F.lit(True)))
-        .groupBy("id")
-        .agg(
-            newest(values, [*RECENCY, "_stored"]).alias("_winner"),
-            F.bool_or("_stored").alias("_known"),
-            F.bool_or(~F.col("_stored")).alias("_delivered"),
-        )
-    )
-    action = (
-        F.when(~F.col("_known"), "inserted")
-        .when(~F.col("_winner._stored"), "replaced")
-        .when(F.col("_delivered"), "stale")
-    )
-    merged = per_key.select("id", "_winner.*", action.alias("action"))
-
-    counts = Observation()
-    observed = merged.unionByName(untouched, allowMissingColumns=True).observe(
+    stored = table.read_newest(before=batch)
+    enriched = with_plan_terms(records, plans).select(*CURRENT_ROW.names)
+    action, counts = F.col("row_action"), Observation()
+    observed = upsert(stored, enriched, ["id"], RECENCY, keys_from=records).observe(
         counts,
-        *(
-            F.count_if(F.col("action") == name).alias(f"{name}_keys")
-            for name in ("inserted", "replaced", "stale")
-        ),
+        *(F.count_if(action == name).alias(f"{name}_keys") for name in _ACTIONS),
         F.count("*").alias("table_rows"),
         F.coalesce(F.sum("cost"), F.lit(0)).alias("total_cost"),
     )
@@ -83,11 +65,11 @@ def merge_by_month(
     month = F.trunc(F.to_date("landed_at"), "month").alias("month")
     records = on_known_plan(journal, plans).select(*RECORD_FIELDS, *RECENCY, month)
     staging = new_workspace(spark, "months")
-    dated.write_parquet_days(latest_per_key(records, ["id", "month"], RECENCY), staging, "month")
+    dated.write_few_days(latest_per_key(records, ["id", "month"], RECENCY), staging, "month")
 
     stored, schema, reports = table.newest(), records.drop("month").schema, {}
     first_batch = 0 if stored is None else stored + 1
     for batch, start in enumerate(dated.list_days(spark, staging), first_batch):
         arrived = dated.read_parquet_days(spark, staging, schema, "month", [start])
-        reports[start] = merge_batch(table, with_plan_terms(arrived, plans), batch)
+        reports[start] = merge_batch(table, arrived, plans, batch)
     return reports

@@ -32,8 +32,10 @@ class ScreeningReport:
 
 def ingest_lines(lines: DataFrame, path: str) -> None:
     """Write one typed row per non-blank line as Parquet, in one folder per journal day."""
-    by_day = dated.group_by_day(without_blanks(lines), "journal_date")
-    typed = parse_lines(by_day, RECORD).select(*TYPED_LINE.names, dated.FOLDER_COLUMN)
+    filled = dated.with_folder_column(without_blanks(lines), "journal_date")
+    # Even ranges share out the parsing, however large one day is, and give each day few files.
+    ranges = filled.repartitionByRange(dated.FOLDER_COLUMN, "line_id")
+    typed = parse_lines(ranges, RECORD).select(*TYPED_LINE.names, dated.FOLDER_COLUMN)
     dated.days_writer(typed).parquet(path)
 
 

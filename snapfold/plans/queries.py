@@ -1,6 +1,6 @@
 """Named queries that run the batch jobs on stores laid out from the flat tables."""
 
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType
 
 from snapfold.operators.compare import maps_as_json
-from snapfold.operators.days import after_mark, distinct_days, newest_day
+from snapfold.operators.days import after_mark, distinct_days, newest_day, version_rows
 from snapfold.operators.joins import is_small
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.running import with_row_number
@@ -16,13 +16,13 @@ from snapfold.plans import ingest
 from snapfold.plans.current_table import CURRENT_ROW, MergeReport, merge_by_month
 from snapfold.plans.daily import load_day, replay_refreshes
 from snapfold.plans.generate import JournalShape, generate_journal
-from snapfold.plans.refresh import publish, refresh, trace_rows
+from snapfold.plans.refresh import publish_series, refresh, trace_rows
 from snapfold.plans.spec import NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.plans.subscriptions import on_known_plan, submit_edition, with_plan_terms
 from snapfold.schema import PLAN, RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
 from snapfold.sources.dimension import read_dimension
-from snapfold.sources.filesystem import is_finished
+from snapfold.sources.filesystem import has_marker
 from snapfold.sources.literals import from_rows
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import lay_out
@@ -40,6 +40,30 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plan_terms(latest_per_key(records, ["id"], RECENCY), maps_as_json(tables.plans))
 
 
+def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's newest record as it was delivered, whether or not its plan is known."""
+    return latest_per_key(Tables(spark, data_dir).journal, ["id"], RECENCY)
+
+
+def enriched_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records on a known plan with the plan's terms: what a first build chooses from."""
+    tables = Tables(spark, data_dir)
+    records = tables.journal.select(*RECORD_FIELDS, *RECENCY)
+    return with_plan_terms(records, maps_as_json(tables.plans))
+
+
+def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version's rows and the pending records: what the next refresh chooses from.
+
+    Stored rows have no ``journal_date`` and no ``seq``.
+    """
+    history = Tables(spark, data_dir).history
+    mark = newest_day(history, "snapshot_date")
+    stored = maps_as_json(version_rows(history, mark)).drop("snapshot_date")
+    pending = after_mark(enriched_journal(spark, data_dir), mark)
+    return stored.unionByName(pending, allowMissingColumns=True)
+
+
 def enrich_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the next refresh would fold in, with plan terms, sorted by account."""
     tables = Tables(spark, data_dir)
@@ -77,6 +101,16 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps_as_json(trace_rows(spark, paths, NUMBERED_ACCOUNTS, report))
 
 
+def snapshot_bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the newest version in buckets, then fold in the pending days without shuffling it."""
+    tables = Tables(spark, data_dir)
+    spec = replace(NUMBERED_ACCOUNTS, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store = spec.store(spark, lay_out(spark).snapshots)
+    mark = newest_day(tables.history, "snapshot_date")
+    publish_series(spec, store, tables.journal, tables.plans, [mark] if mark else [])
+    return maps_as_json(store.read_as_of())
+
+
 def snapshot_refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay six refreshes over a growing journal, with what each decided, read and left."""
     tables = Tables(spark, data_dir)
@@ -126,7 +160,7 @@ def dimension_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = BatchTable(spark, new_workspace(spark, "audit"), schema)
     for number, edition in enumerate(distinct_days(editions, "edition_date")):
         accepted = submit_edition(editions, edition, path)
-        exists = is_finished(spark, path)
+        exists = has_marker(spark, path)
         stored = read_dimension(spark, path) if exists else from_rows(spark, [{}], PLAN)
         verdict = {"edition_date": F.lit(edition), "accepted": F.lit(accepted)}
         audit.write(stored.withColumns(verdict), number)
@@ -200,9 +234,8 @@ def orders_snapshot(
     Undated orders and those up to ``first_version`` make the first build; the rest are folded in.
     """
     tables = Tables(spark, data_dir)
-    day = F.col("order_date")
-    orders = tables.read("orders").withColumn("order_date", F.to_date("o_orderdate"))
-    orders = orders.select(
+    day = F.to_date("o_orderdate").alias("order_date")
+    orders = tables.read("orders").select(
         "o_custkey", "o_orderpriority", "o_orderkey", day, "o_orderstatus", "o_totalprice"
     )
     customers = tables.read("customer").withColumnRenamed("c_custkey", "o_custkey")
@@ -214,10 +247,6 @@ def orders_snapshot(
         day="order_date",
         tie_break=("o_orderkey",),
     )
-    store = SnapshotStore(spark, lay_out(spark).snapshots, spec.snapshot_schema)
-    earlier = orders.where(day.isNull() | (day <= F.lit(first_version)))
-    later = orders.where(day > F.lit(first_version))
-    publish(spec, store, earlier, customers, base=None, version=first_version)
-    if last_day := newest_day(later, "order_date"):
-        publish(spec, store, later, customers, base=first_version, version=last_day)
+    store = spec.store(spark, lay_out(spark).snapshots)
+    publish_series(spec, store, orders, customers, [first_version])
     return store.read_as_of().drop("snapshot_date")

@@ -9,24 +9,29 @@ before the newest is chosen, so one without a match hides nothing. Keys are neve
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.operators.joins import is_small, join_null_safe, look_up, split_untouched
-from snapfold.operators.latest import newest
+from snapfold.functions.dates import is_after
+from snapfold.operators.days import newest_day
+from snapfold.operators.joins import enrich, is_small, join_null_safe, look_up
+from snapfold.operators.latest import latest_per_key
+from snapfold.operators.upsert import upsert
 from snapfold.plans.spec import ACCOUNTS, SnapshotSpec
 from snapfold.sources.dimension import read_dimension
-from snapfold.sources.journal import Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
 
 log = logging.getLogger(__name__)
 
 _ACTIONS = ("inserted", "replaced", "carried")
+_TALLIES = ("delta_rows", "dropped_rows")
 
 
 class Outcome(StrEnum):
@@ -59,20 +64,14 @@ class RefreshReport:
 
 
 def refresh(
-    spark: SparkSession,
-    paths: StorePaths,
-    spec: SnapshotSpec = ACCOUNTS,
-    *,
-    rebuild: bool = False,
-    require_marker: bool = True,
+    spark: SparkSession, paths: StorePaths, spec: SnapshotSpec = ACCOUNTS, *, rebuild: bool = False
 ) -> RefreshReport:
     """Publish at most one new version. The stores are the only state, so a rerun is safe.
 
     Records that reach a day after it was folded in are not picked up. ``rebuild`` recovers them by
     ignoring the stored versions and building the newest day's version from the whole journal.
     """
-    journal = Journal(spark, paths.journal, spec.line_schema)
-    store = SnapshotStore(spark, paths.snapshots, spec.snapshot_schema, require_marker)
+    journal, store = spec.journal(spark, paths.journal), spec.store(spark, paths.snapshots)
     mark, target = store.newest(), journal.newest_day()
     if target is None:
         report = RefreshReport(Outcome.NO_JOURNAL if mark else Outcome.IDLE, mark, mark)
@@ -81,7 +80,7 @@ def refresh(
     else:
         base = None if rebuild else mark
         delta = journal.records(journal.days(after=base, through=target), spec.read_mode)
-        dimension = read_dimension(spark, paths.dimension)
+        dimension = read_dimension(spark, paths.dimension, require_marker=spec.require_marker)
         report = publish(spec, store, delta, dimension, base=base, version=target, replace=rebuild)
     log.info("Refreshed %s: %s", paths.snapshots, report)
     return report
@@ -105,47 +104,54 @@ def publish(
     action, counts = F.col("row_action"), Observation()
     folded = fold(spec, store.read(base), delta, dimension).observe(
         counts,
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("delta_rows", "dropped_rows")),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES),
         *(F.count_if(action == name).alias(f"{name}_rows") for name in _ACTIONS),
     )
     store.write(folded.where(action.isNotNull()), version, replace=replace)
     return RefreshReport(Outcome.UPSERT if base else Outcome.BOOTSTRAP, base, version, **counts.get)
 
 
-def fold(spec: SnapshotSpec, stored: DataFrame, delta: DataFrame, dimension: DataFrame) -> DataFrame:
+def publish_series(
+    spec: SnapshotSpec,
+    store: SnapshotStore,
+    journal: DataFrame,
+    dimension: DataFrame,
+    stops: Sequence[date],
+) -> list[RefreshReport]:
+    """Fill an empty store from a journal table: a version per stop, then one for its newest day.
+
+    Each version is folded into the one before. Undated records go into the first.
+    """
+    day, last_day = F.col(spec.day), newest_day(journal, spec.day)
+    versions = sorted(stops)
+    if last_day and not (versions and last_day <= versions[-1]):
+        versions.append(last_day)
+    reports = []
+    for base, version in pairwise([None, *versions]):
+        delta = journal.where(is_after(day, base) & (day.isNull() | (day <= F.lit(version))))
+        reports.append(publish(spec, store, delta, dimension, base=base, version=version))
+    return reports
+
+
+def fold(
+    spec: SnapshotSpec, stored: DataFrame, delta: DataFrame, dimension: DataFrame
+) -> DataFrame:
     """One row per key of ``stored`` and ``delta``: its next snapshot row and how it came about.
 
     The newest matched record replaces the stored row whole. ``row_action`` is inserted, replaced
     or carried, and null for a new key without any matched record. ``delta_rows`` and
-    ``dropped_rows`` count the key's records and the unmatched ones among them.
-
-    A single aggregation does it all, so a hot key is reduced before the one shuffle.
+    ``dropped_rows`` count the key's records, if it has any, and the unmatched ones among them.
     """
-    columns = spec.snapshot_schema.names
-    touched, untouched = split_untouched(stored.select(*columns), delta, spec.keys)
-    candidates = _match(spec, delta, dimension).unionByName(touched, allowMissingColumns=True)
-
-    # _matched is true for a usable record, false for a dropped one and null for a stored row.
-    matched = F.col("_matched")
-    values = [name for name in columns if name not in spec.keys]
-    winner = newest(["_matched", *values], ["_matched", *spec.recency], matched | matched.isNull())
-    per_key = candidates.groupBy(*spec.keys).agg(
-        winner.alias("_winner"),
-        F.bool_or(matched.isNull()).alias("_stored"),
-        F.sum("delta_rows").alias("delta_rows"),
-        F.sum(F.when(~matched, F.col("delta_rows"))).alias("dropped_rows"),
-    )
-    is_fresh, was_stored = F.col("_winner._matched"), F.col("_stored")
-    action = (
-        F.when(is_fresh & was_stored, "replaced")
-        .when(is_fresh, "inserted")
-        .when(was_stored, "carried")
-    )
-    return (
-        per_key.select("*", "_winner.*", action.alias("row_action"))
-        .select(*columns, "row_action", "delta_rows", "dropped_rows")
-        .unionByName(untouched.withColumn("row_action", F.lit("carried")), allowMissingColumns=True)
-        .fillna(0, ["delta_rows", "dropped_rows"])
+    return upsert(
+        stored.select(*spec.snapshot_schema.names),
+        _match(spec, delta, dimension),
+        spec.keys,
+        # Stored rows lack the first column, so every record outranks them, even an undated one.
+        order=["_matched", *spec.recency],
+        usable="_matched",
+        summed=_TALLIES,
+        buckets=spec.buckets,
+        keys_from=delta,
     )
 
 
@@ -156,24 +162,27 @@ def trace_rows(
 
     Versions don't store the action, so it is worked out again from the keys that the run read.
     """
-    journal = Journal(spark, paths.journal, spec.line_schema)
-    store = SnapshotStore(spark, paths.snapshots, spec.snapshot_schema)
+    journal, store = spec.journal(spark, paths.journal), spec.store(spark, paths.snapshots)
     delta = journal.records(journal.days(report.base, report.version), spec.read_mode)
-    actions = fold(spec, store.read(report.base), delta, read_dimension(spark, paths.dimension))
-    keyed = actions.select(*spec.keys, "row_action")
-    return join_null_safe(store.read(report.version), keyed, spec.keys, "left")
+    dimension = read_dimension(spark, paths.dimension, require_marker=spec.require_marker)
+    matched = enrich(delta, dimension.select(*spec.join_keys), spec.join_keys)
+    sightings = matched.select(*spec.keys, F.lit(True).alias("_fresh")).unionByName(
+        store.read(report.base).select(*spec.keys, F.lit(False).alias("_fresh"))
+    )
+    action = F.when(F.bool_and("_fresh"), "inserted").when(F.bool_or("_fresh"), "replaced")
+    actions = sightings.groupBy(*spec.keys).agg(action.otherwise("carried").alias("row_action"))
+    return join_null_safe(store.read(report.version), actions, spec.keys, "left")
 
 
 def _match(spec: SnapshotSpec, delta: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Attach the dimension's terms, with ``delta_rows`` as the records each row stands for."""
+    """Attach the dimension's terms, with tallies of the records that each row stands for."""
     dimension = dimension.select(*spec.join_keys, *spec.terms.names)
-    records = delta.select(*dict.fromkeys([*spec.record.names, *spec.recency]))
-    if is_small(dimension):
-        records = records.withColumn("delta_rows", F.lit(1))
-    else:
+    columns = dict.fromkeys([*spec.record.names, *spec.recency])
+    records = delta.select(*columns, F.lit(1).alias("delta_rows"))
+    if not is_small(dimension):
         # The join will shuffle, so first drop the records that cannot win under any dimension.
         grain = list(dict.fromkeys([*spec.keys, *spec.join_keys]))
-        rest = newest([name for name in records.columns if name not in grain], spec.recency)
-        thinned = records.groupBy(*grain).agg(rest.alias("_rest"), F.count("*").alias("delta_rows"))
-        records = thinned.select(*grain, "_rest.*", "delta_rows")
-    return look_up(records, dimension, spec.join_keys, "_matched")
+        records = latest_per_key(records, grain, spec.recency, summed=["delta_rows"])
+    matched = look_up(records, dimension, spec.join_keys, "_matched")
+    dropped = F.when(F.col("_matched"), 0).otherwise(F.col("delta_rows"))
+    return matched.withColumn("dropped_rows", dropped)

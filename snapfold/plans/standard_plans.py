@@ -1,5 +1,10 @@
 """The plan list that a new installation starts with."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from snapfold.schema import PLAN
+from snapfold.sources.literals import from_rows
+
 # The standard TV plans: name, number of channels, and the amount of each add-on.
 STANDARD_PLANS = (
     ("Basic", 50, {}),
@@ -17,3 +22,9 @@ STANDARD_PLANS = (
     ),
     ("Custom", 150, {}),
 )
+
+
+def standard_plans(spark: SparkSession) -> DataFrame:
+    """The standard plans as typed dimension rows."""
+    rows = [dict(zip(PLAN.names, plan, strict=True)) for plan in STANDARD_PLANS]
+    return from_rows(spark, rows, PLAN)

@@ -10,11 +10,13 @@ from snapfold.sources.tables import Tables
 from snapfold.sources.workspace import materialize
 
 
-def approx_snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_snapshot_growth(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's accounts and estimate from those how the snapshot grows."""
     tables = Tables(spark, data_dir)
     sketches = accounts.daily_id_sketches(account_records(tables.journal, tables.plans))
-    return accounts.id_growth(materialize(sketches, "daily-sketches"))
+    return accounts.id_growth(materialize(sketches, "daily-sketches", path))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) ->
     return accounts.flooding_ids(Tables(spark, data_dir).journal, share)
 
 
-def approx_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_new_keys(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a Bloom filter of the newest version's ids and screen the pending ids with it."""
     tables = Tables(spark, data_dir)
     mark = newest_day(tables.history, "snapshot_date")
-    stored_ids = materialize(build_filter(version_rows(tables.history, mark), "id"), "id-filter")
+    bloom = build_filter(version_rows(tables.history, mark), "id")
+    stored_ids = materialize(bloom, "id-filter", path)
     return accounts.screen_ids(after_mark(tables.journal, mark), stored_ids)

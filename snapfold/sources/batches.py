@@ -49,7 +49,7 @@ class BatchTable:
         return self._read(list(filter(self._is_finished, _batches(self.spark, self.root))))
 
     def _is_finished(self, batch: int) -> bool:
-        return filesystem.is_finished(self.spark, _folder(self.root, batch))
+        return filesystem.has_marker(self.spark, _folder(self.root, batch))
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:

@@ -27,7 +27,8 @@ def list_days(spark: SparkSession, root: str) -> list[date]:
 def with_folder_column(rows: DataFrame, day: str) -> DataFrame:
     """Replace ``day`` with the column that names the folders. An undated row fails the write."""
     checked = F.coalesce(F.col(day), F.raise_error(f"A row without {day} has no folder to go to."))
-    return rows.select(*(name for name in rows.columns if name != day), checked.alias(FOLDER_COLUMN))
+    others = [name for name in rows.columns if name != day]
+    return rows.select(*others, checked.alias(FOLDER_COLUMN))
 
 
 def days_writer(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
@@ -41,11 +42,31 @@ def group_by_day(rows: DataFrame, day: str) -> DataFrame:
     return with_folder_column(rows, day).hint("rebalance", FOLDER_COLUMN)
 
 
+def sort_by_day(rows: DataFrame, day: str, order: Sequence[str]) -> DataFrame:
+    """Sort for writing, in even ranges, so that file and row number together keep a day's order.
+
+    The ranges end with the input partition, which lets even identical rows spread over tasks.
+    """
+    columns = [FOLDER_COLUMN, *order]
+    return (
+        with_folder_column(rows, day)
+        .withColumn("_input", F.spark_partition_id())
+        .repartitionByRange(*columns, "_input")
+        .sortWithinPartitions(*columns)
+        .drop("_input")
+    )
+
+
 def write_parquet_days(rows: DataFrame, root: str, day: str) -> None:
     """Write one Parquet folder per value of ``day``, replacing those days only."""
     days_writer(group_by_day(rows, day)).parquet(root)
 
 
+def write_few_days(rows: DataFrame, root: str, day: str) -> None:
+    """Like ``write_parquet_days`` for few, large folders: no shuffle, one file per task in each."""
+    days_writer(with_folder_column(rows, day)).parquet(root)
+
+
 def read_parquet_days(
     spark: SparkSession, root: str, schema: StructType, day: str, days: Sequence[date]
 ) -> DataFrame:

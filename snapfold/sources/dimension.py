@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.sources.filesystem import write_folder
+from snapfold.sources.filesystem import UnfinishedFolder, has_marker, write_folder
 
 
 class RejectedDimension(ValueError):
@@ -38,6 +38,12 @@ def write_dimension(
     write_folder(rows, path)
 
 
-def read_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The published dimension, with the schema it was stored under."""
+def read_dimension(spark: SparkSession, path: str, *, require_marker: bool = True) -> DataFrame:
+    """The published dimension, with the schema it was stored under.
+
+    One that is not marked finished is refused, because a join against part of a dimension drops
+    rows without any error.
+    """
+    if require_marker and not has_marker(spark, path):
+        raise UnfinishedFolder(f"{path} holds no finished dimension.")
     return spark.read.parquet(path)

@@ -1,10 +1,14 @@
-"""Folder listing and success markers on any file system that Spark can reach."""
+"""Folder listings and marker files on any file system that Spark can reach."""
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_MARKER = "_SUCCESS"
+FINISHED = "_SUCCESS"
+
+
+class UnfinishedFolder(LookupError):
+    """Raised instead of reading a folder that is missing or may be only partly written."""
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -26,26 +30,37 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in list_names(spark, folder))
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder carries the marker of a completed write."""
-    system, marker = _resolve(spark, f"{folder}/{_MARKER}")
-    return system.exists(marker)
+def has_marker(spark: SparkSession, folder: str, marker: str = FINISHED) -> bool:
+    """Whether a folder carries a marker file, by default that of a completed write."""
+    system, path = _resolve(spark, f"{folder}/{marker}")
+    return system.exists(path)
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Declare a folder complete, creating it if the write had no rows for it."""
-    system, marker = _resolve(spark, f"{folder}/{_MARKER}")
-    system.create(marker).close()
+def leave_marker(spark: SparkSession, folder: str, marker: str = FINISHED) -> None:
+    """Put a marker file in a folder, creating the folder if a write had no rows for it."""
+    system, path = _resolve(spark, f"{folder}/{marker}")
+    system.create(path).close()
 
 
-def write_folder(rows: DataFrame, folder: str, *, finished: bool = True) -> None:
-    """Make ``rows`` the content of one Parquet folder.
+def folder_writer(rows: DataFrame, *, finished: bool = True) -> DataFrameWriter:
+    """A Parquet writer that replaces a folder and, with ``finished``, marks it as complete.
 
     Spark writes the marker last, whatever the session's default is, so a write that stops midway
     never looks finished.
     """
-    marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": finished}
-    rows.write.mode("overwrite").options(**marker).parquet(folder)
+    writer = rows.write.format("parquet").mode("overwrite")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+
+
+def write_folder(rows: DataFrame, folder: str, *, finished: bool = True) -> None:
+    """Make ``rows`` the content of one Parquet folder."""
+    folder_writer(rows, finished=finished).save(folder)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
 
 
 def make_transient_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -16,8 +16,11 @@ from snapfold.sources.literals import empty_table
 # Orders the lines of a day: by file, with numbered names in natural order, then within the file.
 LINE_POSITION = "line_position"
 STRICT = "STRICT"
+READ_MODES = (STRICT, "PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 
-_POSITION = schema_of(name_length=IntegerType(), name=StringType(), split=LongType(), row=LongType())
+_POSITION = schema_of(
+    name_length=IntegerType(), name=StringType(), split=LongType(), row=LongType()
+)
 _ORIGIN = schema_of(journal_date=DateType(), **{LINE_POSITION: _POSITION})
 _TEXT = schema_of(raw_line=StringType())
 
@@ -70,7 +73,8 @@ class Journal:
 
         The days that ``records`` holds are replaced whole, or added to with ``append``.
         """
-        rows = _in_line_order(records, order).select(*self.schema.names, dated.FOLDER_COLUMN)
+        ordered = dated.sort_by_day(records, "journal_date", order)
+        rows = ordered.select(*self.schema.names, dated.FOLDER_COLUMN)
         writer = dated.days_writer(rows).mode("append" if append else "overwrite")
         writer.json(self.root, ignoreNullFields=False)
 
@@ -81,7 +85,7 @@ class Journal:
         which means the same to a JSON parser.
         """
         text = F.replace(F.col("raw_line"), F.lit("\n"), F.lit("\r")).alias("raw_line")
-        rows = _in_line_order(lines, order).select(text, dated.FOLDER_COLUMN)
+        rows = dated.sort_by_day(lines, "journal_date", order).select(text, dated.FOLDER_COLUMN)
         dated.days_writer(rows).mode("append" if append else "overwrite").text(self.root)
 
     def _scan(
@@ -106,17 +110,3 @@ def _line_position() -> Column:
     name = F.col("_metadata.file_name")
     parts = F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id()
     return F.struct(*parts).cast(_POSITION)
-
-
-def _in_line_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort across files, so that file number and line number together keep the order.
-
-    The ranges end with the input partition, which lets even identical rows spread over tasks.
-    """
-    columns = [dated.FOLDER_COLUMN, *order]
-    return (
-        dated.with_folder_column(rows, "journal_date")
-        .withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*columns, "_input")
-        .sortWithinPartitions(*columns)
-    )

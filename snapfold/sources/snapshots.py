@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapfold.schema import SNAPSHOT
 from snapfold.sources import dated, filesystem
+from snapfold.sources.buckets import Buckets
 from snapfold.sources.literals import empty_table
 
 
@@ -17,13 +19,15 @@ class SnapshotStore:
     """The versions under ``root``. One job writes to a store at a time.
 
     A folder counts as a version only once it is marked finished, so readers never see part of
-    one. Turn ``require_marker`` off for a store whose writer left no markers.
+    one. Turn ``require_marker`` off for a store whose writer left no markers. With ``buckets``,
+    versions are written divided by key; those that were written otherwise stay readable.
     """
 
     spark: SparkSession
     root: str
     schema: StructType = SNAPSHOT
     require_marker: bool = True
+    buckets: Buckets | None = None
 
     def versions(self) -> list[date]:
         """The dates of all versions, oldest first."""
@@ -36,9 +40,15 @@ class SnapshotStore:
 
     def read(self, version: date | None) -> DataFrame:
         """The rows of one version, with ``snapshot_date``; no rows for ``None``."""
-        if version is not None and not self._is_version(version):
-            raise LookupError(f"{self.root} has no finished version dated {version}.")
-        return self._read([] if version is None else [version])
+        if version is None:
+            return self._read([])
+        if not self._is_version(version):
+            raise filesystem.UnfinishedFolder(f"{self.root} has no finished version of {version}.")
+        folder = self._folder(version)
+        if self.buckets and self.buckets.divides(self.spark, folder):
+            rows = self.buckets.read(self.spark, folder, self.schema)
+            return rows.withColumn("snapshot_date", F.lit(version))
+        return self._read([version])
 
     def read_as_of(self, day: date = date.max) -> DataFrame:
         """The store as it stood on a day, by default now."""
@@ -52,7 +62,8 @@ class SnapshotStore:
         """Publish one version over any unfinished attempt. A finished one needs ``replace``."""
         if not replace and self._is_version(version):
             raise FileExistsError(f"{self.root} already has a version dated {version}.")
-        filesystem.write_folder(rows.select(*self.schema.names), self._folder(version))
+        write = self.buckets.write if self.buckets else filesystem.write_folder
+        write(rows.select(*self.schema.names), self._folder(version))
 
     def write_missing(self, rows: DataFrame, versions: Sequence[date]) -> list[date]:
         """Publish those of the given versions that the store lacks, and return their dates.
@@ -68,18 +79,18 @@ class SnapshotStore:
             filesystem.write_folder(nothing, self._folder(version), finished=False)
         self.write_unmarked(rows.where(rows["snapshot_date"].isin(missing)))
         for version in missing:
-            filesystem.mark_finished(self.spark, self._folder(version))
+            filesystem.leave_marker(self.spark, self._folder(version))
         return missing
 
     def write_unmarked(self, rows: DataFrame) -> None:
         """Put rows in the folders of their ``snapshot_date`` without publishing them."""
         columns = rows.select(*self.schema.names, "snapshot_date")
-        dated.write_parquet_days(columns, self.root, "snapshot_date")
+        dated.write_few_days(columns, self.root, "snapshot_date")
 
     def adopt(self) -> None:
         """Mark every folder as finished, to take over a store that is known to be complete."""
         for day in self._folders():
-            filesystem.mark_finished(self.spark, self._folder(day))
+            filesystem.leave_marker(self.spark, self._folder(day))
 
     def _folders(self) -> list[date]:
         return dated.list_days(self.spark, self.root)
@@ -89,7 +100,7 @@ class SnapshotStore:
 
     def _is_version(self, day: date) -> bool:
         folder = self._folder(day)
-        if filesystem.is_finished(self.spark, folder):
+        if filesystem.has_marker(self.spark, folder):
             return True
         return not self.require_marker and filesystem.holds_data(self.spark, folder)
 

@@ -1,7 +1,10 @@
 """Set up the three folder stores from flat tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold.schema import NUMBERED_RECORD
@@ -33,20 +36,28 @@ def lay_out(
     dimension: DataFrame | None = None,
     history: DataFrame | None = None,
 ) -> StorePaths:
-    """Write the given tables as stores in a new workspace. The other stores stay empty.
+    """Write the given tables as stores in a new workspace, all at once. The others stay empty.
 
     The journal comes either from typed ``records``, whose lines then carry the delivery number,
     or from raw ``lines``, which keep their order.
     """
     paths = StorePaths.under(new_workspace(spark, "stores"))
+    writes = []
     if records is not None:
-        Journal(spark, paths.journal, NUMBERED_RECORD).write(records, ["id", "seq"])
+        journal = Journal(spark, paths.journal, NUMBERED_RECORD)
+        writes.append(partial(journal.write, records, ["id", "seq"]))
     elif lines is not None:
-        Journal(spark, paths.journal).write_lines(lines, ["line_id"])
+        writes.append(partial(Journal(spark, paths.journal).write_lines, lines, ["line_id"]))
     if dimension is not None:
-        write_folder(dimension, paths.dimension)
+        writes.append(partial(write_folder, dimension, paths.dimension))
     if history is not None:
-        store = SnapshotStore(spark, paths.snapshots)
-        store.write_unmarked(history)
-        store.adopt()
+        writes.append(partial(_import_history, SnapshotStore(spark, paths.snapshots), history))
+    with ThreadPoolExecutor() as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(one)) for one in writes]:
+            write.result()
     return paths
+
+
+def _import_history(store: SnapshotStore, history: DataFrame) -> None:
+    store.write_unmarked(history)
+    store.adopt()

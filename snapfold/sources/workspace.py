@@ -12,19 +12,16 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return make_transient_folder(spark, _shared_folder(spark), f"snapfold-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a workspace as Parquet and read them back.
+def materialize(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table, at ``path`` or in a workspace, and read them back.
 
     This cuts the lineage, lets several readers share one computation, and gives later joins a
     true size to plan with.
     """
-    return save_table(rows, f"{new_workspace(rows.sparkSession, label)}/table")
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return the stored table."""
+    spark = rows.sparkSession
+    path = path or f"{new_workspace(spark, label)}/table"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -16,7 +16,7 @@ from snapfold.operators.joins import split_untouched
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.running import key_min, max_before, with_running
 from snapfold.plans.current_table import CURRENT_ROW, merge_batch
-from snapfold.plans.subscriptions import account_records, with_plan_terms
+from snapfold.plans.subscriptions import account_records
 from snapfold.schema import RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
 
@@ -49,7 +49,7 @@ def upsert_job(
     """
 
     def fold_in(batch: DataFrame, number: int) -> None:
-        merge_batch(table, with_plan_terms(batch, plans), number + 1)
+        merge_batch(table, batch, plans, number + 1)
 
     pending = after_mark(records, since).select(*RECORD_FIELDS, *RECENCY)
     return pending.writeStream.foreachBatch(fold_in)
