@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from snapfold.operators import running
+from snapfold.sources.tables import Tables
 from tests import odd_data
 
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -32,13 +35,57 @@ def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(sample_root) -> str:
+    """Sample tables that are large enough to judge an estimate by."""
+    return str(sample_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> dict[str, list[dict]]:
     """The rows of small tables that are full of nulls, repeats, ties and damage."""
     return odd_data.make_tables(seed=1)
 
 
+@pytest.fixture(scope="session")
+def odd_accounts(odd_rows) -> list[dict]:
+    """The odd journal rows that have an id."""
+    return [row for row in odd_rows["registers"] if row["id"] is not None]
+
+
+@pytest.fixture(scope="session")
+def known_plans(odd_rows) -> set[str]:
+    """The names in the odd plan dimension."""
+    return {plan["subscription"] for plan in odd_rows["subscriptions"]}
+
+
 @pytest.fixture(scope="session")
 def odd_dir(odd_rows, tmp_path_factory) -> str:
-    """The same rows as a folder of Parquet tables."""
+    """The odd rows as a folder of Parquet tables."""
     return odd_data.write_tables(odd_rows, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, odd_dir) -> Tables:
+    """The odd rows as DataFrames."""
+    return Tables(spark, odd_dir)
+
+
+@pytest.fixture
+def tiny_slices(monkeypatch):
+    """Make a key count as hot from a few dozen rows, so that small tables take the sliced path."""
+    monkeypatch.setattr(running, "SLICE_ROWS", 12)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,9 +1,69 @@
 """Shorthands for building small tables and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import date
+from io import StringIO
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+import duckdb
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from snapfold.catalog import Query, equivalent_sql
+from snapfold.sources.literals import from_rows
+
+
+def may(day: int) -> date:
+    """A day in May 2025."""
+    return date(2025, 5, day)
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table from tuples and a schema such as ``"id long, name string"``."""
+    schema = StructType.fromDDL(columns)
+    return from_rows(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def by_id(rows: DataFrame, column: str) -> dict:
+    """One column's value for each id, of which there must be one row each."""
+    pairs = rows.select("id", column).collect()
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def files_under(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder with its time of change, to show that nothing was touched."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in files}
+
+
+def write_day(root: str | Path, day: date, lines: Iterable, name: str = "data.json") -> None:
+    """Put a file in a journal folder as an outside producer would. Dictionaries become JSON."""
+    folder = Path(root) / f"date={day}"
+    folder.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line, default=str) for line in lines)
+    (folder / name).write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+
+
+def assert_matches_sql(spark: SparkSession, query: Query, folder: str | Path) -> None:
+    """Compare a named query with what DuckDB makes of its SQL, on a folder of tables."""
+    with duckdb.connect() as database:
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
+        expected = database.sql(equivalent_sql(query))
+        actual = query(spark, str(folder))
+        assert actual.columns == expected.columns
+        assert bag(actual) == bag(expected.fetchall())
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:

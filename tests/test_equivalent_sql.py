@@ -1,31 +1,23 @@
 """Every named query that has plain SQL returns what DuckDB makes of that SQL."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
 from snapfold.catalog import equivalent_sql, named_queries
-from tests.helpers import bag
+from tests.helpers import assert_matches_sql
 
-QUERIES = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
+QUERIES = [query for query in named_queries().values() if equivalent_sql(query)]
 
 
-def assert_matches_sql(spark, name, folder):
-    with duckdb.connect() as database:
-        for table in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
-        expected = database.sql(equivalent_sql(QUERIES[name]))
-        actual = QUERIES[name](spark, str(folder))
-        assert actual.columns == expected.columns
-        assert bag(actual) == bag(expected.fetchall())
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(spark, query, odd_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(spark, name, odd_dir)
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_sample_tables(spark, sample_root, query):
+    assert_matches_sql(spark, query, sample_root / "sf0.001")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, sample_root, name):
-    assert_matches_sql(spark, name, sample_root / "sf0.001")
+@pytest.mark.parametrize("name", ["recency_rank", "plan_transitions", "plan_totals"])
+def test_with_hot_keys_cut_into_slices(spark, odd_dir, tiny_slices, name):
+    assert_matches_sql(spark, named_queries()[name], odd_dir)
