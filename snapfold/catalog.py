@@ -41,7 +41,8 @@ def equivalent_sql(query: Query) -> str | None:
     statement = _read_sql(query.__module__.rpartition(".")[0], query.__name__)
     if statement is None:
         return None
-    return Template(statement).substitute(parsed_lines=_read_sql("snapfold.sources", "parsed_lines"))
+    parsed_lines = _read_sql("snapfold.sources", "parsed_lines")
+    return Template(statement).substitute(parsed_lines=parsed_lines)
 
 
 def _read_sql(package: str, name: str) -> str | None:

@@ -51,8 +51,10 @@ def with_outcomes(scores: DataFrame, journal: DataFrame, cutoff: date) -> DataFr
     return scores.join(cancellations, "id", "left").fillna({"cancelled": False})
 
 
-def area_under_roc(outcomes: DataFrame) -> float:
-    """How often a cancelled account has a higher score than one that stayed."""
+def area_under_roc(outcomes: DataFrame) -> float | None:
+    """How often a cancelled account outscores one that stayed; ``None`` unless both occur."""
+    if outcomes.select("cancelled").distinct().count() < 2:
+        return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_score")
     return evaluator.evaluate(outcomes.withColumn("label", F.col("cancelled").cast("double")))
 

@@ -37,7 +37,8 @@ def transition_chances(history: DataFrame) -> DataFrame:
         .agg(F.sum("moves").alias("moves"), F.sum("accounts").alias("accounts"))
     )
     observed = F.try_divide("moves", F.sum("moves").over(Window.partitionBy(before)))
-    return routes.select(before, after, F.coalesce(observed, F.lit(1.0)).alias("chance"), "accounts")
+    chance = F.coalesce(observed, F.lit(1.0))
+    return routes.select(before, after, chance.alias("chance"), "accounts")
 
 
 def project_mix(chances: DataFrame, steps: int) -> DataFrame:

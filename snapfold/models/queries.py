@@ -20,7 +20,7 @@ def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> D
     journal = Tables(spark, data_dir).journal
     scores = churn.score_churn(journal, cutoff)
     outcomes = materialize(churn.with_outcomes(scores, journal, cutoff), "churn-scores")
-    log.info("Area under the ROC curve after %s: %.3f", cutoff, churn.area_under_roc(outcomes))
+    log.info("Area under the ROC curve after %s: %s", cutoff, churn.area_under_roc(outcomes))
     return outcomes
 
 
@@ -36,7 +36,7 @@ def next_plan_suggestions(spark: SparkSession, data_dir: str, cutoff: date = CUT
     """Suggest three plans to each account, beside the plan it really took next."""
     tables = Tables(spark, data_dir)
     suggested = materialize(next_plan.suggest_plans(tables.journal, tables.plans, cutoff), "advice")
-    log.info("Share of moves after %s that were foreseen: %s", cutoff, next_plan.hit_rate(suggested))
+    log.info("Share of the moves after %s foreseen: %s", cutoff, next_plan.hit_rate(suggested))
     return suggested
 
 

@@ -13,7 +13,7 @@ _TRAITS = ("record_days", "active_share", "idle_days")
 
 
 def account_traits(journal: DataFrame) -> DataFrame:
-    """Per account: the days with records, the share of active records and the days since the last."""
+    """Each account's days with records, share of active records and days since its last one."""
     last_day = day_literal(newest_day(journal, "journal_date"))
     records = journal.where(F.col("id").isNotNull()).select("id", "journal_date", "seq", "active")
     by_account = records.distinct().groupBy("id")
@@ -31,13 +31,12 @@ def assign_segments(traits: DataFrame, segments: int, seed: int = 0) -> DataFram
     their number of accounts.
     """
     traits = materialize(traits, "traits")
-    if traits.isEmpty():
+    points = materialize(traits.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS), "points")
+    if points.count() < 2:
         return traits.withColumn("segment", F.lit(0))
     point = _standardised_point(traits)
-    distinct = traits.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS)
-    points = materialize(distinct, "points").withColumn("features", point)
     k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count")
-    model = k_means.setPredictionCol("segment").fit(points)
+    model = k_means.setPredictionCol("segment").fit(points.withColumn("features", point))
     return model.transform(traits.withColumn("features", point)).drop("features")
 
 

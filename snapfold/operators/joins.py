@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 10 * 1024 * 1024
+BROADCAST_KEYS = 2_000_000
 SALTS = 4096
 
+# Reading the changes again to find their keys pays off against a table this many times their size.
+_WORTHWHILE_RATIO = 5
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which comes from the input files, allows a broadcast.
 
-    No job runs. Filters and aggregations don't lower the estimate and an unknown size counts as
-    large, so the answer errs towards a shuffle.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which comes from its input files. No job runs.
+
+    Filters and aggregations don't lower it, joins inflate it and an unknown size counts as huge,
+    so it errs on the large side.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= BROADCAST_BYTES
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -69,13 +77,14 @@ def split_untouched(
 ) -> tuple[DataFrame, DataFrame]:
     """Split a table into the rows that ``changes`` may affect and those they surely don't.
 
-    When a few changes meet a large table, their keys are broadcast and the untouched rows can go
-    from scan to sink without a shuffle. Otherwise every row counts as possibly affected.
+    When a few changes meet a large table, their keys are counted and broadcast, and the untouched
+    rows can go from scan to sink without a shuffle. Otherwise every row may be affected.
     """
-    changed_keys = changes.select(*keys)
-    if is_small(stored) or not is_small(changed_keys):
+    changed_keys = changes.select(*keys).distinct()
+    least_size = max(BROADCAST_BYTES, _WORTHWHILE_RATIO * estimated_bytes(changes))
+    if estimated_bytes(stored) <= least_size or changed_keys.count() > BROADCAST_KEYS:
         return stored, stored.limit(0)
-    changed_keys = F.broadcast(changed_keys.distinct())
+    changed_keys = F.broadcast(changed_keys)
     return (
         join_null_safe(stored, changed_keys, keys, "left_semi"),
         join_null_safe(stored, changed_keys, keys, "left_anti"),

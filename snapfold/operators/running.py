@@ -16,6 +16,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from snapfold.operators.joins import estimated_bytes
+
+# A slice holds about SLICE_ROWS rows, or more once a table would need over MAX_SLICES of them.
+# A table of fewer than MIN_SLICES is not worth cutting.
 SLICE_ROWS = 50_000
 MIN_SLICES = 8
 MAX_SLICES = 16_384
@@ -24,7 +28,10 @@ SAMPLED_PER_SLICE = 100
 
 @dataclass(frozen=True)
 class Summary:
-    """An aggregate whose results for separate slices can be aggregated again."""
+    """An aggregate whose results for separate slices can be aggregated again.
+
+    ``combine`` joins the result over the key's other slices with that within a row's own slice.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -67,6 +74,11 @@ def key_min(value: Column) -> Summary:
     return Summary(value, F.min, F.coalesce, whole_key=True)
 
 
+def key_max(value: Column) -> Summary:
+    """The greatest value among all rows of the key."""
+    return Summary(value, F.max, F.coalesce, whole_key=True)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -128,6 +140,8 @@ def _find_hot_keys(
     rows: DataFrame, keys: Sequence[str], position: str
 ) -> tuple[list[int], list[float]]:
     """The hashes of the keys that outgrow a slice, and positions that cut the rows evenly."""
+    if estimated_bytes(rows) < MIN_SLICES * SLICE_ROWS:
+        return [], []
     total = rows.count()
     slices = min(total // SLICE_ROWS, MAX_SLICES)
     if slices < MIN_SLICES:

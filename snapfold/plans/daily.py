@@ -1,20 +1,31 @@
 """The whole day's work in order, and a replay of how such days would have gone."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from snapfold.functions.dates import is_after
 from snapfold.plans.refresh import RefreshReport, refresh
 from snapfold.plans.spec import NUMBERED_ACCOUNTS
 from snapfold.plans.subscriptions import edition_plans, publish_plans, sound_editions
-from snapfold.schema import NUMBERED_RECORD
-from snapfold.sources.journal import Journal
+from snapfold.schema import schema_of
+from snapfold.sources.literals import from_rows
+from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
 from snapfold.sources.workspace import new_workspace
 
+_RUN = schema_of(
+    run_no=IntegerType(),
+    outcome=StringType(),
+    delta_rows=LongType(),
+    dropped_rows=LongType(),
+    mark_date=DateType(),
+)
+
 
 def load_day(
     spark: SparkSession, paths: StorePaths, editions: DataFrame, deliveries: Sequence[DataFrame]
@@ -27,7 +38,7 @@ def load_day(
     sound = sound_editions(editions)
     if sound:
         publish_plans(edition_plans(editions, sound[-1]), paths.dimension)
-    journal = Journal(spark, paths.journal, NUMBERED_RECORD)
+    journal = NUMBERED_ACCOUNTS.journal(spark, paths.journal)
     for delivery in deliveries:
         journal.write(delivery, ["id", "seq"])
     return refresh(spark, paths, NUMBERED_ACCOUNTS)
@@ -35,18 +46,31 @@ def load_day(
 
 def replay_refreshes(
     spark: SparkSession, paths: StorePaths, records: DataFrame, run_days: Sequence[date | None]
-) -> Iterator[RefreshReport]:
+) -> list[RefreshReport]:
     """Refresh at the end of each run day, over the records that had landed by then.
 
     The journal at ``paths`` starts empty and grows between the runs. ``None`` stands for a run
     during an outage, which finds the journal empty.
     """
-    journal = Journal(spark, paths.journal, NUMBERED_RECORD)
+    journal = NUMBERED_ACCOUNTS.journal(spark, paths.journal)
     outage = StorePaths(new_workspace(spark, "outage"), paths.dimension, paths.snapshots)
-    landed_on, stored_through = F.to_date("landed_at"), None
+    landed_on, stored_through, reports = F.to_date("landed_at"), None, []
     for day in run_days:
         if day is not None:
             arrived = records.where(is_after(landed_on, stored_through) & (landed_on <= F.lit(day)))
             journal.write(arrived, ["id", "seq"], append=True)
             stored_through = day
-        yield refresh(spark, outage if day is None else paths, NUMBERED_ACCOUNTS)
+        reports.append(refresh(spark, outage if day is None else paths, NUMBERED_ACCOUNTS))
+    return reports
+
+
+def run_log(store: SnapshotStore, reports: Sequence[RefreshReport]) -> DataFrame:
+    """One numbered row per refresh, with the size and cost of the version it left as the newest."""
+    runs = [
+        asdict(report) | {"run_no": number, "mark_date": report.version}
+        for number, report in enumerate(reports, start=1)
+    ]
+    versions = store.history().groupBy(F.col("snapshot_date").alias("mark_date"))
+    sizes = versions.agg(F.count("*").alias("snapshot_rows"), F.sum("cost").alias("total_cost"))
+    logged = from_rows(store.spark, runs, _RUN).join(sizes, "mark_date", "left")
+    return logged.select(*_RUN.names, "snapshot_rows", "total_cost").fillna(0)

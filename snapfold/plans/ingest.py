@@ -39,7 +39,7 @@ def ingest_lines(lines: DataFrame, path: str) -> None:
     dated.days_writer(typed).parquet(path)
 
 
-def judge_lines(lines: DataFrame, plans: DataFrame) -> DataFrame:
+def with_rejection_reason(lines: DataFrame, plans: DataFrame) -> DataFrame:
     """Append the first ``reason`` to keep each line out of the journal, null if there is none."""
     reason = (
         F.when(is_blank(F.col("raw_line")), "blank")
@@ -59,15 +59,15 @@ def screen_lines(
     """Store sound lines unchanged in a journal and the others, with a reason, in a quarantine."""
     reason = F.col("reason")
     is_accepted, is_rejected = reason.isNull(), reason != "blank"
-    judged = judge_lines(lines, plans).persist(StorageLevel.DISK_ONLY)
+    checked = with_rejection_reason(lines, plans).persist(StorageLevel.DISK_ONLY)
     try:
-        counts = judged.agg(*map(F.count_if, (is_accepted, is_rejected, reason == "blank"))).first()
+        verdicts = is_accepted, is_rejected, reason == "blank"
+        report = ScreeningReport(*checked.agg(*map(F.count_if, verdicts)).first())
         journal = Journal(lines.sparkSession, journal_path)
-        journal.write_lines(judged.where(is_accepted), ["line_id"])
-        dated.write_parquet_days(judged.where(is_rejected), quarantine_path, "journal_date")
+        journal.write_lines(checked.where(is_accepted), ["line_id"])
+        dated.write_parquet_days(checked.where(is_rejected), quarantine_path, "journal_date")
     finally:
-        judged.unpersist()
-    report = ScreeningReport(*counts)
+        checked.unpersist()
     log.info("Screened lines into %s: %s", journal_path, report)
     return report
 

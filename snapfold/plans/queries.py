@@ -5,24 +5,22 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, LongType
 
 from snapfold.operators.compare import maps_as_json
-from snapfold.operators.days import after_mark, distinct_days, newest_day, version_rows
+from snapfold.operators.days import after_mark, newest_day, version_rows
 from snapfold.operators.joins import is_small
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.running import with_row_number
 from snapfold.plans import ingest
 from snapfold.plans.current_table import CURRENT_ROW, MergeReport, merge_by_month
-from snapfold.plans.daily import load_day, replay_refreshes
+from snapfold.plans.daily import load_day, replay_refreshes, run_log
 from snapfold.plans.generate import JournalShape, generate_journal
 from snapfold.plans.refresh import publish_series, refresh, trace_rows
 from snapfold.plans.spec import NUMBERED_ACCOUNTS, SnapshotSpec
-from snapfold.plans.subscriptions import on_known_plan, submit_edition, with_plan_terms
-from snapfold.schema import PLAN, RECENCY, RECORD_FIELDS, schema_of
+from snapfold.plans.subscriptions import on_known_plan, submit_editions, with_plan_terms
+from snapfold.schema import RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
-from snapfold.sources.dimension import read_dimension
-from snapfold.sources.filesystem import has_marker
 from snapfold.sources.literals import from_rows
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import lay_out
@@ -116,25 +114,7 @@ def snapshot_refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     paths = lay_out(spark, dimension=tables.plans)
     reports = replay_refreshes(spark, paths, tables.journal, REPLAY_DAYS)
-    runs = [
-        asdict(report) | {"run_no": number, "mark_date": report.version}
-        for number, report in enumerate(reports, start=1)
-    ]
-    run_schema = schema_of(
-        run_no=IntegerType(),
-        outcome=StringType(),
-        delta_rows=LongType(),
-        dropped_rows=LongType(),
-        mark_date=DateType(),
-    )
-    sizes = (
-        SnapshotStore(spark, paths.snapshots)
-        .history()
-        .groupBy(F.col("snapshot_date").alias("mark_date"))
-        .agg(F.count("*").alias("snapshot_rows"), F.sum("cost").alias("total_cost"))
-    )
-    logged = from_rows(spark, runs, run_schema).join(sizes, "mark_date", "left")
-    return logged.select(*run_schema.names, "snapshot_rows", "total_cost").fillna(0)
+    return run_log(SnapshotStore(spark, paths.snapshots), reports)
 
 
 def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,16 +135,8 @@ def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the plan lists oldest first, recording the stored dimension after each verdict."""
     editions = Tables(spark, data_dir).editions
-    path = lay_out(spark).dimension
-    schema = schema_of(PLAN, edition_date=DateType(), accepted=BooleanType())
-    audit = BatchTable(spark, new_workspace(spark, "audit"), schema)
-    for number, edition in enumerate(distinct_days(editions, "edition_date")):
-        accepted = submit_edition(editions, edition, path)
-        exists = has_marker(spark, path)
-        stored = read_dimension(spark, path) if exists else from_rows(spark, [{}], PLAN)
-        verdict = {"edition_date": F.lit(edition), "accepted": F.lit(accepted)}
-        audit.write(stored.withColumns(verdict), number)
-    return maps_as_json(audit.read_all()).select(
+    audit = submit_editions(editions, lay_out(spark).dimension, new_workspace(spark, "audit"))
+    return maps_as_json(audit).select(
         "edition_date", "subscription", "accepted", "number_of_channels", "extras_json"
     )
 

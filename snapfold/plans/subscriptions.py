@@ -5,18 +5,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType
 
 from snapfold.functions.dates import day_literal
 from snapfold.functions.maps import map_from_pairs
 from snapfold.operators.days import distinct_days
 from snapfold.operators.joins import broadcast_if_small, enrich, look_up
-from snapfold.schema import PLAN
-from snapfold.sources.dimension import RejectedDimension, faults, write_dimension
+from snapfold.schema import PLAN, schema_of
+from snapfold.sources.batches import BatchTable
+from snapfold.sources.dimension import RejectedDimension, faults, read_dimension, write_dimension
+from snapfold.sources.filesystem import has_marker
+from snapfold.sources.literals import from_rows
 
 log = logging.getLogger(__name__)
 
 _KEY = ["subscription"]
 _REQUIRED = ["number_of_channels"]
+_AUDIT_ROW = schema_of(PLAN, edition_date=DateType(), accepted=BooleanType())
 
 
 def with_plan_terms(records: DataFrame, plans: DataFrame) -> DataFrame:
@@ -57,8 +62,8 @@ def edition_plans(editions: DataFrame, edition: date | None) -> DataFrame:
 
 def sound_editions(editions: DataFrame) -> list[date]:
     """The dates of the plan lists that would be accepted, oldest first."""
-    judged = editions.groupBy("edition_date").agg(faults(_KEY, _REQUIRED).alias("faults"))
-    return distinct_days(judged.where(F.size("faults") == 0), "edition_date")
+    checked = editions.groupBy("edition_date").agg(faults(_KEY, _REQUIRED).alias("faults"))
+    return distinct_days(checked.where(F.size("faults") == 0), "edition_date")
 
 
 def submit_edition(editions: DataFrame, edition: date, path: str) -> bool:
@@ -69,3 +74,20 @@ def submit_edition(editions: DataFrame, edition: date, path: str) -> bool:
         log.warning("Rejected the plan list of %s: %s", edition, rejection)
         return False
     return True
+
+
+def submit_editions(editions: DataFrame, path: str, audit_path: str) -> DataFrame:
+    """Submit all plan lists, oldest first, and return the audit trail kept at ``audit_path``.
+
+    The trail holds each verdict with the dimension as it was stored afterwards, or with a row of
+    nulls while nothing is stored.
+    """
+    spark = editions.sparkSession
+    audit = BatchTable(spark, audit_path, _AUDIT_ROW)
+    for number, edition in enumerate(distinct_days(editions, "edition_date")):
+        accepted = submit_edition(editions, edition, path)
+        is_stored = has_marker(spark, path)
+        stored = read_dimension(spark, path) if is_stored else from_rows(spark, [{}], PLAN)
+        verdict = {"edition_date": F.lit(edition), "accepted": F.lit(accepted)}
+        audit.write(stored.withColumns(verdict), number)
+    return audit.read_all()

@@ -79,6 +79,6 @@ def outlying_costs(journal: DataFrame, plans: DataFrame, spreads: float) -> Data
     )
     norms = histogram_median(deviations, [*plan, "median_cost"], "deviation", "records", "spread")
     norms = norms.withColumn("spread", F.greatest("spread", F.lit(1.0)))
-    judged = priced.join(broadcast_if_small(norms, bounded_by=plans), plan)
-    outliers = judged.where(deviation > spreads * F.col("spread"))
+    compared = priced.join(broadcast_if_small(norms, bounded_by=plans), plan)
+    outliers = compared.where(deviation > spreads * F.col("spread"))
     return outliers.select(*priced.columns, "median_cost", "spread").distinct()

@@ -87,8 +87,10 @@ def version_integrity(history: DataFrame, plans: DataFrame) -> DataFrame:
             F.count_if("is_reversed").alias("reversed"),
         )
     )
+    # From here on there is at most one row per pair of versions.
     by_version = Window.orderBy(F.unix_date("snapshot_date"))
-    predecessor = F.max("snapshot_date").over(by_version.rangeBetween(Window.unboundedPreceding, -1))
+    earlier_versions = by_version.rangeBetween(Window.unboundedPreceding, -1)
+    predecessor = F.max("snapshot_date").over(earlier_versions)
     ids = F.col("ids")
     versions = (
         origins.withColumn("predecessor", predecessor)

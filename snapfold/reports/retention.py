@@ -67,7 +67,8 @@ def survival_curves(journal: DataFrame, plans: DataFrame) -> DataFrame:
         )
     )
     ended = F.coalesce("cancelled", day_literal(newest_day(journal, "journal_date")))
-    exits = accounts.groupBy("subscription", F.datediff(ended, "started").alias("duration_days")).agg(
+    duration = F.datediff(ended, "started").alias("duration_days")
+    exits = accounts.groupBy("subscription", duration).agg(
         F.count("cancelled").alias("cancelled_ids"),
         F.count_if(F.col("cancelled").isNull()).alias("censored_ids"),
     )

@@ -73,7 +73,7 @@ def cost_movements(history: DataFrame) -> DataFrame:
 
 
 def term_outlook(snapshot: DataFrame, today: date | None, horizon_days: int) -> DataFrame:
-    """The active terms that run, and that end, on each coming day, per plan and without renewals."""
+    """Each plan's active terms that run, and that end, on each coming day, without renewals."""
 
     def days_ahead(day: str) -> Column:
         distance = F.datediff(day, day_literal(today))

@@ -28,7 +28,10 @@ def ids_between(sketches: DataFrame, first: date, last: date) -> int:
 
 
 def id_growth(sketches: DataFrame) -> DataFrame:
-    """The estimated distinct ids of each day, of the week up to it and of all days up to it."""
+    """The estimated distinct ids of each day, of the week up to it and of all days up to it.
+
+    The windows run over one small sketch per day.
+    """
     by_day = Window.orderBy(F.unix_date("journal_date"))
 
     def ids_since(offset: int) -> Column:

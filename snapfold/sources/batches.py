@@ -44,9 +44,10 @@ class BatchTable:
         newest = self.newest(before)
         return self._read([] if newest is None else [newest])
 
-    def read_all(self) -> DataFrame:
-        """All batches, for a table to which each batch adds rows."""
-        return self._read(list(filter(self._is_finished, _batches(self.spark, self.root))))
+    def read_all(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """All batches, or a range of them, for a table to which each batch adds rows."""
+        numbers = [number for number in _batches(self.spark, self.root, before) if number >= since]
+        return self._read(list(filter(self._is_finished, numbers)))
 
     def _is_finished(self, batch: int) -> bool:
         return filesystem.has_marker(self.spark, _folder(self.root, batch))

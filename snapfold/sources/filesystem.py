@@ -57,6 +57,13 @@ def write_folder(rows: DataFrame, folder: str, *, finished: bool = True) -> None
     folder_writer(rows, finished=finished).save(folder)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new place on the same file system."""
+    system, path = _resolve(spark, source)
+    if not system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI."""
     system, path = _resolve(spark, location)

@@ -62,10 +62,13 @@ class Journal:
             return self._scan("json", self.schema, days, mode=mode)
         return parse_lines(self.lines(days), self.schema).select(*self.schema.names, *_ORIGIN.names)
 
-    def stream_lines(self, **options: str) -> DataFrame:
-        """A stream of the non-blank lines in new files, with their ``journal_date``."""
+    def stream_lines(self) -> DataFrame:
+        """A stream of the non-blank lines in new files, with their ``journal_date``.
+
+        A file counts as new whatever its time of change; by default Spark skips week-old ones.
+        """
         reader = self.spark.readStream.schema(schema_of(_TEXT, **{dated.FOLDER_COLUMN: DateType()}))
-        lines = reader.options(**options).text(self.root, lineSep="\n")
+        lines = reader.option("maxFileAge", "36500d").text(self.root, lineSep="\n")
         return without_blanks(lines.withColumnRenamed(dated.FOLDER_COLUMN, "journal_date"))
 
     def write(self, records: DataFrame, order: Sequence[str], *, append: bool = False) -> None:

@@ -14,12 +14,14 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 from snapfold.operators.days import after_mark
 from snapfold.operators.joins import split_untouched
 from snapfold.operators.latest import latest_per_key
-from snapfold.operators.running import key_min, max_before, with_running
+from snapfold.operators.running import key_max, max_before, with_running
 from snapfold.plans.current_table import CURRENT_ROW, merge_batch
 from snapfold.plans.subscriptions import account_records
 from snapfold.schema import RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
 
+FULL_MEMORY_EVERY = 16
+
 _IDENTIFIED = schema_of(seq=LongType(), id=LongType(), journal_date=DateType())
 _LAST_RECORD = schema_of(
     _IDENTIFIED, active=BooleanType(), subscription=StringType(), cost=LongType()
@@ -61,16 +63,22 @@ def events_table(spark: SparkSession, path: str) -> BatchTable:
 
 
 def events_job(records: DataFrame, plans: DataFrame, path: str) -> DataStreamWriter:
-    """Append the events in a stream of records that arrive in the order of their numbers."""
+    """Append the events in a stream of records that arrive in the order of their numbers.
+
+    A batch adds only its own accounts' last records to the memory. Now and then one writes those
+    of all accounts instead, so that no batch has to read further back than that.
+    """
     events = events_table(plans.sparkSession, path)
     memory = BatchTable(plans.sparkSession, f"{path}/last_records", _LAST_RECORD)
 
     def advance(batch: DataFrame, number: int) -> None:
         usable = account_records(batch, plans).fillna({"active": False})
-        touched, untouched = split_untouched(memory.read_newest(before=number), usable, ["id"])
+        full_copy = (number - 1) // FULL_MEMORY_EVERY * FULL_MEMORY_EVERY
+        remembered = memory.read_all(since=full_copy, before=number)
+        touched, _ = split_untouched(remembered, usable, ["id"])
         events.write(detect_events(usable, touched), number)
-        last_records = latest_per_key(usable.unionByName(touched), ["id"], RECENCY)
-        memory.write(last_records.unionByName(untouched), number)
+        kept = usable if number % FULL_MEMORY_EVERY else usable.unionByName(remembered)
+        memory.write(latest_per_key(kept, ["id"], RECENCY), number)
 
     return records.select(*_LAST_RECORD.names).writeStream.foreachBatch(advance)
 
@@ -79,7 +87,7 @@ def detect_events(records: DataFrame, last_records: DataFrame) -> DataFrame:
     """Compare each record with its account's state just before, and name what changed.
 
     That state is the newest of the earlier records, starting from ``last_records``. A record
-    dated before it is stale, and one numbered no higher than the remembered record is a repeat;
+    dated before it is stale, and one numbered no higher than a remembered record is a repeat;
     neither makes an event.
     """
     both = records.withColumn("remembered", F.lit(None).cast("long")).unionByName(
@@ -88,7 +96,7 @@ def detect_events(records: DataFrame, last_records: DataFrame) -> DataFrame:
     distinct = both.groupBy(*_LAST_RECORD.names).agg(F.max("remembered").alias("remembered"))
     summaries = {
         "old": max_before(F.struct(*RECENCY, "active", "subscription", "cost")),
-        "resume_after": key_min(F.col("remembered")),
+        "resume_after": key_max(F.col("remembered")),
     }
     lined_up = with_running(distinct, ["id"], ["seq"], summaries, measured_on=both)
 

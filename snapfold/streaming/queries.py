@@ -15,7 +15,7 @@ from snapfold.sources.journal import Journal
 from snapfold.sources.tables import Tables
 from snapfold.sources.workspace import new_workspace
 from snapfold.streaming import accounts, bursts, ingest, monitors
-from snapfold.streaming.runner import drain, replay, split_deliveries
+from snapfold.streaming.runner import DELIVERIES, drain, number_deliveries, replay
 
 
 def stream_journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +23,9 @@ def stream_journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     journal = Journal(spark, new_workspace(spark, "journal"))
     output, progress = new_workspace(spark, "ingested"), new_workspace(spark, "progress")
-    for delivery in split_deliveries(tables.lines, F.col("line_id")):
-        journal.write_lines(delivery, ["line_id"], append=True)
+    lines = number_deliveries(tables.lines, F.col("line_id"))
+    for number in range(DELIVERIES):
+        journal.write_lines(lines.where(F.col("delivery") == number), ["line_id"], append=True)
         if journal.days():
             drain(ingest.ingest_job(journal.stream_lines(), tables.plans, output), progress)
     ingested = ingest.read_ingested(spark, output)

@@ -5,11 +5,12 @@ stream's checkpoint: started again with the same folder, a job carries on where
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from snapfold.sources import filesystem
 from snapfold.sources.workspace import new_workspace
 
 DELIVERIES = 3
@@ -30,13 +31,16 @@ def follow(job: DataStreamWriter, progress: str, interval: str = "1 minute") ->
     return job.option("checkpointLocation", progress).trigger(processingTime=interval).start()
 
 
-def split_deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut a table into consecutive parts of about equal size along a non-null numeric column."""
+def number_deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> DataFrame:
+    """Append a ``delivery`` from 0 that cuts a table into about equal, consecutive parts.
+
+    ``arrival`` is a non-null number. Rows with the same number stay in one delivery.
+    """
     position = arrival.cast("double")
     shares = [part / count for part in range(1, count)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    bounds = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
+    cuts_passed = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+    return rows.withColumn("delivery", cuts_passed)
 
 
 def replay(
@@ -45,10 +49,15 @@ def replay(
     job: Callable[[DataFrame], DataStreamWriter],
     count: int = DELIVERIES,
 ) -> None:
-    """Land a table in an inbox delivery by delivery, restarting the job after each one."""
+    """Land a table in an inbox delivery by delivery, restarting the job after each one.
+
+    One pass over the table stages all deliveries, and each then lands as a whole folder.
+    """
     spark = rows.sparkSession
-    inbox, progress = new_workspace(spark, "inbox"), new_workspace(spark, "progress")
-    writer = job(spark.readStream.schema(rows.schema).parquet(inbox))
-    for delivery in split_deliveries(rows, arrival, count):
-        delivery.write.mode("append").parquet(inbox)
+    staging, inbox = new_workspace(spark, "staging"), new_workspace(spark, "inbox")
+    number_deliveries(rows, arrival, count).write.parquet(staging, "append", "delivery")
+    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    writer, progress = job(stream), new_workspace(spark, "progress")
+    for number in sorted(filesystem.list_labels(spark, staging, "delivery"), key=int):
+        filesystem.move(spark, f"{staging}/delivery={number}", f"{inbox}/{number}")
         drain(writer, progress)

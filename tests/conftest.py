@@ -10,6 +10,8 @@ from snapfold.operators import running
 from snapfold.sources.tables import Tables
 from tests import odd_data
 
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
         .config("spark.driver.memory", "4g")
+        # Jobs this short end before the JVM's optimizing compiler would pay off.
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -37,7 +41,7 @@ def sample_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(sample_root) -> str:
-    """Sample tables that are large enough to judge an estimate by."""
+    """Sample tables that are large enough to measure accuracy on."""
     return str(sample_root / "sf0.01")
 
 

@@ -1,23 +1,34 @@
 """Every named query that has plain SQL returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from snapfold.catalog import equivalent_sql, named_queries
 from tests.helpers import assert_matches_sql
 
-QUERIES = [query for query in named_queries().values() if equivalent_sql(query)]
+QUERIES = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(spark, query, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_root):
+    """The outcomes of the selected cases, run side by side since one alone leaves cores idle."""
+    folders = {"odd": odd_dir, "sample": sample_root / "sf0.001"}
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (name, tables): pool.submit(assert_matches_sql, spark, QUERIES[name], folders[tables])
+            for name, tables in cases
+        }
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_sample_tables(spark, sample_root, query):
-    assert_matches_sql(spark, query, sample_root / "sf0.001")
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_result_equals_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", ["recency_rank", "plan_transitions", "plan_totals"])
 def test_with_hot_keys_cut_into_slices(spark, odd_dir, tiny_slices, name):
-    assert_matches_sql(spark, named_queries()[name], odd_dir)
+    assert_matches_sql(spark, QUERIES[name], odd_dir)

@@ -54,7 +54,8 @@ def test_a_stopped_backfill_writes_only_the_unfinished_versions(odd_tables, odd_
 def test_a_late_repair_patches_a_copy_of_the_version(odd_tables, store):
     history = odd_tables.history
     patches = repairs.repair_late_records(history, odd_tables.journal, odd_tables.plans, store)
-    rows = {row[0]: row for row in [*snapshot_rows(newest_version(history)), *snapshot_rows(patches)]}
+    stored = snapshot_rows(newest_version(history))
+    rows = {row[0]: row for row in [*stored, *snapshot_rows(patches)]}
     assert not patches.isEmpty()
     assert snapshot_rows(store.read(date(2025, 3, 12))) == bag(rows.values())
 
@@ -118,5 +119,5 @@ def test_a_daily_load_that_stopped_ends_in_the_same_stores(spark, odd_tables):
     with pytest.raises(Exception, match="disk full"):
         daily.load_day(spark, stopped, odd_tables.editions, [odd_tables.journal, failing])
     assert daily.load_day(spark, stopped, odd_tables.editions, deliveries) == report
-    histories = [bag(SnapshotStore(spark, paths.snapshots).history()) for paths in (smooth, stopped)]
-    assert histories[0] == histories[1]
+    one, other = (SnapshotStore(spark, paths.snapshots) for paths in (smooth, stopped))
+    assert bag(one.history()) == bag(other.history())

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snapfold.models import churn, costs, next_plan, queries
+from snapfold.models import churn, costs, next_plan, queries, segments
 from snapfold.models.queries import CUTOFF
 from tests.brute_force import grouped, oldest_first
 from tests.helpers import bag, by_id, table
@@ -78,7 +78,7 @@ class TestNextPlan:
         assert foreseen >= 0.5
         assert next_plan.hit_rate(suggestions) == pytest.approx(foreseen)
 
-    def test_choices_are_other_plans_from_the_past_alone(self, odd_tables, odd_accounts, known_plans):
+    def test_other_plans_are_chosen_from_the_past(self, odd_tables, odd_accounts, known_plans):
         expected = []
         records = oldest_first(row for row in odd_accounts if row["subscription"] in known_plans)
         for key, rows in grouped(records, "id").items():
@@ -114,6 +114,11 @@ class TestSegments:
         assert (distances.argmin(axis=1) == segment).mean() >= 0.95
         assert ((points - centres[segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
+    def test_identical_accounts_share_one_segment(self, spark):
+        columns = "id long, record_days long, active_share double, idle_days int"
+        traits = table(spark, columns, [(1, 2, 0.5, 3), (2, 2, 0.5, 3)])
+        assert by_id(segments.assign_segments(traits, 5), "segment") == {1: 0, 2: 0}
+
     def test_traits_count_repeated_rows_once(self, spark, odd_dir, odd_rows, odd_accounts):
         last_day, expected = max(row["journal_date"] for row in odd_rows["registers"]), []
         for key, rows in grouped(odd_accounts, "id").items():

@@ -73,10 +73,11 @@ def typed(name: str, value):
 def damaged_lines() -> list[str]:
     """The sound line cut off at every place, and with single characters lost or added."""
     dice, places = random.Random(0), range(1, len(SOUND_LINE) + 1)
+    strays = '{}[]",:\\ 0.e'
     return [
         *(SOUND_LINE[:place] for place in places),
         *(SOUND_LINE[: place - 1] + SOUND_LINE[place:] for place in places),
-        *(SOUND_LINE[:place] + dice.choice('{}[]",:\\ 0.e') + SOUND_LINE[place:] for place in places),
+        *(SOUND_LINE[:place] + dice.choice(strays) + SOUND_LINE[place:] for place in places),
     ]
 
 

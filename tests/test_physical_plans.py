@@ -71,11 +71,14 @@ def test_a_small_delta_lets_the_untouched_rows_bypass_the_shuffle(next_fold, mon
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 30_000)
     assert shuffles_of_stored_rows(next_fold(ACCOUNTS)) == [1, 0]
     assert bag(next_fold(ACCOUNTS)) == expected
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 49)
+    assert shuffles_of_stored_rows(next_fold(ACCOUNTS)) == [1]
 
 
-def test_a_large_dimension_is_not_broadcast(next_fold, monkeypatch, configure):
+def test_nothing_beyond_the_limits_is_broadcast(next_fold, monkeypatch, configure):
     expected = bag(next_fold(ACCOUNTS))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "Broadcast" not in plan_of(next_fold(ACCOUNTS))
     assert bag(next_fold(ACCOUNTS)) == expected

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapfold.sources.batches import BatchTable
 from snapfold.sources.journal import Journal
-from snapfold.streaming import bursts, ingest, monitors, queries, runner
+from snapfold.streaming import accounts, bursts, ingest, monitors, queries, runner
 from tests.brute_force import grouped
 from tests.helpers import assert_matches_sql, bag, may, table, write_day
 
@@ -43,16 +44,25 @@ def test_repeated_batches_in_a_random_order(spark, odd_dir, crashing, monkeypatc
     assert_matches_sql(spark, query, odd_dir)
 
 
-@pytest.mark.parametrize("query", [queries.stream_account_events, queries.stream_journal_ingest])
-def test_repeated_batches(spark, odd_dir, crashing, tiny_slices, query):
-    assert_matches_sql(spark, query, odd_dir)
+def test_repeated_batches_of_raw_lines(spark, odd_dir, crashing):
+    assert_matches_sql(spark, queries.stream_journal_ingest, odd_dir)
+
+
+def test_events_of_hot_accounts_in_repeated_batches(spark, odd_dir, crashing, tiny_slices):
+    assert_matches_sql(spark, queries.stream_account_events, odd_dir)
+
+
+def test_events_across_full_and_partial_copies_of_the_memory(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(accounts, "FULL_MEMORY_EVERY", 3)
+    monkeypatch.setattr(queries, "replay", partial(runner.replay, count=7))
+    assert_matches_sql(spark, queries.stream_account_events, odd_dir)
 
 
 def test_daily_counts_hold_every_punctual_row(spark, odd_dir, odd_rows, known_plans, crashing):
     journal = odd_rows["registers"]
 
     def is_punctual(row):
-        days = (other["journal_date"] for other in journal if other["landed_at"] <= row["landed_at"])
+        days = (seen["journal_date"] for seen in journal if seen["landed_at"] <= row["landed_at"])
         return max(days) - row["journal_date"] <= timedelta(days=3)
 
     rows = queries.stream_daily_plan_counts(spark, odd_dir).collect()
@@ -113,4 +123,5 @@ def test_a_running_ingest_picks_up_new_files_and_sets_bad_lines_aside(spark, odd
     accepted = ingest.read_ingested(spark, output).select("journal_date", "id", "extras")
     assert bag(accepted) == bag([(may(2), 1, {"arts": "3"})])
     set_aside = ingest.read_ingested(spark, output, ingest.QUARANTINE)
-    assert bag(set_aside) == bag([(may(1), "broken", "{cut off"), (may(2), "unknown_plan", unknown)])
+    expected = [(may(1), "broken", "{cut off"), (may(2), "unknown_plan", unknown)]
+    assert bag(set_aside) == bag(expected)
