@@ -11,6 +11,7 @@ from snapfold.operators.compare import maps_as_json
 from snapfold.operators.days import after_mark, newest_day, version_rows
 from snapfold.operators.joins import is_small
 from snapfold.operators.latest import latest_per_key
+from snapfold.operators.ordering import ORIGIN, with_origin
 from snapfold.operators.running import with_row_number
 from snapfold.plans import ingest
 from snapfold.plans.current_table import CURRENT_ROW, MergeReport, merge_by_month
@@ -68,9 +69,8 @@ def enrich_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     delta = after_mark(tables.journal, newest_day(tables.history, "snapshot_date"))
     # The further sort columns let a hot account, and copies of one record, span many tasks.
     return (
-        with_plan_terms(delta, maps_as_json(tables.plans))
-        .withColumn("_input", F.spark_partition_id())
-        .orderBy("id", "seq", "_input")
+        with_plan_terms(with_origin(delta), maps_as_json(tables.plans))
+        .orderBy("id", "seq", ORIGIN)
         .select(*RECORD_FIELDS, "number_of_channels", "extras_json", "journal_date")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from snapfold.operators.ordering import ORIGIN, with_origin
 from snapfold.schema import schema_of
 from snapfold.sources.filesystem import list_labels
 from snapfold.sources.literals import empty_table
@@ -43,18 +44,9 @@ def group_by_day(rows: DataFrame, day: str) -> DataFrame:
 
 
 def sort_by_day(rows: DataFrame, day: str, order: Sequence[str]) -> DataFrame:
-    """Sort for writing, in even ranges, so that file and row number together keep a day's order.
-
-    The ranges end with the input partition, which lets even identical rows spread over tasks.
-    """
-    columns = [FOLDER_COLUMN, *order]
-    return (
-        with_folder_column(rows, day)
-        .withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*columns, "_input")
-        .sortWithinPartitions(*columns)
-        .drop("_input")
-    )
+    """Sort for writing, so that file number and row number together keep each day's order."""
+    placed = with_folder_column(with_origin(rows), day)
+    return placed.orderBy(FOLDER_COLUMN, *order, ORIGIN).drop(ORIGIN)
 
 
 def write_parquet_days(rows: DataFrame, root: str, day: str) -> None:

@@ -21,7 +21,7 @@ READ_MODES = (STRICT, "PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 _POSITION = schema_of(
     name_length=IntegerType(), name=StringType(), split=LongType(), row=LongType()
 )
-_ORIGIN = schema_of(journal_date=DateType(), **{LINE_POSITION: _POSITION})
+_PLACE = schema_of(journal_date=DateType(), **{LINE_POSITION: _POSITION})
 _TEXT = schema_of(raw_line=StringType())
 
 
@@ -60,7 +60,7 @@ class Journal:
         """
         if mode != STRICT:
             return self._scan("json", self.schema, days, mode=mode)
-        return parse_lines(self.lines(days), self.schema).select(*self.schema.names, *_ORIGIN.names)
+        return parse_lines(self.lines(days), self.schema).select(*self.schema.names, *_PLACE.names)
 
     def stream_lines(self) -> DataFrame:
         """A stream of the non-blank lines in new files, with their ``journal_date``.
@@ -96,7 +96,7 @@ class Journal:
     ) -> DataFrame:
         days = self.days() if days is None else days
         if not days:
-            return empty_table(self.spark, schema_of(schema, _ORIGIN))
+            return empty_table(self.spark, schema_of(schema, _PLACE))
         rows = self.spark.read.load(
             [dated.day_folder(self.root, day) for day in days],
             format=file_format,

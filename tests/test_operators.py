@@ -13,6 +13,7 @@ from snapfold.operators.compare import difference
 from snapfold.operators.components import least_connected
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.medians import histogram_median
+from snapfold.operators.ordering import ORIGIN, with_origin
 from snapfold.operators.sampling import permute
 from snapfold.operators.spelling import with_nearest_name
 from snapfold.operators.upsert import upsert
@@ -111,6 +112,15 @@ def test_medians_from_a_histogram(spark, tiny_slices):
     assert bag(medians) == bag((key, statistics.median(values)) for key, values in groups.items())
 
 
+def test_copies_in_one_file_are_sorted_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    path = str(tmp_path / "copies")
+    spark.range(4000, numPartitions=1).select(F.lit(7).alias("id")).write.parquet(path)
+    ordered = with_origin(spark.read.parquet(path)).orderBy("id", ORIGIN)
+    sizes = bag(ordered.select(F.spark_partition_id()))
+    assert sizes.total() == 4000 and max(sizes.values()) < 1500
+
+
 def test_a_salted_join_equals_a_plain_one(spark):
     rows = spark.range(3000).select(F.greatest(F.col("id") % 30, F.lit(20)).alias("key"), "id")
     names = table(spark, "key long, name string", [(20, "hot"), (21, "cold"), (99, "unused")])
