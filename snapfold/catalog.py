@@ -33,6 +33,12 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def settings_of(query: Query) -> list[inspect.Parameter]:
+    """A query's optional parameters, such as a cutoff day or the path of what it stores."""
+    parameters = inspect.signature(query).parameters.values()
+    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+
+
 def equivalent_sql(query: Query) -> str | None:
     """A DuckDB statement with the same result as the query, if its result is fixed.
 

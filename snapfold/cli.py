@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
-from snapfold.catalog import named_queries
-from snapfold.maintenance.backfill import backfill
+from snapfold.catalog import named_queries, settings_of
+from snapfold.maintenance.backfill import VersionAheadOfJournal, backfill_stores
 from snapfold.operators.compare import difference
 from snapfold.plans.generate import JournalShape, generate_journal
 from snapfold.plans.refresh import refresh
@@ -23,8 +23,7 @@ from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, schema_of
 from snapfold.sources.dimension import RejectedDimension, read_dimension
 from snapfold.sources.filesystem import UnfinishedFolder
-from snapfold.sources.journal import LINE_POSITION, READ_MODES, STRICT, Journal
-from snapfold.sources.snapshots import SnapshotStore
+from snapfold.sources.journal import READ_MODES, STRICT, Journal
 from snapfold.sources.stores import StorePaths
 from snapfold.streaming.ingest import ingest_job
 from snapfold.streaming.runner import drain, follow
@@ -39,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("snapfold").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (RejectedDimension, UnfinishedFolder) as refusal:
+    except (RejectedDimension, UnfinishedFolder, VersionAheadOfJournal) as refusal:
         print(f"snapfold {options.command}: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -77,10 +76,8 @@ def _refresh(options: Namespace) -> None:
 
 def _backfill(options: Namespace) -> None:
     """Publish those of the given past versions that the store lacks."""
-    spark = _session(options)
-    records = Journal(spark, options.journal).records().withColumnRenamed(LINE_POSITION, "seq")
-    store, plans = SnapshotStore(spark, options.snapshots), read_dimension(spark, options.dimension)
-    _print_json({"published": backfill(store, records, plans, options.versions)})
+    paths = StorePaths(options.journal, options.dimension, options.snapshots)
+    _print_json({"published": backfill_stores(_session(options), paths, options.versions)})
 
 
 def _ingest(options: Namespace) -> None:
@@ -115,15 +112,11 @@ def _compare(options: Namespace) -> None:
     _deliver(difference(old, new).orderBy("id", "new_copies"), options)
 
 
-def _queries(_: Namespace) -> None:
-    """List the named queries."""
-    for name, query in sorted(named_queries().items()):
-        print(f"{name:28} {_summary(query)}")
-
-
 def _query(options: Namespace) -> None:
     """Run a named query on a folder of flat tables."""
-    _deliver(named_queries()[options.name](_session(options), options.tables), options)
+    query = named_queries()[options.name]
+    settings = {setting.name: getattr(options, setting.name) for setting in settings_of(query)}
+    _deliver(query(_session(options), options.tables, **settings), options)
 
 
 def _parser() -> ArgumentParser:
@@ -153,8 +146,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--start", type=day, default=date.today(), help="default: today")
     command.add_argument("--anchor", type=day, help="the day that terms lie around")
     for name in ("days", "accounts", "records_per_day", "seed"):
-        flag, default = f"--{name.replace('_', '-')}", getattr(JournalShape, name)
-        command.add_argument(flag, type=int, default=default, help=f"default: {default}")
+        _add_setting(command, name, getattr(JournalShape, name), int)
 
     command = add("refresh", _refresh, "journal", "dimension", "snapshots", using=[store])
     command.add_argument("--rebuild", action="store_true", help="build from the whole journal")
@@ -176,14 +168,28 @@ def _parser() -> ArgumentParser:
     for side in ("old", "new"):
         command.add_argument(side, type=day, help=f"the date of the {side} version")
 
-    add("queries", _queries)
-
-    command = add("query", _query, using=[result])
-    command.add_argument("name", choices=named_queries(), metavar="name", help="see: queries")
-    command.add_argument("tables", help="the folder of <table>.parquet files")
+    _add_named_queries(add("query", _query), using=[result])
     return parser
 
 
+def _add_named_queries(parser: ArgumentParser, using: Sequence) -> None:
+    """One subcommand per query, with a flag for each of its settings."""
+    names = parser.add_subparsers(dest="name", required=True, metavar="name")
+    for name, query in sorted(named_queries().items()):
+        command = names.add_parser(
+            name, help=_summary(query), description=inspect.getdoc(query), parents=using
+        )
+        command.add_argument("tables", help="the folder of <table>.parquet files")
+        for setting in settings_of(query):
+            _add_setting(command, setting.name, setting.default, setting.annotation)
+
+
+def _add_setting(command: ArgumentParser, name: str, default: object, kind: type) -> None:
+    parse = {date: date.fromisoformat, int: int, float: float}.get(kind, str)
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+
+
 def _session(options: Namespace) -> SparkSession:
     builder = SparkSession.builder.appName(f"snapfold {options.command}")
     builder = builder.config("spark.ui.enabled", False)

@@ -1,7 +1,9 @@
 """Calendar expressions."""
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,21 +42,23 @@ def each_day(first: Column, last: Column) -> Column:
 
 
 def count_before(day: Column, dates: Sequence[date]) -> Column:
-    """How many of the ascending ``dates`` precede a day, found by binary search."""
+    """How many of the ascending ``dates`` precede a day.
 
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        lower_half = F.when(day <= F.lit(dates[middle]), search(low, middle))
-        return lower_half.otherwise(search(middle + 1, high))
-
-    return search(0, len(dates))
+    The answer comes from a literal with one entry per day from the first date to the last, so the
+    cost per row does not grow with their number.
+    """
+    if not dates:
+        return F.lit(0)
+    first, span = dates[0], (dates[-1] - dates[0]).days + 1
+    counts = [*(bisect_left(dates, first + timedelta(days)) for days in range(span)), len(dates)]
+    offset = F.datediff(day, F.lit(first))
+    clamped = F.when(offset < 0, 0).when(offset > span, span).otherwise(offset)
+    return F.get(_array_literal(counts, "int"), clamped)
 
 
 def date_at(index: Column, dates: Sequence[date]) -> Column:
     """The date at a zero-based index; null outside the list."""
-    return F.get(F.lit(list(dates)).cast("array<date>"), index)
+    return F.get(_array_literal(dates, "date"), index)
 
 
 def first_on_or_after(day: Column, dates: Sequence[date]) -> Column:
@@ -64,4 +68,9 @@ def first_on_or_after(day: Column, dates: Sequence[date]) -> Column:
 
 def last_on_or_before(day: Column, dates: Sequence[date]) -> Column:
     """The latest of the ascending ``dates`` that is not after a day, without a join."""
-    return F.when(day.isNotNull(), date_at(count_before(F.date_add(day, 1), dates) - 1, dates))
+    return date_at(count_before(F.date_add(day, 1), dates) - 1, dates)
+
+
+def _array_literal(values: Sequence, kind: str) -> Column:
+    """A long array as one constant, where ``lit`` would build an expression for each item."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{kind}>")

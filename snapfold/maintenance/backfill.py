@@ -4,7 +4,7 @@ from calendar import FRIDAY
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.dates import count_before, date_at
@@ -12,7 +12,14 @@ from snapfold.operators.days import day_range
 from snapfold.operators.latest import latest_per_key
 from snapfold.plans.subscriptions import on_known_plan, with_plan_terms
 from snapfold.schema import RECENCY, RECORD_FIELDS
+from snapfold.sources.dimension import read_dimension
+from snapfold.sources.journal import LINE_POSITION, Journal
 from snapfold.sources.snapshots import SnapshotStore
+from snapfold.sources.stores import StorePaths
+
+
+class VersionAheadOfJournal(ValueError):
+    """Raised instead of publishing a version that would make refreshes skip days yet to come."""
 
 
 def weekly_versions(journal: DataFrame, weekday: int = FRIDAY) -> list[date]:
@@ -51,3 +58,13 @@ def backfill(
     """Publish those of the versions that aren't finished yet, and return their dates."""
     missing = sorted(set(versions) - set(store.versions()))
     return store.write_missing(states_on(journal, plans, missing), missing)
+
+
+def backfill_stores(spark: SparkSession, paths: StorePaths, versions: Sequence[date]) -> list[date]:
+    """Backfill from raw journal folders, in which the later line of a day wins."""
+    journal, last_version = Journal(spark, paths.journal), max(versions)
+    if last_version > (journal.newest_day() or date.min):
+        raise VersionAheadOfJournal(f"The journal has not reached {last_version} yet.")
+    records = journal.records(journal.days(through=last_version))
+    store, plans = SnapshotStore(spark, paths.snapshots), read_dimension(spark, paths.dimension)
+    return backfill(store, records.withColumnRenamed(LINE_POSITION, "seq"), plans, versions)

@@ -1,4 +1,7 @@
-"""Named queries that run the batch jobs on stores laid out from the flat tables."""
+"""Named queries that run the batch jobs on stores laid out from the flat tables.
+
+A job writes to ``path``, or without one to a workspace that ends with the application.
+"""
 
 from dataclasses import asdict, fields, replace
 from datetime import date, timedelta
@@ -171,27 +174,27 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(*RECORD_FIELDS, "number_of_channels", "snapshot_date", is_carried)
 
 
-def journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Turn the raw lines into a typed daily table, flagging broken lines instead of failing."""
-    path = new_workspace(spark, "typed")
+    path = path or new_workspace(spark, "typed")
     ingest.ingest_lines(Tables(spark, data_dir).lines, path)
     typed = ingest.read_daily_lines(spark, path, ingest.TYPED_LINE)
     return typed.select("line_id", *RECORD_FIELDS, "journal_date", "is_broken")
 
 
-def journal_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Screen the raw lines ahead of a refresh and return those set aside, with their reasons."""
     tables = Tables(spark, data_dir)
-    quarantine = new_workspace(spark, "quarantine")
-    ingest.screen_lines(tables.lines, tables.plans, lay_out(spark).journal, quarantine)
-    rejected = ingest.read_daily_lines(spark, quarantine, ingest.REJECTED_LINE)
+    path = path or new_workspace(spark, "screened")
+    ingest.screen_lines(tables.lines, tables.plans, f"{path}/journal", f"{path}/quarantine")
+    rejected = ingest.read_daily_lines(spark, f"{path}/quarantine", ingest.REJECTED_LINE)
     return rejected.select("line_id", "journal_date", "reason", "raw_line")
 
 
-def current_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_table_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge the journal into a current-state table month by month, with each batch's effect."""
     tables = Tables(spark, data_dir)
-    table = BatchTable(spark, new_workspace(spark, "current"), CURRENT_ROW)
+    table = BatchTable(spark, path or new_workspace(spark, "current"), CURRENT_ROW)
     reports = merge_by_month(table, tables.journal, tables.plans)
     counts = {field.name: LongType() for field in fields(MergeReport)}
     rows = [asdict(report) | {"batch_month": month} for month, report in reports.items()]

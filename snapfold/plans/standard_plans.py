@@ -25,6 +25,6 @@ STANDARD_PLANS = (
 
 
 def standard_plans(spark: SparkSession) -> DataFrame:
-    """The standard plans as typed dimension rows."""
+    """The standard plans as typed dimension rows, gathered to make one file."""
     rows = [dict(zip(PLAN.names, plan, strict=True)) for plan in STANDARD_PLANS]
-    return from_rows(spark, rows, PLAN)
+    return from_rows(spark, rows, PLAN).hint("rebalance")

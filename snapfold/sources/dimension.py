@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.sources.filesystem import UnfinishedFolder, has_marker, write_folder
+from snapfold.sources.filesystem import UnfinishedFolder, has_marker, reads_from, write_folder
+from snapfold.sources.workspace import materialize
 
 
 class RejectedDimension(ValueError):
@@ -31,10 +32,15 @@ def faults(keys: Sequence[str], required: Sequence[str]) -> Column:
 def write_dimension(
     rows: DataFrame, path: str, keys: Sequence[str], required: Sequence[str] = ()
 ) -> None:
-    """Replace the dimension at ``path``, or raise ``RejectedDimension`` and leave it as it is."""
+    """Replace the dimension at ``path``, or raise ``RejectedDimension`` and leave it as it is.
+
+    The rows may be derived from the dimension that they replace.
+    """
     reasons = rows.agg(faults(keys, required)).first()[0]
     if reasons:
         raise RejectedDimension(reasons)
+    if reads_from(rows, path):
+        rows = materialize(rows, "dimension")
     write_folder(rows, path)
 
 

@@ -1,6 +1,7 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -70,6 +71,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether any of a table's input files lies in a folder."""
+    spark = rows.sparkSession
+    inside = f"{qualified(spark, folder)}/"
+    return any(qualified(spark, unquote(file)).startswith(inside) for file in rows.inputFiles())
+
+
 def make_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new name, which this application removes again when it ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -74,7 +74,8 @@ class Journal:
     def write(self, records: DataFrame, order: Sequence[str], *, append: bool = False) -> None:
         """Store records by ``journal_date``, with each day's lines in the given order.
 
-        The days that ``records`` holds are replaced whole, or added to with ``append``.
+        The days that ``records`` holds are replaced whole, or added to with ``append``. File names
+        don't tell which write came later, so appended lines need a number to break ties by.
         """
         ordered = dated.sort_by_day(records, "journal_date", order)
         rows = ordered.select(*self.schema.names, dated.FOLDER_COLUMN)

@@ -45,6 +45,7 @@ def test_the_daily_commands(spark, run, paths, tmp_path):
     assert changes.count() == second["inserted_rows"] + 2 * second["replaced_rows"]
 
     assert json.loads(run("backfill", *stores, may(1), may(3))) == {"published": ["2025-05-01"]}
+    assert main(["backfill", *stores, "2025-05-05"]) == 1
     shown = run("show", paths.snapshots, "--as-of", may(2), "--rows", 1000)
     assert shown.count("|2025-05-01   |\n") == 100
 
@@ -73,6 +74,14 @@ def test_a_rejected_plan_list_fails_with_its_reason(spark, paths, tmp_path, caps
     assert "without number_of_channels" in capsys.readouterr().err
 
 
-def test_named_queries_are_listed_and_run(run, odd_dir):
-    assert [line.split()[0] for line in run("queries").splitlines()] == sorted(named_queries())
-    assert "date=2025-03-12" in run("query", "store_inventory", odd_dir, "--rows", 100)
+def test_named_queries_are_listed(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(named_queries()) <= set(capsys.readouterr().out.split())
+
+
+def test_a_named_query_takes_its_settings_as_flags(spark, run, odd_dir, tmp_path):
+    shown = run("query", "snapshot_version_read", odd_dir, "--day", "2025-02-21")
+    assert "|2025-02-20   |\n" in shown
+    run("query", "account_history", odd_dir, "--path", tmp_path / "history")
+    assert "valid_from" in spark.read.parquet(str(tmp_path / "history")).columns

@@ -1,6 +1,6 @@
 """Column expressions for dates, maps and text."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,9 +31,10 @@ def test_each_day_includes_both_ends_and_never_runs_backwards(spark):
     assert applied(spark, up_to, "date", [may(4), may(1), None]) == [may(2), may(3), may(4)]
 
 
-@pytest.mark.parametrize("marks", [[], [5], [2, 3, 7, 8, 11]])
-def test_neighbouring_dates(spark, marks):
-    marks, days = [may(day) for day in marks], [may(day) for day in range(1, 13)]
+@pytest.mark.parametrize("offsets", [[], [4], [1, 2, 6, 7, 10], range(-3000, 9, 2)])
+def test_neighbouring_dates(spark, configure, offsets):
+    configure("spark.sql.codegen.fallback", False)
+    marks, days = [may(1) + timedelta(n) for n in offsets], [may(day) for day in range(1, 13)]
     following = applied(spark, lambda day: dates.first_on_or_after(day, marks), "date", days)
     preceding = applied(spark, lambda day: dates.last_on_or_before(day, marks), "date", days)
     assert following == [min((m for m in marks if m >= day), default=None) for day in days]

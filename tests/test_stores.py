@@ -75,6 +75,12 @@ class TestDimension:
         assert stored.schema == PLAN
         assert bag(stored) == bag(STANDARD_PLANS)
 
+    def test_the_stored_list_can_be_edited_in_place(self, spark, tmp_path):
+        path = str(tmp_path / "plan list")
+        publish_plans(standard_plans(spark), path)
+        publish_plans(read_dimension(spark, path).where("number_of_channels > 150"), path)
+        assert bag(read_dimension(spark, path)) == bag(p for p in STANDARD_PLANS if p[1] > 150)
+
     def test_a_faulty_list_is_refused_with_every_reason(self, spark, tmp_path):
         publish_plans(standard_plans(spark), str(tmp_path))
         published = files_under(tmp_path)
