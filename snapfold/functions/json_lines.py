@@ -18,8 +18,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": PARSE_ERROR,
 }
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_TAG = "s"
+_TAG = " "
 _END = "end"
 
 
@@ -37,7 +36,7 @@ def field_tokens(line: Column, names: list[str]) -> Column:
     """A struct with the token of each named field; null unless the line is one JSON object.
 
     A token is a value's JSON text, except that a string is given as its content behind a
-    one-letter tag. So ``7`` and ``"7"`` stay distinct, which they don't when read as text.
+    space as a tag. So ``7`` and ``"7"`` stay distinct, which they don't when read as text.
     """
     tagged = schema_of(**{key: StringType() for key in [*(_TAG + name for name in names), _END]})
     plain = schema_of(**{key: StringType() for key in [*names, f"_{_END}"]})
@@ -67,6 +66,16 @@ def token_type(token: Column) -> Column:
     )
 
 
+def _tag_strings(line: Column) -> Column:
+    """Put a space behind every quote that is not escaped.
+
+    It becomes part of a string that the quote opens, and is mere white space after one it closes.
+    """
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_TAG}')):
+        line = F.replace(line, F.lit(old), F.lit(new))
+    return line
+
+
 def _parse_tagged(line: Column, object_type: DataType) -> Column:
     """Tag every string of a line and parse it as exactly one object, or give null.
 
@@ -74,8 +83,7 @@ def _parse_tagged(line: Column, object_type: DataType) -> Column:
     item only if the line was a single complete value, and a line cannot imitate it because all
     keys of its own are tagged.
     """
-    tagged = F.regexp_replace(line, _STRING_LITERAL, f'"{_TAG}$1"')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"items":['), _tag_strings(line), F.lit(f',{{"{_END}":""}}]}}'))
 
     def is_one_object(parsed: Column) -> Column:
         return parsed[PARSE_ERROR].isNull() & F.get(parsed["items"], 1)[_END].isNotNull()

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, StructType
 
 from snapfold.functions.dates import parse_day
-from snapfold.functions.json_lines import PARSE_ERROR, field_tokens, is_blank, parse_fields
+from snapfold.functions.json_lines import (
+    PARSE_ERROR,
+    field_tokens,
+    is_blank,
+    parse_fields,
+    token_type,
+)
 from snapfold.schema import schema_of
 
 
@@ -62,7 +68,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def _scalar(token: Column, kind: DataType) -> Column:
     if isinstance(kind, BooleanType):
         return F.when(token.isin("true", "false"), token == "true")
-    return token.try_cast(kind)
+    return F.when(token_type(token) != "string", token.try_cast(kind))
 
 
 def _evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

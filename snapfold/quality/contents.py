@@ -1,9 +1,10 @@
 """Checks on what the records hold: keys, types, value spreads and implausible costs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.functions.json_lines import member_tokens, string_content, token_type
+from snapfold.functions.maps import map_from_pairs
 from snapfold.operators.joins import broadcast_if_small
 from snapfold.operators.medians import histogram_median
 from snapfold.plans.subscriptions import on_known_plan
@@ -15,22 +16,22 @@ def observed_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the raw lines, with how often and when it was seen.
 
     Lines that aren't one JSON object are skipped, and of a repeated key the last value counts.
+    Most lines have one of a few shapes, so the shapes are counted before they are taken apart.
     """
-    last_first = lines.select(
-        "journal_date", F.reverse(member_tokens(F.col("raw_line"))).alias("members")
-    )
-    # The outer generator keeps Spark from adding a filter that would parse each line again.
-    members = last_first.withColumn("keys", F.col("members.key")).select(
-        "journal_date", "keys", F.posexplode_outer("members").alias("place", "member")
-    )
-    counted = members.where(F.array_position("keys", F.col("member.key")) == F.col("place") + 1)
+
+    def describe(member: Column) -> Column:
+        name, kind = string_content(member["key"]), token_type(member["value"])
+        return F.struct(name.alias("name"), kind.alias("kind"))
+
+    shape = F.transform(member_tokens(F.col("raw_line")), describe)
+    fields = F.explode(map_from_pairs(F.col("shape"), "name", "kind"))
     return (
-        counted.groupBy(
-            string_content(F.col("member.key")).alias("field_name"),
-            token_type(F.col("member.value")).alias("json_type"),
-        )
+        lines.groupBy("journal_date", shape.alias("shape"))
+        .count()
+        .select("journal_date", "count", fields.alias("field_name", "json_type"))
+        .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.min("journal_date").alias("first_day"),
             F.max("journal_date").alias("last_day"),
         )
@@ -39,12 +40,16 @@ def observed_fields(lines: DataFrame) -> DataFrame:
 
 
 def field_profile(journal: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and the most frequent value per day and record field."""
-    texts = journal.select("journal_date", *(F.col(name).cast("string") for name in RECORD_FIELDS))
+    """Nulls, exact distinct values and the most frequent value per day and record field.
+
+    One pass counts the values of all fields, and only the distinct ones are turned into text.
+    """
+    each_field = [["journal_date", name] for name in RECORD_FIELDS]
+    field_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in RECORD_FIELDS))
     frequencies = (
-        texts.unpivot("journal_date", list(RECORD_FIELDS), "field_name", "value")
-        .groupBy("journal_date", "field_name", "value")
-        .agg(F.count("*").alias("rows"))
+        journal.groupingSets(each_field, "journal_date", *RECORD_FIELDS)
+        .agg(field_name.alias("field_name"), F.count("*").alias("rows"))
+        .withColumn("value", F.coalesce(*(F.col(name).cast("string") for name in RECORD_FIELDS)))
     )
     rows, value = F.col("rows"), F.col("value")
     top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rank"), value)))

@@ -5,15 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from snapfold.catalog import equivalent_sql, named_queries
+from tests import odd_data
 from tests.helpers import assert_matches_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, sample_root):
+def comparisons(request, spark, odd_dir, sample_root, tmp_path_factory):
     """The outcomes of the selected cases, run side by side since one alone leaves cores idle."""
-    folders = {"odd": odd_dir, "sample": sample_root / "sf0.001"}
+    empty_dir = odd_data.write_tables({}, tmp_path_factory.mktemp("empty"))
+    folders = {"odd": odd_dir, "sample": sample_root / "sf0.001", "empty": empty_dir}
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -23,7 +25,7 @@ def comparisons(request, spark, odd_dir, sample_root):
         }
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_result_equals_sql(comparisons, name, tables):
     comparisons[name, tables].result()

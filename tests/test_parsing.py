@@ -32,6 +32,7 @@ AWKWARD_LINES = [
     '{"\\u0069d": 5, "ID": 6, "end": "", "_parse_error": "x"}',
     '{"id": 1}, {"end": ""}',
     '{"id": 1}]}',
+    '{" id": 1, "cost": " 2", "note": {"a\\\\": "\\\\\\""}}',
     '{"start_date": "2023-02-29", "end_date": "2023-01-01T00:00"}',
     '{"start_date": " 2023-01-01", "end_date": "0000-01-01"}',
     '{"start_date": "0001-01-01", "end_date": "9999-12-31"}\r',
@@ -102,6 +103,13 @@ def test_of_a_repeated_key_only_the_last_type_is_observed(spark):
     )
 
 
+def test_observed_keys_keep_their_quotes_backslashes_and_spaces(spark):
+    keys = ['"', '" a', "\\", '\\"', " id", "", "end", "é"]
+    line = json.dumps(dict.fromkeys(keys, '\\"'))
+    observed = observed_fields(table(spark, "journal_date date, raw_line string", [(may(1), line)]))
+    assert bag(observed.select("field_name", "json_type")) == bag((key, "string") for key in keys)
+
+
 def test_screening_stores_every_filled_line_unchanged(spark, odd_tables, odd_rows, tmp_path):
     journal, quarantine = str(tmp_path / "journal"), str(tmp_path / "quarantine")
     report = ingest.screen_lines(odd_tables.lines, odd_tables.plans, journal, quarantine)
