@@ -25,6 +25,9 @@ MIN_SLICES = 8
 MAX_SLICES = 16_384
 SAMPLED_PER_SLICE = 100
 
+# What names a slice. The struct lets null keys match in a join; the number speeds up the sort.
+_SLICE = ["_range", "_slice"]
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -95,37 +98,14 @@ def with_running(
     before a costly step, such as that deduplication, as ``measured_on`` to avoid repeating it.
     """
     direction = F.desc if descending else F.asc
-
-    def summarised(part: DataFrame, groups: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-        return part.withColumns({name: s.over(s.value, window) for name, s in summaries.items()})
-
+    by_key = Window.partitionBy(*keys).orderBy(*map(direction, order))
     hot_hashes, cuts = _find_hot_keys(rows if measured_on is None else measured_on, keys, order[-1])
     if not hot_hashes:
-        return summarised(rows, keys)
-
+        return _summarise(rows, summaries, by_key)
     is_hot = F.hash(*keys).isin(hot_hashes)
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[-1], outputCol="_range")
-    place = F.struct(*order[:-1], "_range").alias("place")
-    hot = ranges.transform(rows.where(is_hot)).withColumn(
-        "_slice", F.struct(F.struct(*keys).alias("key"), place)
-    )
-    # The struct lets null keys match in the join, and the leading number speeds up the sort.
-    slice_id = ["_range", "_slice"]
-    across = Window.partitionBy("_slice.key").orderBy(direction("_slice.place"))
-    other_slices = (
-        hot.groupBy(*slice_id)
-        .agg(*(s.aggregate(s.value).alias(name) for name, s in summaries.items()))
-        .select(
-            *slice_id,
-            *(s.over(F.col(name), across).alias(f"_other_{name}") for name, s in summaries.items()),
-        )
-    )
-    combined = [
-        s.combine(F.col(f"_other_{name}"), F.col(name)).alias(name) for name, s in summaries.items()
-    ]
-    sliced = summarised(hot, slice_id).join(other_slices, slice_id).select(*rows.columns, *combined)
-    return summarised(rows.where(~is_hot), keys).unionByName(sliced)
+    slices = _cut_into_slices(rows.where(is_hot), keys, order, cuts)
+    hot = _summarise_slices(slices, summaries, order, direction)
+    return _summarise(rows.where(~is_hot), summaries, by_key).unionByName(hot)
 
 
 def with_row_number(
@@ -136,10 +116,43 @@ def with_row_number(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def _summarise(rows: DataFrame, summaries: Mapping[str, Summary], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: s.over(s.value, window) for name, s in summaries.items()})
+
+
+def _cut_into_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[float]
+) -> DataFrame:
+    """Give each row its slice: its key, and a place that sorts as the slice's rows do."""
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[-1], outputCol="_range")
+    key, place = F.struct(*keys).alias("key"), F.struct(*order[:-1], "_range").alias("place")
+    return ranges.transform(rows).withColumn("_slice", F.struct(key, place))
+
+
+def _summarise_slices(
+    rows: DataFrame,
+    summaries: Mapping[str, Summary],
+    order: Sequence[str],
+    direction: Callable[[str], Column],
+) -> DataFrame:
+    """Run the window within each slice and over one total per slice, and combine the two."""
+    within = Window.partitionBy(*_SLICE).orderBy(*map(direction, order))
+    across = Window.partitionBy("_slice.key").orderBy(direction("_slice.place"))
+    totals = [s.aggregate(s.value).alias(name) for name, s in summaries.items()]
+    outside = [s.over(F.col(name), across).alias(name) for name, s in summaries.items()]
+    others = rows.groupBy(*_SLICE).agg(*totals).select(*_SLICE, F.struct(*outside).alias("_others"))
+    combined = {
+        name: s.combine(F.col("_others")[name], F.col(name)) for name, s in summaries.items()
+    }
+    joined = _summarise(rows, summaries, within).join(others, _SLICE)
+    return joined.withColumns(combined).drop(*_SLICE, "_others")
+
+
 def _find_hot_keys(
     rows: DataFrame, keys: Sequence[str], position: str
 ) -> tuple[list[int], list[float]]:
     """The hashes of the keys that outgrow a slice, and positions that cut the rows evenly."""
+    # A table with fewer bytes than that has fewer rows too, and need not be counted.
     if estimated_bytes(rows) < MIN_SLICES * SLICE_ROWS:
         return [], []
     total = rows.count()

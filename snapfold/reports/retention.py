@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapfold.functions.dates import day_literal, week_start
 from snapfold.history.records import daily_states
 from snapfold.operators.balances import span_totals
-from snapfold.operators.days import day_range, newest_day
+from snapfold.operators.days import newest_day
 from snapfold.operators.latest import latest_per_key
 from snapfold.schema import RECENCY
 
@@ -34,13 +34,9 @@ def weekly_cohorts(journal: DataFrame) -> DataFrame:
             F.when(F.col("active"), 1).alias("active_ids"),
         )
     )
-    first, last = map(day_literal, day_range(journal, "journal_date"))
-    mondays = F.sequence(week_start(first), last, F.expr("INTERVAL 7 DAYS"))
-    grid = (
-        journal.sparkSession.range(1)
-        .select(F.explode(mondays).alias("cohort_week"))
-        .withColumn("week_no", F.explode(F.sequence(F.lit(0), week_no(last))))
-    )
+    last_week_no = week_no(day_literal(newest_day(journal, "journal_date")))
+    weeks = records.select(F.col("week").alias("cohort_week")).distinct()
+    grid = weeks.withColumn("week_no", F.explode(F.sequence(F.lit(0), last_week_no)))
     return (
         span_totals(spans, grid, "cohort_week", "week_no", ["cohort_size", "active_ids"])
         .where(F.col("cohort_size") > 0)

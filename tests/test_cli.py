@@ -1,6 +1,7 @@
 """The command line, from an empty folder to compared versions. All input is made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -80,6 +81,12 @@ def test_named_queries_are_listed(capsys):
     assert set(named_queries()) <= set(capsys.readouterr().out.split())
 
 
+def test_named_queries_are_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in guide
+
+
 def test_a_named_query_takes_its_settings_as_flags(spark, run, odd_dir, tmp_path):
     shown = run("query", "snapshot_version_read", odd_dir, "--day", "2025-02-21")
     assert "|2025-02-20   |\n" in shown

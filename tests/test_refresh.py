@@ -7,17 +7,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapfold.plans.refresh import Outcome, RefreshReport, refresh, trace_rows
-from snapfold.plans.spec import ACCOUNTS, NUMBERED_ACCOUNTS
+from snapfold.plans.spec import ACCOUNTS, NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, SNAPSHOT_FIELDS
+from snapfold.sources.dimension import write_dimension
 from snapfold.sources.filesystem import UnfinishedFolder, write_folder
 from snapfold.sources.journal import Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
-from tests.helpers import by_id, files_under, may, table, write_day
+from tests.helpers import bag, by_id, files_under, may, table, write_day
 
 PLANS = [("Alder", 10, {}), ("Birch", 20, {"arts": "2", "zoo": "1"})]
 
@@ -206,6 +209,44 @@ def test_a_failed_run_publishes_nothing_and_its_retry_replaces_the_leftovers(spa
     assert by_id(store.read(may(2)), "cost") == {1: 1, 2: 2}
 
 
+def test_retried_tasks_double_neither_rows_nor_counts(spark, paths, store, monkeypatch):
+    @F.udf("boolean")
+    def survives(key):
+        if key == 250 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return True
+
+    def write_shakily(self, rows, version, **options):
+        write(self, rows.where(survives("id")), version, **options)
+
+    write = SnapshotStore.write
+    monkeypatch.setattr(SnapshotStore, "write", write_shakily)
+    write_day(paths.journal, may(1), [record(key) for key in range(300)])
+    assert refresh(spark, paths) == RefreshReport(Outcome.BOOTSTRAP, None, may(1), 300, 0, 300)
+    assert by_id(store.read_as_of(), "cost") == dict.fromkeys(range(300), 50)
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_another_schema_with_a_two_column_key(spark, tmp_path, buckets):
+    stock = SnapshotSpec(
+        record=StructType.fromDDL("depot string, item long, quantity double"),
+        terms=StructType.fromDDL("item_name string"),
+        keys=("depot", "item"),
+        join_keys=("item",),
+        buckets=buckets,
+    )
+    paths = StorePaths.under(str(tmp_path))
+    items = table(spark, "item long, item_name string", [(1, "dish"), (2, "cable")])
+    write_dimension(items, paths.dimension, keys=["item"])
+    for day, counts in {1: [("N", 1, 5), (None, 1, 6)], 2: [(None, 1, 0.5), ("N", 2, "x")]}.items():
+        lines = [dict(zip(stock.record.names, count, strict=True)) for count in counts]
+        write_day(paths.journal, may(day), lines)
+        refresh(spark, paths, stock)
+
+    rows = stock.store(spark, paths.snapshots).read_as_of().drop("snapshot_date")
+    assert bag(rows) == bag([("N", 1, 5, "dish"), (None, 1, 0.5, "dish"), ("N", 2, None, "cable")])
+
+
 def test_an_unfinished_dimension_stops_the_run(spark, paths, store):
     write_folder(table(spark, PLAN.toDDL(), PLANS[:1]), paths.dimension, finished=False)
     write_day(paths.journal, may(1), [record(1)])

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from snapfold.plans.standard_plans import STANDARD_PLANS, standard_plans
@@ -44,6 +45,15 @@ class TestJournal:
             assert {tuple(line) for line in lines} == {RECORD_FIELDS}
             assert [line["id"] for line in lines] == sorted(line["id"] for line in lines)
 
+    def test_one_large_day_keeps_its_order_across_files(self, spark, tmp_path, configure):
+        configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+        ids = spark.range(999, -1, -1).withColumn("journal_date", F.lit(may(1)))
+        journal = Journal(spark, str(tmp_path), ID)
+        journal.write(ids, ["id"])
+        records = journal.records().orderBy(LINE_POSITION)
+        assert len(records.inputFiles()) > 1
+        assert [row.id for row in records.collect()] == list(range(1000))
+
     def test_a_write_replaces_only_its_own_days(self, spark, tmp_path):
         journal = Journal(spark, str(tmp_path), ID)
         journal.write(dated_ids(spark, "journal_date", (1, 1), (2, 2)), ["id"])
