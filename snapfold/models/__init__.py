@@ -1 +1 @@
-"""Models learned from the journal and the snapshots, each checked on held-out data."""
+"""Predictions, segments and forecasts learned from the journal and the snapshots."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -20,6 +20,12 @@ def day_folder(root: str, day: date) -> str:
     return f"{root}/{FOLDER_COLUMN}={day.isoformat()}"
 
 
+def day_of_file(path: Column) -> Column:
+    """The day of the folder that a file lies in."""
+    below_root = F.substring_index(path, f"/{FOLDER_COLUMN}=", -1)
+    return F.substring_index(below_root, "/", 1).try_cast("date")
+
+
 def list_days(spark: SparkSession, root: str) -> list[date]:
     """The days that have a folder, oldest first. No data is read."""
     return [date.fromisoformat(label) for label in list_labels(spark, root, FOLDER_COLUMN)]

@@ -65,11 +65,13 @@ class Journal:
     def stream_lines(self) -> DataFrame:
         """A stream of the non-blank lines in new files, with their ``journal_date``.
 
-        A file counts as new whatever its time of change; by default Spark skips week-old ones.
+        A file counts as new whatever its time of change; by default Spark skips week-old ones. The
+        day is cut from the path, since a journal that starts empty shows Spark no folder column.
         """
-        reader = self.spark.readStream.schema(schema_of(_TEXT, **{dated.FOLDER_COLUMN: DateType()}))
-        lines = reader.option("maxFileAge", "36500d").text(self.root, lineSep="\n")
-        return without_blanks(lines.withColumnRenamed(dated.FOLDER_COLUMN, "journal_date"))
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        lines = reader.text(self.root, lineSep="\n", recursiveFileLookup=True)
+        day = dated.day_of_file(F.col("_metadata.file_path")).alias("journal_date")
+        return without_blanks(lines.select(F.col("value").alias("raw_line"), day))
 
     def write(self, records: DataFrame, order: Sequence[str], *, append: bool = False) -> None:
         """Store records by ``journal_date``, with each day's lines in the given order.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,11 +59,17 @@ class SnapshotStore:
         return self._read(self.versions())
 
     def write(self, rows: DataFrame, version: date, *, replace: bool = False) -> None:
-        """Publish one version over any unfinished attempt. A finished one needs ``replace``."""
-        if not replace and self._is_version(version):
+        """Publish one version over any unfinished attempt.
+
+        A finished one needs ``replace``, and stays in place until the new rows are all written.
+        """
+        if not self._is_version(version):
+            write = self.buckets.write if self.buckets else filesystem.write_folder
+            write(rows.select(*self.schema.names), self._folder(version))
+        elif replace:
+            self._swap_in(rows, version)
+        else:
             raise FileExistsError(f"{self.root} already has a version dated {version}.")
-        write = self.buckets.write if self.buckets else filesystem.write_folder
-        write(rows.select(*self.schema.names), self._folder(version))
 
     def write_missing(self, rows: DataFrame, versions: Sequence[date]) -> list[date]:
         """Publish those of the given versions that the store lacks, and return their dates.
@@ -75,8 +81,7 @@ class SnapshotStore:
             return []
         # A version without rows would otherwise inherit the files of an earlier attempt.
         for version in set(missing) & set(self._folders()):
-            nothing = empty_table(self.spark, self.schema)
-            filesystem.write_folder(nothing, self._folder(version), finished=False)
+            self._write_empty(version)
         self.write_unmarked(rows.where(rows["snapshot_date"].isin(missing)))
         for version in missing:
             filesystem.leave_marker(self.spark, self._folder(version))
@@ -92,6 +97,22 @@ class SnapshotStore:
         for day in self._folders():
             filesystem.leave_marker(self.spark, self._folder(day))
 
+    def _swap_in(self, rows: DataFrame, version: date) -> None:
+        """Spark stages a partitioned write and swaps the folder last, but only if it has rows.
+
+        The result is not in buckets, so the next refresh shuffles it once.
+        """
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        self.write_unmarked(counted.withColumn("snapshot_date", F.lit(version)))
+        if not written.get["rows"]:
+            self._write_empty(version)
+        filesystem.leave_marker(self.spark, self._folder(version))
+
+    def _write_empty(self, version: date) -> None:
+        nothing = empty_table(self.spark, self.schema)
+        filesystem.write_folder(nothing, self._folder(version), finished=False)
+
     def _folders(self) -> list[date]:
         return dated.list_days(self.spark, self.root)
 

@@ -133,6 +133,17 @@ class TestSnapshotStore:
         store.write(spark.range(1), may(4), replace=True)
         assert bag(store.history()) == bag([(2, may(2)), (0, may(4))])
 
+    def test_a_failed_replacement_leaves_the_version_as_it_was(self, spark, store):
+        failing = spark.range(1).select(F.raise_error("disk full").cast("long").alias("id"))
+        with pytest.raises(Exception, match="disk full"):
+            store.write(failing, may(4), replace=True)
+        assert bag(store.read_as_of()) == bag([(4, may(4))])
+
+    def test_a_version_can_be_replaced_by_an_empty_one(self, spark, store):
+        store.write(spark.range(9).where("id < 0"), may(4), replace=True)
+        assert store.versions() == [may(2), may(4)]
+        assert store.read(may(4)).isEmpty()
+
     def test_an_empty_version_does_not_inherit_leftovers(self, spark, store):
         rows = dated_ids(spark, "snapshot_date", (0, 4), (8, 8))
         assert store.write_missing(rows, [may(4), may(6), may(8)]) == [may(6), may(8)]

@@ -1,6 +1,7 @@
 """The streaming jobs lose and double nothing, however they are stopped and fed."""
 
 import json
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -108,15 +109,18 @@ def test_a_running_ingest_picks_up_new_files_and_sets_bad_lines_aside(spark, odd
     # The lines, and the damage to them, are made up for the test.
     unknown = json.dumps({"id": 2, "subscription": "Elm"})
     journal, output = Journal(spark, str(tmp_path / "journal")), str(tmp_path / "table")
-    write_day(journal.root, may(2), [{"id": 1, "subscription": "Fir"}, "", unknown])
+    arrivals = {may(2): [{"id": 1, "subscription": "Fir"}, "", unknown], may(1): ["{cut off"]}
+    Path(journal.root).mkdir()
     job = ingest.ingest_job(journal.stream_lines(), odd_tables.plans, output)
     running = runner.follow(job, str(tmp_path / "progress"), "100 milliseconds")
     try:
-        running.processAllAvailable()
-        write_day(journal.root, may(1), ["{cut off"], name=".partial")
-        landed = Path(journal.root, f"date={may(1)}")
-        (landed / ".partial").rename(landed / "late.json")
-        running.processAllAvailable()
+        for weeks_old, (day, lines) in zip((0, 5), arrivals.items(), strict=True):
+            write_day(journal.root, day, lines, name=".partial")
+            file = Path(journal.root, f"date={day}", ".partial")
+            changed = (datetime.now() - timedelta(weeks=weeks_old)).timestamp()
+            os.utime(file, (changed, changed))
+            file.rename(file.with_name("data.json"))
+            running.processAllAvailable()
     finally:
         running.stop()
 
