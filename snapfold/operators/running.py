@@ -126,7 +126,8 @@ def _cut_into_slices(
     """Give each row its slice: its key, and a place that sorts as the slice's rows do."""
     ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[-1], outputCol="_range")
     key, place = F.struct(*keys).alias("key"), F.struct(*order[:-1], "_range").alias("place")
-    return ranges.transform(rows).withColumn("_slice", F.struct(key, place))
+    ranged = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+    return ranged.withColumn("_slice", F.struct(key, place))
 
 
 def _summarise_slices(
@@ -144,7 +145,8 @@ def _summarise_slices(
     combined = {
         name: s.combine(F.col("_others")[name], F.col(name)) for name, s in summaries.items()
     }
-    joined = _summarise(rows, summaries, within).join(others, _SLICE)
+    # An inner join would push a filter into one side, and the two could not share their input.
+    joined = _summarise(rows, summaries, within).join(others, _SLICE, "left")
     return joined.withColumns(combined).drop(*_SLICE, "_others")
 
 
