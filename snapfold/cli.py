@@ -26,7 +26,6 @@ from snapfold.sources.filesystem import UnfinishedFolder
 from snapfold.sources.journal import READ_MODES, STRICT, Journal
 from snapfold.sources.stores import StorePaths
 from snapfold.streaming.ingest import ingest_job
-from snapfold.streaming.runner import drain, follow
 
 Command = Callable[[Namespace], None]
 
@@ -86,9 +85,9 @@ def _ingest(options: Namespace) -> None:
     lines = Journal(spark, options.journal).stream_lines()
     job = ingest_job(lines, read_dimension(spark, options.dimension), options.table)
     if options.every:
-        follow(job, options.progress, options.every).awaitTermination()
+        job.follow(options.progress, options.every).awaitTermination()
     else:
-        drain(job, options.progress)
+        job.drain(options.progress)
 
 
 def _status(options: Namespace) -> None:

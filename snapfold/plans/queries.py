@@ -25,6 +25,7 @@ from snapfold.plans.spec import NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.plans.subscriptions import on_known_plan, submit_editions, with_plan_terms
 from snapfold.schema import RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
+from snapfold.sources.buckets import bucket_count
 from snapfold.sources.literals import from_rows
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import lay_out
@@ -105,7 +106,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the newest version in buckets, then fold in the pending days without shuffling it."""
     tables = Tables(spark, data_dir)
-    spec = replace(NUMBERED_ACCOUNTS, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spec = replace(NUMBERED_ACCOUNTS, buckets=bucket_count(tables.journal))
     store = spec.store(spark, lay_out(spark).snapshots)
     mark = newest_day(tables.history, "snapshot_date")
     publish_series(spec, store, tables.journal, tables.plans, [mark] if mark else [])

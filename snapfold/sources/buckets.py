@@ -12,8 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snapfold.operators.joins import estimated_bytes
 from snapfold.sources import filesystem
 
+_BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """Enough buckets for a table of this size to fill the cluster with tasks of a handy size."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BUCKET_BYTES)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
 
 @dataclass(frozen=True)
 class Buckets:

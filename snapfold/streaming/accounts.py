@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
 from snapfold.operators.days import after_mark
@@ -19,6 +18,7 @@ from snapfold.plans.current_table import CURRENT_ROW, merge_batch
 from snapfold.plans.subscriptions import account_records
 from snapfold.schema import RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
+from snapfold.streaming.runner import StreamJob
 
 FULL_MEMORY_EVERY = 16
 
@@ -44,7 +44,7 @@ def seed_snapshot(table: BatchTable, snapshot: DataFrame) -> None:
 
 def upsert_job(
     records: DataFrame, plans: DataFrame, table: BatchTable, since: date | None
-) -> DataStreamWriter:
+) -> StreamJob:
     """Fold the records dated after ``since`` into a seeded table, in whatever order they come.
 
     Every batch publishes a whole new copy of the table.
@@ -54,7 +54,7 @@ def upsert_job(
         merge_batch(table, batch, plans, number + 1)
 
     pending = after_mark(records, since).select(*RECORD_FIELDS, *RECENCY)
-    return pending.writeStream.foreachBatch(fold_in)
+    return StreamJob(pending.writeStream.foreachBatch(fold_in))
 
 
 def events_table(spark: SparkSession, path: str) -> BatchTable:
@@ -62,7 +62,7 @@ def events_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, f"{path}/events", _EVENT)
 
 
-def events_job(records: DataFrame, plans: DataFrame, path: str) -> DataStreamWriter:
+def events_job(records: DataFrame, plans: DataFrame, path: str) -> StreamJob:
     """Append the events in a stream of records that arrive in the order of their numbers.
 
     A batch adds only its own accounts' last records to the memory. Now and then one writes those
@@ -80,7 +80,7 @@ def events_job(records: DataFrame, plans: DataFrame, path: str) -> DataStreamWri
         kept = usable if number % FULL_MEMORY_EVERY else usable.unionByName(remembered)
         memory.write(latest_per_key(kept, ["id"], RECENCY), number)
 
-    return records.select(*_LAST_RECORD.names).writeStream.foreachBatch(advance)
+    return StreamJob(records.select(*_LAST_RECORD.names).writeStream.foreachBatch(advance))
 
 
 def detect_events(records: DataFrame, last_records: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from snapfold.operators.days import distinct_days
 from snapfold.schema import schema_of
 from snapfold.sources.batches import DailyBatchTable
+from snapfold.streaming.runner import StreamJob
 
 MAX_PAUSE = "30 minutes"
 
@@ -32,7 +32,7 @@ def runs_table(spark: SparkSession, path: str) -> DailyBatchTable:
     return DailyBatchTable(spark, path, _RUN, "landed_on")
 
 
-def bursts_job(records: DataFrame, table: DailyBatchTable) -> DataStreamWriter:
+def bursts_job(records: DataFrame, table: DailyBatchTable) -> StreamJob:
     """Keep each account's runs of records that are at most ``MAX_PAUSE`` apart."""
 
     def extend_runs(batch: DataFrame, number: int) -> None:
@@ -51,7 +51,7 @@ def bursts_job(records: DataFrame, table: DailyBatchTable) -> DataStreamWriter:
         F.lit(1).alias("row_count"),
         F.when(~F.col("active"), 1).otherwise(0).alias("inactive_rows"),
     )
-    return single_runs.writeStream.foreachBatch(extend_runs)
+    return StreamJob(single_runs.writeStream.foreachBatch(extend_runs))
 
 
 def read_bursts(table: DailyBatchTable, min_rows: int = 3) -> DataFrame:

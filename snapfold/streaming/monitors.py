@@ -6,13 +6,13 @@ one entry per hour, or per open day and plan.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from snapfold.operators.latest import latest_per_key
 from snapfold.plans.subscriptions import flag_known_plan, on_known_plan
 from snapfold.schema import schema_of
 from snapfold.sources.batches import BatchTable
+from snapfold.streaming.runner import StreamJob
 
 HOURLY_HEALTH = schema_of(
     hour_start=TimestampNTZType(),
@@ -27,9 +27,10 @@ DAILY_COUNT = schema_of(
 )
 
 _SECONDS_PER_DAY = 86_400
+_STATE_PARTITIONS = 4
 
 
-def health_job(records: DataFrame, plans: DataFrame, table: BatchTable) -> DataStreamWriter:
+def health_job(records: DataFrame, plans: DataFrame, table: BatchTable) -> StreamJob:
     """Keep each hour's volume and its late, anonymous and unmatched rows, rewritten per batch."""
     hours = (
         flag_known_plan(records, plans)
@@ -43,12 +44,13 @@ def health_job(records: DataFrame, plans: DataFrame, table: BatchTable) -> DataS
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    return hours.writeStream.outputMode("complete").foreachBatch(table.write)
+    writer = hours.writeStream.outputMode("complete").foreachBatch(table.write)
+    return StreamJob(writer, _STATE_PARTITIONS)
 
 
 def daily_counts_job(
     records: DataFrame, plans: DataFrame, table: BatchTable, allowance_days: int = 3
-) -> DataStreamWriter:
+) -> StreamJob:
     """Count records per journal day and plan, closing a day once the feed is well past it.
 
     A day stays open until a record more than ``allowance_days`` newer has arrived. Its state is
@@ -69,4 +71,5 @@ def daily_counts_job(
         .agg(F.count("*").alias("row_count"), F.count_if("active").alias("active_rows"))
         .drop("window")
     )
-    return counts.writeStream.outputMode("update").foreachBatch(store_counts)
+    writer = counts.writeStream.outputMode("update").foreachBatch(store_counts)
+    return StreamJob(writer, _STATE_PARTITIONS)

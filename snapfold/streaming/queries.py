@@ -15,7 +15,7 @@ from snapfold.sources.journal import Journal
 from snapfold.sources.tables import Tables
 from snapfold.sources.workspace import new_workspace
 from snapfold.streaming import accounts, bursts, ingest, monitors
-from snapfold.streaming.runner import DELIVERIES, drain, number_deliveries, replay
+from snapfold.streaming.runner import DELIVERIES, number_deliveries, replay
 
 
 def stream_journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = number_deliveries(tables.lines, F.col("line_id"))
     for number in range(DELIVERIES):
         journal.write_lines(lines.where(F.col("delivery") == number), ["line_id"], append=True)
-        drain(ingest.ingest_job(journal.stream_lines(), tables.plans, output), progress)
+        ingest.ingest_job(journal.stream_lines(), tables.plans, output).drain(progress)
     ingested = ingest.read_ingested(spark, output)
     return ingested.drop("customer_first_name", "customer_last_name", "extras")
 

@@ -1,12 +1,10 @@
-"""Start the streaming jobs, and feed them a stored table as if it were arriving.
-
-Each job is a function that returns an unstarted ``DataStreamWriter``. Its progress folder is the
-stream's checkpoint: started again with the same folder, a job carries on where it stopped.
-"""
+"""Start the streaming jobs, and feed them a stored table as if it were arriving."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,20 +13,48 @@ from snapfold.sources.workspace import new_workspace
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming job that has not been started yet.
+
+    Its ``progress`` folder is the stream's checkpoint: started again with the same folder, a job
+    carries on where it stopped. Spark opens one state store per shuffle partition, so a job whose
+    state is small whatever the feed's volume names its own number of ``state_partitions``.
+    """
+
+    writer: DataStreamWriter
+    state_partitions: int | None = None
 
-def drain(job: DataStreamWriter, progress: str) -> StreamingQuery:
-    """Process all that has arrived since the last run, then stop."""
-    query = job.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+    def drain(self, progress: str) -> StreamingQuery:
+        """Process all that has arrived since the last run, then stop."""
+        query = self._start(progress, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return query
 
+    def follow(self, progress: str, interval: str = "1 minute") -> StreamingQuery:
+        """Keep processing new arrivals at the given interval until the query is stopped."""
+        return self._start(progress, processingTime=interval)
 
-def follow(job: DataStreamWriter, progress: str, interval: str = "1 minute") -> StreamingQuery:
-    """Keep processing new arrivals at the given interval until the query is stopped."""
-    return job.option("checkpointLocation", progress).trigger(processingTime=interval).start()
+    def _start(self, progress: str, **trigger: str | bool) -> StreamingQuery:
+        writer = self.writer.option("checkpointLocation", progress).trigger(**trigger)
+        if self.state_partitions is None:
+            return writer.start()
+        # A stream copies the session's settings as it starts.
+        settings = SparkSession.active().conf
+        with _STARTING:
+            usual = settings.get(_PARTITIONS)
+            settings.set(_PARTITIONS, self.state_partitions)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
 
 
 def number_deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> DataFrame:
@@ -46,7 +72,7 @@ def number_deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES)
 def replay(
     rows: DataFrame,
     arrival: Column,
-    job: Callable[[DataFrame], DataStreamWriter],
+    make_job: Callable[[DataFrame], StreamJob],
     count: int = DELIVERIES,
 ) -> None:
     """Land a table in an inbox delivery by delivery, restarting the job after each one.
@@ -57,7 +83,7 @@ def replay(
     staging, inbox = new_workspace(spark, "staging"), new_workspace(spark, "inbox")
     number_deliveries(rows, arrival, count).write.parquet(staging, "append", "delivery")
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    writer, progress = job(stream), new_workspace(spark, "progress")
+    job, progress = make_job(stream), new_workspace(spark, "progress")
     for number in sorted(filesystem.list_labels(spark, staging, "delivery"), key=int):
         filesystem.move(spark, f"{staging}/delivery={number}", f"{inbox}/{number}")
-        drain(writer, progress)
+        job.drain(progress)

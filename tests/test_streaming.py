@@ -26,7 +26,7 @@ ORDER_FREE = [
 @pytest.fixture
 def crashing(monkeypatch):
     """Lose the record of every finished batch once, so that the job has to run it again."""
-    drain = runner.drain
+    drain = runner.StreamJob.drain
 
     def drain_twice(job, progress):
         number = drain(job, progress).lastProgress["batchId"]
@@ -35,8 +35,7 @@ def crashing(monkeypatch):
                 file.unlink()
         return drain(job, progress)
 
-    monkeypatch.setattr(runner, "drain", drain_twice)
-    monkeypatch.setattr(queries, "drain", drain_twice)
+    monkeypatch.setattr(runner.StreamJob, "drain", drain_twice)
 
 
 @pytest.mark.parametrize("query", ORDER_FREE)
@@ -78,7 +77,8 @@ def test_daily_counts_hold_every_punctual_row(spark, odd_dir, odd_rows, known_pl
     assert not counts
 
 
-def test_a_closed_day_leaves_the_state_and_takes_no_more_rows(spark, odd_tables, tmp_path):
+def test_the_state_is_small_and_holds_only_open_days(spark, odd_tables, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 500)
     columns, inbox = "journal_date date, subscription string, active boolean", str(tmp_path / "in")
     counts = BatchTable(spark, str(tmp_path / "counts"), monitors.DAILY_COUNT)
     for days in ([1, 2, 5], [1, 2]):
@@ -86,9 +86,11 @@ def test_a_closed_day_leaves_the_state_and_takes_no_more_rows(spark, odd_tables,
         delivery.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(columns).parquet(inbox)
         job = monitors.daily_counts_job(stream, odd_tables.plans, counts)
-        progress = runner.drain(job, str(tmp_path / "progress")).lastProgress
+        progress = job.drain(str(tmp_path / "progress")).lastProgress
 
-    assert progress["stateOperators"][0]["numRowsTotal"] == 2
+    state = progress["stateOperators"][0]
+    assert (state["numRowsTotal"], state["numShufflePartitions"]) == (2, 4)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     sizes = dict(counts.read_newest().select("journal_date", "row_count").collect())
     assert sizes == {may(1): 1, may(2): 2, may(5): 1}
 
@@ -112,7 +114,7 @@ def test_a_running_ingest_picks_up_new_files_and_sets_bad_lines_aside(spark, odd
     arrivals = {may(2): [{"id": 1, "subscription": "Fir"}, "", unknown], may(1): ["{cut off"]}
     Path(journal.root).mkdir()
     job = ingest.ingest_job(journal.stream_lines(), odd_tables.plans, output)
-    running = runner.follow(job, str(tmp_path / "progress"), "100 milliseconds")
+    running = job.follow(str(tmp_path / "progress"), "100 milliseconds")
     try:
         for weeks_old, (day, lines) in zip((0, 5), arrivals.items(), strict=True):
             write_day(journal.root, day, lines, name=".partial")
