@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from snapfold.catalog import named_queries, settings_of
-from snapfold.maintenance.backfill import VersionAheadOfJournal, backfill_stores
+from snapfold.errors import Refusal
+from snapfold.maintenance.backfill import backfill_stores
 from snapfold.operators.compare import difference
 from snapfold.plans.generate import JournalShape, generate_journal
 from snapfold.plans.refresh import refresh
@@ -21,8 +22,7 @@ from snapfold.plans.spec import ACCOUNTS, SnapshotSpec
 from snapfold.plans.standard_plans import standard_plans
 from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, schema_of
-from snapfold.sources.dimension import RejectedDimension, read_dimension
-from snapfold.sources.filesystem import UnfinishedFolder
+from snapfold.sources.dimension import read_dimension
 from snapfold.sources.journal import READ_MODES, STRICT, Journal
 from snapfold.sources.stores import StorePaths
 from snapfold.streaming.ingest import ingest_job
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("snapfold").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (RejectedDimension, UnfinishedFolder, VersionAheadOfJournal) as refusal:
+    except Refusal as refusal:
         print(f"snapfold {options.command}: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapfold.errors import VersionAheadOfJournal
 from snapfold.functions.dates import count_before, date_at
 from snapfold.operators.days import day_range
 from snapfold.operators.latest import latest_per_key
@@ -18,10 +19,6 @@ from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
 
 
-class VersionAheadOfJournal(ValueError):
-    """Raised instead of publishing a version that would make refreshes skip days yet to come."""
-
-
 def weekly_versions(journal: DataFrame, weekday: int = FRIDAY) -> list[date]:
     """One date per week of the journal, followed by its newest day."""
     first, last = day_range(journal, "journal_date")

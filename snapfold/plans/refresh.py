@@ -73,6 +73,8 @@ def refresh(
     """
     journal, store = spec.journal(spark, paths.journal), spec.store(spark, paths.snapshots)
     mark, target = store.newest(), journal.newest_day()
+    for day in store.unfinished(after=mark):
+        log.warning("Passing over the unfinished version of %s in %s.", day, paths.snapshots)
     if target is None:
         report = RefreshReport(Outcome.NO_JOURNAL if mark else Outcome.IDLE, mark, mark)
     elif mark and (target < mark or (target == mark and not rebuild)):

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
+from snapfold.errors import RejectedDimension
 from snapfold.functions.dates import day_literal
 from snapfold.functions.maps import map_from_pairs
 from snapfold.operators.days import distinct_days
 from snapfold.operators.joins import broadcast_if_small, enrich, look_up
 from snapfold.schema import PLAN, schema_of
 from snapfold.sources.batches import BatchTable
-from snapfold.sources.dimension import RejectedDimension, faults, read_dimension, write_dimension
+from snapfold.sources.dimension import faults, read_dimension, write_dimension
 from snapfold.sources.filesystem import has_marker
 from snapfold.sources.literals import from_rows
 

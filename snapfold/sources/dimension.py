@@ -5,18 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.sources.filesystem import UnfinishedFolder, has_marker, reads_from, write_folder
+from snapfold.errors import RejectedDimension, UnfinishedFolder
+from snapfold.sources.filesystem import has_marker, reads_from, write_folder
 from snapfold.sources.workspace import materialize
 
 
-class RejectedDimension(ValueError):
-    """Raised instead of publishing rows that would corrupt every join against them."""
-
-    def __init__(self, reasons: Sequence[str]):
-        super().__init__("; ".join(reasons))
-        self.reasons = list(reasons)
-
-
 def faults(keys: Sequence[str], required: Sequence[str]) -> Column:
     """An aggregate: the reasons why a group of rows is no valid dimension, empty if it is one."""
     counts = {f"without {name}": F.count_if(F.col(name).isNull()) for name in [*keys, *required]}

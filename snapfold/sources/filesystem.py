@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 FINISHED = "_SUCCESS"
 
 
-class UnfinishedFolder(LookupError):
-    """Raised instead of reading a folder that is missing or may be only partly written."""
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is missing."""
     system, path = _resolve(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapfold.errors import MissingColumns, UnfinishedFolder
 from snapfold.schema import SNAPSHOT
 from snapfold.sources import dated, filesystem
 from snapfold.sources.buckets import Buckets
@@ -33,6 +34,11 @@ class SnapshotStore:
         """The dates of all versions, oldest first."""
         return [day for day in self._folders() if self._is_version(day)]
 
+    def unfinished(self, after: date | None = None) -> list[date]:
+        """The dates of the folders that are not versions, optionally only those after a day."""
+        later = (day for day in self._folders() if after is None or day > after)
+        return [day for day in later if not self._is_version(day)]
+
     def newest(self, on_or_before: date = date.max) -> date | None:
         """The date of the newest version, or of the one in force on a past day."""
         candidates = (day for day in reversed(self._folders()) if day <= on_or_before)
@@ -43,8 +49,10 @@ class SnapshotStore:
         if version is None:
             return self._read([])
         if not self._is_version(version):
-            raise filesystem.UnfinishedFolder(f"{self.root} has no finished version of {version}.")
+            raise UnfinishedFolder(f"{self.root} has no finished version of {version}.")
         folder = self._folder(version)
+        if not self.require_marker:
+            self._check_columns(folder)
         if self.buckets and self.buckets.divides(self.spark, folder):
             rows = self.buckets.read(self.spark, folder, self.schema)
             return rows.withColumn("snapshot_date", F.lit(version))
@@ -97,6 +105,12 @@ class SnapshotStore:
         for day in self._folders():
             filesystem.leave_marker(self.spark, self._folder(day))
 
+    def _check_columns(self, folder: str) -> None:
+        if filesystem.holds_data(self.spark, folder):
+            stored = self.spark.read.parquet(folder).columns
+            if missing := [name for name in self.schema.names if name not in stored]:
+                raise MissingColumns(f"{folder} lacks {', '.join(missing)}.")
+
     def _swap_in(self, rows: DataFrame, version: date) -> None:
         """Spark stages a partitioned write and swaps the folder last, but only if it has rows.
 

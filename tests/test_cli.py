@@ -8,10 +8,12 @@ import pytest
 from snapfold.catalog import named_queries
 from snapfold.cli import main
 from snapfold.plans.standard_plans import standard_plans
+from snapfold.schema import SNAPSHOT
 from snapfold.sources.filesystem import write_folder
+from snapfold.sources.literals import from_rows
 from snapfold.sources.stores import StorePaths
 from snapfold.streaming.ingest import read_ingested
-from tests.helpers import by_id, may, table, write_day
+from tests.helpers import by_id, may, write_day
 
 
 @pytest.fixture
@@ -58,10 +60,14 @@ def test_the_daily_commands(spark, run, paths, tmp_path):
 def test_stores_without_markers_and_with_another_column_name(spark, run, paths):
     plans = standard_plans(spark).withColumnRenamed("number_of_channels", "numberOfChannels")
     write_folder(plans, paths.dimension, finished=False)
-    stored = table(spark, "subscription string, id long, numberOfChannels long", [("Gone", 1, 7)])
+    row = {"id": 1, "subscription": "Gone", "number_of_channels": 7}
+    stored = from_rows(spark, [row], SNAPSHOT).select(*reversed(SNAPSHOT.names))
+    stored = stored.withColumnRenamed("number_of_channels", "numberOfChannels")
     write_folder(stored, f"{paths.snapshots}/date={may(1)}", finished=False)
     write_day(paths.journal, may(2), [{"id": 2, "subscription": "Custom"}])
 
+    assert main(["refresh", paths.journal, paths.dimension, paths.snapshots]) == 1
+    assert main(["show", paths.snapshots, "--trust-unmarked"]) == 1
     flags = "--trust-unmarked", "--channels-column", "numberOfChannels"
     run("refresh", paths.journal, paths.dimension, paths.snapshots, *flags)
     version = spark.read.parquet(f"{paths.snapshots}/date={may(2)}")

@@ -11,12 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapfold.errors import UnfinishedFolder
 from snapfold.plans.refresh import Outcome, RefreshReport, refresh, trace_rows
 from snapfold.plans.spec import ACCOUNTS, NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, SNAPSHOT_FIELDS
 from snapfold.sources.dimension import write_dimension
-from snapfold.sources.filesystem import UnfinishedFolder, write_folder
+from snapfold.sources.filesystem import write_folder
 from snapfold.sources.journal import Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths

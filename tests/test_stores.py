@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from snapfold.errors import RejectedDimension, UnfinishedFolder
 from snapfold.plans.standard_plans import STANDARD_PLANS, standard_plans
 from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable, DailyBatchTable
 from snapfold.sources.buckets import Buckets
-from snapfold.sources.dimension import RejectedDimension, read_dimension
-from snapfold.sources.filesystem import UnfinishedFolder
+from snapfold.sources.dimension import read_dimension
 from snapfold.sources.journal import LINE_POSITION, READ_MODES, Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.workspace import new_workspace
@@ -116,7 +116,7 @@ class TestSnapshotStore:
 
     def test_only_finished_folders_are_versions(self, spark, store):
         assert bag(store.history()) == bag([(2, may(2)), (4, may(4))])
-        assert store.newest() == may(4)
+        assert (store.newest(), store.unfinished()) == (may(4), [may(6)])
         with pytest.raises(UnfinishedFolder):
             store.read(may(6))
         assert SnapshotStore(spark, store.root, ID, require_marker=False).newest() == may(6)
