@@ -3,7 +3,7 @@
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORIGIN = "_origin"
@@ -15,9 +15,13 @@ def with_origin(rows: DataFrame) -> DataFrame:
     It is the row's place in its Parquet file if it has one, else its input partition. Unlike a
     random number or a row counter, both stay the same when a lost task is run again.
     """
-    origin = F.spark_partition_id()
+    return rows.withColumn(ORIGIN, place_in_file(rows, otherwise=F.spark_partition_id()))
+
+
+def place_in_file(rows: DataFrame, otherwise: Column) -> Column:
+    """Each row's number within its Parquet file, if the rows come straight from such files."""
     with suppress(AnalysisException):
         metadata = rows.metadataColumn("_metadata")
         if "row_index" in rows.select(metadata).schema[0].dataType.names:
-            origin = metadata["row_index"]
-    return rows.withColumn(ORIGIN, origin)
+            return metadata["row_index"]
+    return otherwise

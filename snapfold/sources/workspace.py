@@ -1,10 +1,15 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from snapfold.sources.filesystem import make_transient_folder
+from snapfold.sources.filesystem import make_transient_folder, temporary_folder
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
@@ -24,6 +29,59 @@ def materialize(rows: DataFrame, label: str, path: str | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch(ExitStack):
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    What the job returns must not read them; ``materialize`` it before the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__()
+        self.spark = spark
+        self._label = f"snapfold-{label}"
+        self._holders: dict[DataFrame, ExitStack] = {}
+
+    def folder(self) -> str:
+        """An empty folder for files of any kind."""
+        return self._folder_of(self)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write rows as a table and read them back. The shuffle files that led to it are freed."""
+        holder = self.enter_context(ExitStack())
+        path = f"{self._folder_of(holder)}/table"
+        with session_setting(self.spark, _DROP_SHUFFLE_FILES, "true"):
+            table = materialize(rows, self._label, path)
+        self._holders[table] = holder
+        return table
+
+    def counted(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """A ``table`` and the number of its rows, or of those that meet a condition."""
+        tally = Observation()
+        condition = F.lit(True) if where is None else where
+        table = self.table(rows.observe(tally, F.count_if(condition).alias("rows")))
+        return table, tally.get["rows"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this job that it no longer needs, such as those of an earlier pass."""
+        for table in tables:
+            self._holders.pop(table).close()
+
+    def _folder_of(self, holder: ExitStack) -> str:
+        shared = _shared_folder(self.spark)
+        return holder.enter_context(temporary_folder(self.spark, shared, self._label))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
