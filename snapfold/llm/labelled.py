@@ -41,8 +41,8 @@ def labelled_sample(
     """Up to ``rows_per_class`` documents of each label, chosen by a hash of their id.
 
     The columns are ``text`` as UTF-8, ``label``, and the ``weight`` that restores the classes'
-    true shares. Labels other than 0 and 1, and those of no document, are ignored. An id counts once,
-    with its greatest label and its least text.
+    true shares. Labels other than 0 and 1, and those of no document, are ignored. An id counts
+    once, with its greatest label and its least text.
     """
     texts = docs.select(named(id_col).alias("id"), utf8(text_col).alias("text"))
     marks = labels.select(named(id_col), named(label_col).try_cast("int")).toDF("id", "label")

@@ -1,12 +1,14 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -22,12 +24,21 @@ _TOKENS_AT_ONCE = 50_000
 
 # Counting all tokens would let many faint doubts in a long clean text add up to a high score.
 _DECIDING_TOKENS = 3
+_LEAST_DOUBT = 1e-5
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "spans": pa.list_(_SPAN)})
+_VERDICT = pa.struct({"evidence": pa.float64(), "spans": pa.list_(_SPAN)})
 
 
-def fit_on_tokens(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> Crf:
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A token tagger, and the evidence from its marginals at which a document scores one half."""
+
+    crf: Crf
+    even_evidence: float = math.log(2)
+
+
+def fit_on_tokens(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
     """Fit the tagger on at most ``max_passages`` rows of ``tokens`` and their 0 or 1 ``tags``.
 
     Rows with nulls, other tags or lists of unequal length are ignored.
@@ -38,7 +49,8 @@ def fit_on_tokens(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> Crf:
         & F.forall("tags", lambda tag: tag.isin(0, 1))
     )
     drawn = usable.orderBy(F.xxhash64("tokens", "tags")).limit(max_passages).collect()
-    return fit_crf([row.tokens for row in drawn], [row.tags for row in drawn], cues_of)
+    tokens, tags = [row.tokens for row in drawn], [row.tags for row in drawn]
+    return ToxicityModel(fit_crf(tokens, tags, cues_of))
 
 
 def fit_on_documents(
@@ -50,9 +62,12 @@ def fit_on_documents(
     max_passages: int = MAX_PASSAGES,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> Crf:
+) -> ToxicityModel:
     """Fit the tagger on token labels derived from at most ``rows_per_class`` texts of each label.
 
+    The same texts then set how much evidence makes a document toxic, so that one doubtful word
+    does so only if the labels say it should.
+
     Null labels and ids are ignored, and a repeated id counts once. If no word sets the toxic texts
     apart, as with one label only or empty tables, the tagger finds nothing toxic.
     """
@@ -60,39 +75,49 @@ def fit_on_documents(
         sample = labelled_sample(
             docs, labels, label_col, rows_per_class, scratch, id_col=id_col, text_col=text_col
         )
-        return fit_on_tokens(tagged_passages(scratch.table(sample), scratch), max_passages)
+        sample = scratch.table(sample)
+        crf = fit_on_tokens(tagged_passages(sample, scratch), max_passages).crf
+        judged = sample.select(_tagger(crf)("text")["evidence"], "label", "weight").toArrow()
+    evidence, toxic, weights = (column.to_numpy() for column in judged.columns)
+    levels = np.geomspace(ToxicityModel.even_evidence, 20, 30).tolist()
+    return ToxicityModel(crf, min(levels, key=lambda at: weights @ ((evidence >= at) != toxic)))
 
 
 def tag_toxicity(
-    docs: DataFrame, model: Crf, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """For each input row, its id, the ``score`` of its whole text and the offending ``spans``.
 
-    Forward-backward gives each token's chance of being toxic, and the score is the chance that one
-    of the three likeliest is. A span is a run of tokens with a chance of a half or more, with its
-    ``start`` and exclusive ``end`` in code points and its highest ``probability``.
+    Forward-backward gives each token's chance of being toxic. A text's evidence is the surprise
+    if its three likeliest tokens were all harmless, and its score rises from 0 to 1 with that. A
+    span is a run of tokens with a chance of a half or more, with its ``start`` and exclusive
+    ``end`` in code points and its highest ``probability``.
 
     A null text or one without words scores 0 and has no spans. Repeated rows get equal results, and
     null ids pass through. Other columns are ignored, and an empty table gives an empty result.
     """
+    tagged = docs.select(named(id_col), _tagger(model.crf)(utf8(text_col))).toDF("id", "verdict")
+    score = 1 - F.pow(0.5, F.col("verdict.evidence") / model.even_evidence)
+    return tagged.select("id", score, "verdict.spans").toDF(id_col, "score", "spans")
+
 
+def _tagger(crf: Crf) -> Callable[[Column | str], Column]:
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        emission = lru_cache(CACHED_WORDS)(lambda token: model.emission(cues_of(token)))
+        emission = lru_cache(CACHED_WORDS)(lambda token: crf.emission(cues_of(token)))
         for texts in batches:
-            yield pa.array(list(_verdicts(decoded(texts), model, emission)), _VERDICT)
+            yield pa.array(list(_verdicts(decoded(texts), crf, emission)), _VERDICT)
 
-    tagged = docs.select(named(id_col).alias("id"), tag(utf8(text_col)).alias("verdict"))
-    return tagged.select(F.col("id").alias(id_col), "verdict.*")
+    return tag
 
 
-def _verdicts(texts: Iterable[str], model: Crf, emission: Callable[[str], float]) -> Iterator[dict]:
+def _verdicts(texts: Iterable[str], crf: Crf, emission: Callable[[str], float]) -> Iterator[dict]:
     for chunk in _chunks(texts, emission):
         lengths = [len(emissions) for _, emissions in chunk]
-        marginals = model.marginals(np.concatenate([emissions for _, emissions in chunk]), lengths)
+        marginals = crf.marginals(np.concatenate([emissions for _, emissions in chunk]), lengths)
         for (text, _), own in zip(chunk, np.split(marginals, np.cumsum(lengths)[:-1]), strict=True):
-            deciding = np.minimum(np.sort(own)[-_DECIDING_TOKENS:], 1)
-            yield {"score": 1 - np.prod(1 - deciding), "spans": _spans(text, own)}
+            doubts = np.maximum(1 - np.sort(own)[-_DECIDING_TOKENS:], _LEAST_DOUBT)
+            yield {"evidence": np.log(1 / doubts).sum(), "spans": _spans(text, own)}
 
 
 def _chunks(
