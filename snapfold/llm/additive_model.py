@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013).
 
-Shallow trees are boosted on one feature at a time, in turn, and then on the pairs of features that
-best explain what is left. The trees of a term add up to one lookup table over binned values.
+Shallow trees are boosted on one feature at a time, in turn. The pairs of features that best explain
+what is left then join the cycle. The trees of a term add up to one lookup table over binned values.
 """
 
 from dataclasses import dataclass
@@ -12,8 +12,7 @@ import numpy as np
 Term = tuple[int, ...]
 
 _BINS = 48
-_CYCLES = 120
-_PAIR_CYCLES = 40
+_CYCLES = 60
 _LEARNING_RATE = 0.1
 _RIDGE = 2.0
 
@@ -49,31 +48,31 @@ def fit_additive_model(
     intercept = float(np.log(ones / zeros))
     booster = _Booster(_binned(features, edges), labels, weights, intercept)
 
-    tables = booster.boost([(feature,) for feature in range(len(edges))], _CYCLES)
+    singles = [(feature,) for feature in range(len(edges))]
+    booster.boost(singles, _CYCLES)
     ranked = sorted(combinations(range(len(edges)), 2), key=booster.gain, reverse=True)
-    tables |= booster.boost(ranked[:pairs], _PAIR_CYCLES)
-    return AdditiveModel(intercept, edges, tables)
+    booster.boost([*ranked[:pairs], *singles], _CYCLES)
+    return AdditiveModel(intercept, edges, booster.tables)
 
 
 class _Booster:
-    """The log odds of the training rows, improved one tree at a time."""
+    """The tables and the log odds that they give the training rows, one tree at a time."""
 
     def __init__(
         self, bins: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, intercept: float
     ) -> None:
         self._bins, self._labels, self._weights = bins, labels, weights
         self._odds = np.full(len(labels), intercept)
+        self.tables: dict[Term, np.ndarray] = {}
 
-    def boost(self, terms: list[Term], cycles: int) -> dict[Term, np.ndarray]:
+    def boost(self, terms: list[Term], cycles: int) -> None:
         """Visit the terms in turn, adding a small step of a new tree to each term's table."""
-        tables = {term: np.zeros((_BINS,) * len(term)) for term in terms}
         cells = {term: self._cells(term) for term in terms}
-        for _ in range(cycles):
-            for term, table in tables.items():
-                step = _LEARNING_RATE * _grow_tree(self._histogram(cells[term], table.shape))[0]
-                table += step
-                self._odds += step.ravel()[cells[term]]
-        return tables
+        for term in terms * cycles:
+            table = self.tables.setdefault(term, np.zeros((_BINS,) * len(term)))
+            step = _LEARNING_RATE * _grow_tree(self._histogram(cells[term], table.shape))[0]
+            table += step
+            self._odds += step.ravel()[cells[term]]
 
     def gain(self, term: Term) -> float:
         """By how much one more tree on a term would lower the loss."""
