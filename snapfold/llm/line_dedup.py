@@ -66,15 +66,16 @@ def dedup_lines(
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
         F.split("text", "\n").alias("lines"),
     )
-    rewritten = joined.select(
-        "row.*",
-        _without_removed_lines().alias(text_col),
-        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
-        F.size("removed_lines").alias("n_removed"),
-        "removed_lines",
+    rewritten = joined.withColumns(
+        {
+            "text": _without_removed_lines(),
+            "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
+            "n_removed": F.size("removed_lines"),
+        }
     )
+    unpacked = rewritten.select("row.*", F.col("text").alias(text_col), *LINE_COLUMNS)
     own = [named(name) for name in docs.columns if name.lower() not in LINE_COLUMNS]
-    return rewritten.select(*own, *LINE_COLUMNS)
+    return unpacked.select(*own, *LINE_COLUMNS)
 
 
 def _bucket_members(signed: DataFrame, scratch: Scratch) -> DataFrame:
