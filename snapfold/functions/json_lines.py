@@ -19,8 +19,16 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": PARSE_ERROR,
 }
 _TAG = " "
+_NUMBER_TAG = "#"
 _END = "end"
 
+# The next number that is neither inside a string nor in a key's place, and what precedes it.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"]*+")*+)'
+    r"((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*:)"
+)
+_TAGGED_VALUE = rf'("){_TAG}((?:[^"\\]++|\\.)*+")|"{_NUMBER_TAG}([^"]*+)"'
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but white space."""
@@ -35,8 +43,9 @@ def parse_fields(line: Column, schema: StructType) -> Column:
 def field_tokens(line: Column, names: list[str]) -> Column:
     """A struct with the token of each named field; null unless the line is one JSON object.
 
-    A token is a value's JSON text, except that a string is given as its content behind a
-    space as a tag. So ``7`` and ``"7"`` stay distinct, which they don't when read as text.
+    A token is a string's content or a number as it was written, each behind a tag of its own, or
+    else JSON text with such tags inside. So ``7`` and ``"7"`` stay distinct, and no number is
+    rounded or found too long.
     """
     tagged = schema_of(**{key: StringType() for key in [*(_TAG + name for name in names), _END]})
     plain = schema_of(**{key: StringType() for key in [*names, f"_{_END}"]})
@@ -49,10 +58,17 @@ def member_tokens(line: Column) -> Column:
 
 
 def string_content(token: Column) -> Column:
-    """The unescaped text of a string token."""
+    """The unescaped text of a string token, or the digits of a number token."""
     return F.substr(token, F.lit(len(_TAG) + 1))
 
 
+def token_text(token: Column) -> Column:
+    """A string token's content, and the JSON text of any other."""
+    untagged = F.regexp_replace(token, _TAGGED_VALUE, "$1$2$3")
+    is_scalar = token.startswith(_TAG) | token.startswith(_NUMBER_TAG)
+    return F.when(is_scalar, string_content(token)).otherwise(untagged)
+
+
 def token_type(token: Column) -> Column:
     """The JSON type of a token, with numbers split into ``integer`` and ``fraction``."""
     return (
@@ -61,29 +77,29 @@ def token_type(token: Column) -> Column:
         .when(token.isin("true", "false"), "boolean")
         .when(token.startswith("["), "array")
         .when(token.startswith("{"), "object")
-        .when(token.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(token.rlike(rf"\A{_NUMBER_TAG}-?[0-9]+\z"), "integer")
         .otherwise("fraction")
     )
 
 
-def _tag_strings(line: Column) -> Column:
-    """Put a space behind every quote that is not escaped.
+def _tag_values(line: Column) -> Column:
+    """Put a space behind every quote that is not escaped, and make each number a tagged string.
 
-    It becomes part of a string that the quote opens, and is mere white space after one it closes.
+    The space joins a string that the quote opens, and is mere white space after one it closes.
     """
     for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_TAG}')):
         line = F.replace(line, F.lit(old), F.lit(new))
-    return line
+    return F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
 
 
 def _parse_tagged(line: Column, object_type: DataType) -> Column:
-    """Tag every string of a line and parse it as exactly one object, or give null.
+    """Tag every value of a line and parse it as exactly one object, or give null.
 
     The line is placed in an array ahead of an end marker. The marker comes back as the second
     item only if the line was a single complete value, and a line cannot imitate it because all
     keys of its own are tagged.
     """
-    wrapped = F.concat(F.lit('{"items":['), _tag_strings(line), F.lit(f',{{"{_END}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"items":['), _tag_values(line), F.lit(f',{{"{_END}":""}}]}}'))
 
     def is_one_object(parsed: Column) -> Column:
         return parsed[PARSE_ERROR].isNull() & F.get(parsed["items"], 1)[_END].isNotNull()

@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, StructType
 
+from snapfold.functions.barriers import evaluated_once
 from snapfold.functions.dates import parse_day
 from snapfold.functions.json_lines import (
     PARSE_ERROR,
     field_tokens,
     is_blank,
     parse_fields,
+    string_content,
+    token_text,
     token_type,
 )
 from snapfold.schema import schema_of
 
+# How Spark's parser starts a text that it made of a number, or of an array that may hold some.
+_NUMBER_STARTS = [ord(start) for start in '0123456789-"[']
+
 
 def without_blanks(lines: DataFrame) -> DataFrame:
     """The rows whose ``raw_line`` holds something other than white space."""
@@ -26,33 +32,38 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``is_broken`` marks a line that is not exactly one JSON object; all its fields are null.
     ``is_mistyped`` marks an object with a number, boolean or date field that holds something
     else; only that field is null. Keys are case-sensitive, unknown keys are ignored, and the last
-    of a repeated key counts.
+    of a repeated key counts. A text field takes any other value as JSON text, with its numbers
+    exactly as they were written.
 
     A flat, well-typed line is parsed once. Only the doubtful rest gets a second, closer look.
     """
     line = F.col("raw_line")
     types = {field.name: field.dataType for field in schema}
     days = [name for name, kind in types.items() if isinstance(kind, DateType)]
+    texts = [name for name, kind in types.items() if isinstance(kind, StringType)]
     scalars = [name for name, kind in types.items() if isinstance(kind, NumericType | BooleanType)]
 
     first_look = parse_fields(line, schema_of(**types | dict.fromkeys(days, StringType())))
-    fields, tokens = F.col("_fields"), F.col("_tokens")
+    fields, tokens, plain = F.col("_fields"), F.col("_tokens"), F.col("_plain")
     is_flat = line.endswith("}") & (
         F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
     )
     is_plain = fields.isNotNull() & fields[PARSE_ERROR].isNull() & is_flat
-    parsed = _evaluated_once(lines, "_fields", first_look).withColumn("_plain", is_plain)
-    closer_look = F.when(~F.col("_plain"), field_tokens(line, scalars))
-    parsed = _evaluated_once(parsed, "_tokens", closer_look)
+    for name in texts:
+        is_plain &= fields[name].isNull() | ~F.ascii(fields[name]).isin(_NUMBER_STARTS)
+    parsed = lines.withColumn("_fields", evaluated_once(first_look)).withColumn("_plain", is_plain)
+    closer_look = F.when(~plain, field_tokens(line, [*scalars, *texts, *days]))
+    parsed = parsed.withColumn("_tokens", evaluated_once(closer_look))
 
-    is_object = F.col("_plain") | tokens.isNotNull()
+    is_object = plain | tokens.isNotNull()
     values = {name: F.when(is_object, fields[name]) for name in types}
+    for name in [*texts, *days]:
+        values[name] = F.when(plain, fields[name]).otherwise(token_text(tokens[name]))
     written = {name: values[name] for name in days} | {name: tokens[name] for name in scalars}
     for name in days:
         values[name] = parse_day(values[name])
     for name in scalars:
-        from_token = _scalar(tokens[name], types[name])
-        values[name] = F.when(F.col("_plain"), fields[name]).otherwise(from_token)
+        values[name] = F.when(plain, fields[name]).otherwise(_scalar(tokens[name], types[name]))
 
     is_mistyped = F.lit(False)
     for name, text in written.items():
@@ -68,9 +79,5 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def _scalar(token: Column, kind: DataType) -> Column:
     if isinstance(kind, BooleanType):
         return F.when(token.isin("true", "false"), token == "true")
-    return F.when(token_type(token) != "string", token.try_cast(kind))
-
-
-def _evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters cannot copy its expression."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    is_number = token_type(token).isin("integer", "fraction")
+    return F.when(is_number, string_content(token).try_cast(kind))
