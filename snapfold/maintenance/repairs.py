@@ -14,6 +14,7 @@ from snapfold.operators.joins import broadcast_if_small, join_null_safe, look_up
 from snapfold.operators.latest import latest_per_key, newest
 from snapfold.plans.subscriptions import on_known_plan, with_plan_terms
 from snapfold.schema import PLAN_TERMS, RECENCY, RECORD_FIELDS, SNAPSHOT_FIELDS
+from snapfold.sources.filesystem import reads_from
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.workspace import materialize
 
@@ -44,7 +45,7 @@ def repair_late_records(
     patched_ids = broadcast_if_small(patches.select("id"))
     if version:
         kept = join_null_safe(stored, patched_ids, ["id"], "left_anti")
-        target.write(kept.unionByName(patches.select(*SNAPSHOT_FIELDS)), version)
+        _write_copy(kept.unionByName(patches.select(*SNAPSHOT_FIELDS)), version, target)
     known = stored.select("id", F.lit("replaced").alias("row_action"))
     replaced = join_null_safe(known, patched_ids, ["id"], "left_semi")
     return join_null_safe(patches, replaced, ["id"], "left").fillna({"row_action": "inserted"})
@@ -108,5 +109,10 @@ def reenrich(history: DataFrame, plans: DataFrame, target: SnapshotStore) -> Dat
     version = newest_day(history, "snapshot_date")
     rows = with_current_terms(version_rows(history, version), plans)
     if version:
-        target.write(rows, version)
+        _write_copy(rows, version, target)
     return rows
+
+
+def _write_copy(rows: DataFrame, version: date, target: SnapshotStore) -> None:
+    """Replace the copy that an earlier run made, but never the version that is being copied."""
+    target.write(rows, version, replace=not reads_from(rows, target.root))

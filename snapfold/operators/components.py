@@ -1,10 +1,10 @@
 """Connected components of a graph of any diameter."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.operators.running import key_min, with_running
-from snapfold.sources.workspace import materialize
+from snapfold.sources.workspace import Scratch, materialize
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -15,16 +15,16 @@ def least_connected(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until nothing moves (Kiveris and others, 2014). A
     chain halves on each pass and the number of edges never grows. Each pass is written to the
-    shared workspace, so a lost executor costs only its share of the current pass.
+    shared workspace, so a lost executor costs only its share of the current pass, and is removed
+    once the next is written.
     """
-    edges = materialize(edges.select("node", "parent").distinct(), "edges")
-    while True:
-        progress = Observation()
-        stars = _small_star(_large_star(edges), edges)
-        observed = stars.observe(progress, F.count_if("moved").alias("moved"))
-        edges = materialize(observed.drop("moved"), "edges")
-        if progress.get["moved"] == 0:
-            return edges
+    with Scratch(edges.sparkSession, "edges") as scratch:
+        edges, moved = scratch.table(edges.select("node", "parent").distinct()), True
+        while moved:
+            previous = edges
+            edges, moved = scratch.counted(_small_star(_large_star(edges), edges), F.col("moved"))
+            scratch.release(previous)
+        return materialize(edges.drop("moved"), "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 FINISHED = "_SUCCESS"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside a folder that match a glob, sorted; none if it is missing."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return sorted(status.getPath().getName() for status in system.listStatus(path, matching))
 
 
 def list_labels(spark: SparkSession, folder: str, column: str) -> list[str]:
@@ -97,6 +98,28 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         system.cancelDeleteOnExit(path)
 
 
+class OwnFolders:
+    """The folders that this run has created, which are the only ones that it will remove again."""
+
+    def __init__(self) -> None:
+        self._created: set[str] = set()
+
+    def claim(self, spark: SparkSession, folder: str) -> str:
+        """Note a folder that is about to be written, unless it is there already."""
+        system, path = _resolve(spark, folder)
+        if not system.exists(path):
+            self._created.add(folder)
+        return folder
+
+    def remove(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        """Remove those of the folders that were claimed. Each first stops counting as finished."""
+        for folder in self._created.intersection(folders):
+            for location in (f"{folder}/{FINISHED}", folder):
+                system, path = _resolve(spark, location)
+                system.delete(path, True)
+            self._created.remove(folder)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

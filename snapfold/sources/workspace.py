@@ -7,7 +7,12 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.sources.filesystem import make_transient_folder, temporary_folder
+from snapfold.sources.filesystem import (
+    make_transient_folder,
+    reads_from,
+    temporary_folder,
+    write_folder,
+)
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -18,15 +23,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
-    """Write rows as a new Parquet table, at ``path`` or in a workspace, and read them back.
+    """Write rows as a Parquet table and read them back.
 
     This cuts the lineage, lets several readers share one computation, and gives later joins a
-    true size to plan with.
+    true size to plan with. The table lies in a workspace, or replaces the one at ``path``.
     """
     spark = rows.sparkSession
-    path = path or f"{new_workspace(spark, label)}/table"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if path and reads_from(rows, path):
+        raise FileExistsError(f"{path} is an input of the table that would replace it.")
+    return _write_and_read(rows, path or f"{new_workspace(spark, label)}/table")
 
 
 class Scratch(ExitStack):
@@ -50,7 +55,7 @@ class Scratch(ExitStack):
         holder = self.enter_context(ExitStack())
         path = f"{self._folder_of(holder)}/table"
         with session_setting(self.spark, _DROP_SHUFFLE_FILES, "true"):
-            table = materialize(rows, self._label, path)
+            table = _write_and_read(rows, path)
         self._holders[table] = holder
         return table
 
@@ -82,6 +87,11 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    write_folder(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
