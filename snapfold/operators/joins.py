@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from snapfold.sources.workspace import materialize
+
 BROADCAST_BYTES = 10 * 1024 * 1024
 BROADCAST_KEYS = 2_000_000
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
 SALTS = 4096
 
 # Reading the changes again to find their keys pays off against a table this many times their size.
@@ -37,6 +40,11 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if is_small(rows if bounded_by is None else bounded_by) else rows
 
 
+def one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Let a single task aggregate a table that is small, which spares the shuffles."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def enrich(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
     """Append a dimension's columns, dropping the rows whose key is null or unknown."""
     added = [name for name in dimension.columns if name not in on]
@@ -77,12 +85,17 @@ def split_untouched(
 ) -> tuple[DataFrame, DataFrame]:
     """Split a table into the rows that ``changes`` may affect and those they surely don't.
 
-    When a few changes meet a large table, their keys are counted and broadcast, and the untouched
-    rows can go from scan to sink without a shuffle. Otherwise every row may be affected.
+    When a few changes meet a large table, their keys are written down, measured in number and in
+    bytes, and broadcast. The untouched rows can then go from scan to sink without a shuffle.
+    Otherwise every row may be affected.
     """
-    changed_keys = changes.select(*keys).distinct()
     least_size = max(BROADCAST_BYTES, _WORTHWHILE_RATIO * estimated_bytes(changes))
-    if estimated_bytes(stored) <= least_size or changed_keys.count() > BROADCAST_KEYS:
+    if estimated_bytes(stored) <= least_size:
+        return stored, stored.limit(0)
+    size, key_bytes = Observation(), F.octet_length(F.struct(*keys).cast("string"))
+    measures = F.count("*").alias("keys"), F.coalesce(F.sum(key_bytes), F.lit(0)).alias("bytes")
+    changed_keys = materialize(changes.select(*keys).distinct().observe(size, *measures), "keys")
+    if size.get["keys"] > BROADCAST_KEYS or size.get["bytes"] > BROADCAST_KEY_BYTES:
         return stored, stored.limit(0)
     changed_keys = F.broadcast(changed_keys)
     return (

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapfold.functions.barriers import evaluated_once
 from snapfold.functions.draws import draw_between
+from snapfold.operators.running import with_row_number
 
 _SHUFFLE_STEPS = 16
 
@@ -13,14 +15,19 @@ def sample_distinct(rows: DataFrame, group: str, key: str, size: int, seed: int)
 
     The keys with the least seeded hashes win, so a key's chance does not depend on how many rows
     it has. Spark applies the rank limit in every task before the shuffle for sizes up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default. ``population`` is the
-    number of keys the group had to offer.
+    ``spark.sql.optimizer.windowGroupLimitThreshold``; for larger ones, groups are ranked in slices.
+    ``population`` is the number of keys the group had to offer.
     """
     candidates = rows.where(F.col(key).isNotNull()).select(group, key).distinct()
-    by_lot = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), group, key), key)
-    picks = candidates.withColumn("_lot", F.row_number().over(by_lot)).where(F.col("_lot") <= size)
+    drawn = candidates.withColumn("_draw", F.xxhash64(F.lit(seed), group, key))
+    if size <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_lot = Window.partitionBy(group).orderBy("_draw", key)
+        ranked = drawn.withColumn("_lot", F.row_number().over(by_lot))
+    else:
+        ranked = with_row_number(drawn, [group], ["_draw"], "_lot")
+    picks = ranked.where(F.col("_lot") <= size)
     populations = candidates.groupBy(group).agg(F.count("*").alias("population"))
-    return picks.join(populations, group).drop("_lot")
+    return picks.join(populations, group).drop("_draw", "_lot")
 
 
 def permute(rows: DataFrame, column: str, size: int, seed: Column) -> DataFrame:
@@ -37,4 +44,5 @@ def permute(rows: DataFrame, column: str, size: int, seed: Column) -> DataFrame:
         coin = F.xxhash64("_seed", F.lit(step), F.greatest(value, partner)) < 0
         rows = rows.withColumn("_partner", F.pmod(pivot - value, F.lit(size)))
         rows = rows.withColumn(column, F.when(coin, partner).otherwise(value))
-    return rows.drop("_seed", "_partner")
+    # A filter pushed through the steps would grow fourfold with each of them.
+    return rows.withColumn(column, evaluated_once(value)).drop("_seed", "_partner")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from snapfold.functions.structs import prefixed
 from snapfold.operators.days import newest_version
 from snapfold.operators.joins import join_salted
-from snapfold.operators.latest import newest
+from snapfold.operators.latest import latest_per_key, newest
 from snapfold.operators.spelling import with_nearest_name
 from snapfold.plans.subscriptions import edition_plans, flag_known_plan, sound_editions
+from snapfold.sources.workspace import materialize
 
 
 def unknown_plan_names(journal: DataFrame, plans: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -35,12 +36,16 @@ def masked_accounts(journal: DataFrame, plans: DataFrame) -> DataFrame:
     order, shown = ["date", "seq"], ["date", "subscription", "active"]
     records = flag_known_plan(journal.where(F.col("id").isNotNull()), plans)
     records = records.withColumnRenamed("journal_date", "date")
+    # One pass keeps what matters: each account's newest match and its distinct other records.
+    apart = F.when(~F.col("has_plan"), F.col("seq")).alias("apart")
+    records = records.select("id", *shown, "seq", "has_plan", apart)
+    records = materialize(latest_per_key(records, ["id", "apart"], order), "masking-records")
     accounts = records.groupBy("id").agg(
         newest([*shown, "has_plan"], order).alias("newest"),
         newest([*shown, "seq"], order, F.col("has_plan")).alias("kept"),
     )
     masked = accounts.where(~F.col("newest.has_plan"))
-    unmatched = records.where(~F.col("has_plan")).select("id", *order).distinct()
+    unmatched = records.where(~F.col("has_plan")).select("id", *order)
     is_hidden = F.col("kept").isNull() | (F.struct(*order) > F.struct("kept.date", "kept.seq"))
     return (
         join_salted(unmatched, masked, ["id"], spread=F.col("seq"))

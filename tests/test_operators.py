@@ -14,7 +14,7 @@ from snapfold.operators.components import least_connected
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.medians import histogram_median
 from snapfold.operators.ordering import ORIGIN, with_origin
-from snapfold.operators.sampling import permute
+from snapfold.operators.sampling import permute, sample_distinct
 from snapfold.operators.spelling import with_nearest_name
 from snapfold.operators.upsert import upsert
 from tests.brute_force import least_in_component, nearest_name
@@ -163,3 +163,12 @@ def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark):
 def test_a_permutation_reaches_every_number_once(spark, size):
     permuted = permute(spark.range(size), "id", size, F.lit(1))
     assert sorted(row.id for row in permuted.collect()) == list(range(size))
+
+
+def test_a_large_sample_is_ranked_in_slices_with_the_same_result(spark, tiny_slices, configure):
+    rows = spark.range(900).select((F.col("id") % 2).alias("day"), (F.col("id") % 700).alias("key"))
+    expected = bag(sample_distinct(rows, "day", "key", 50, seed=1))
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", 49)
+    sliced = sample_distinct(rows, "day", "key", 50, seed=1)
+    assert "_slice" in plan_of(sliced)
+    assert bag(sliced) == expected and expected.total() == 100
