@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
@@ -14,6 +13,7 @@ from snapfold.plans.subscriptions import flag_known_plan
 from snapfold.schema import RECORD, schema_of
 from snapfold.sources import dated
 from snapfold.sources.journal import Journal
+from snapfold.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -56,18 +56,23 @@ def with_rejection_reason(lines: DataFrame, plans: DataFrame) -> DataFrame:
 def screen_lines(
     lines: DataFrame, plans: DataFrame, journal_path: str, quarantine_path: str
 ) -> ScreeningReport:
-    """Store sound lines unchanged in a journal and the others, with a reason, in a quarantine."""
-    reason = F.col("reason")
-    is_accepted, is_rejected = reason.isNull(), reason != "blank"
-    checked = with_rejection_reason(lines, plans).persist(StorageLevel.DISK_ONLY)
-    try:
-        verdicts = is_accepted, is_rejected, reason == "blank"
-        report = ScreeningReport(*checked.agg(*map(F.count_if, verdicts)).first())
-        journal = Journal(lines.sparkSession, journal_path)
+    """Store sound lines unchanged in a journal and the others, with a reason, in a quarantine.
+
+    Every day of the input is replaced in both, if need be with nothing. So when a rerun accepts a
+    line, for instance because its plan has been added, the line leaves the quarantine.
+    """
+    spark, reason = lines.sparkSession, F.col("reason")
+    verdicts = is_accepted, is_rejected, _ = reason.isNull(), reason != "blank", reason == "blank"
+    journal = Journal(spark, journal_path)
+    with Scratch(spark, "screening") as scratch:
+        checked = scratch.table(with_rejection_reason(lines, plans))
+        counts = checked.groupBy("journal_date").agg(*map(F.count_if, verdicts)).collect()
         journal.write_lines(checked.where(is_accepted), ["line_id"])
         dated.write_parquet_days(checked.where(is_rejected), quarantine_path, "journal_date")
-    finally:
-        checked.unpersist()
+    journal.empty(day for day, accepted, _, _ in counts if not accepted)
+    cleared = (day for day, _, rejected, _ in counts if not rejected)
+    dated.empty_days(spark, quarantine_path, cleared, REJECTED_LINE, "parquet")
+    report = ScreeningReport(*(sum(day[place] for day in counts) for place in (1, 2, 3)))
     log.info("Screened lines into %s: %s", journal_path, report)
     return report
 

@@ -1,6 +1,7 @@
 """The ``root/date=yyyy-MM-dd`` layout that all dated stores share."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,12 +13,17 @@ from snapfold.schema import schema_of
 from snapfold.sources.filesystem import list_labels
 from snapfold.sources.literals import empty_table
 
+log = logging.getLogger(__name__)
+
 FOLDER_COLUMN = "date"
 
+# The label of the folder in which Spark and Hive put rows without a date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
-def day_folder(root: str, day: date) -> str:
-    """The folder that holds one day."""
-    return f"{root}/{FOLDER_COLUMN}={day.isoformat()}"
+def day_folder(root: str, day: date | None) -> str:
+    """The folder that holds one day, or the undated rows."""
+    return f"{root}/{FOLDER_COLUMN}={day or UNDATED}"
 
 
 def day_of_file(path: Column) -> Column:
@@ -28,7 +34,22 @@ def day_of_file(path: Column) -> Column:
 
 def list_days(spark: SparkSession, root: str) -> list[date]:
     """The days that have a folder, oldest first. No data is read."""
-    return [date.fromisoformat(label) for label in list_labels(spark, root, FOLDER_COLUMN)]
+    days = []
+    for label in list_labels(spark, root, FOLDER_COLUMN):
+        try:
+            days.append(date.fromisoformat(label))
+        except ValueError:
+            if label != UNDATED:
+                log.warning("Passing over the folder of %r in %s, which is no day.", label, root)
+    return days
+
+
+def empty_days(
+    spark: SparkSession, root: str, days: Iterable[date], schema: StructType, file_format: str
+) -> None:
+    """Replace those of the days that have a folder with nothing, which a write of rows cannot."""
+    for day in set(days) & set(list_days(spark, root)):
+        empty_table(spark, schema).write.save(day_folder(root, day), file_format, "overwrite")
 
 
 def with_folder_column(rows: DataFrame, day: str) -> DataFrame:
@@ -55,6 +76,11 @@ def sort_by_day(rows: DataFrame, day: str, order: Sequence[str]) -> DataFrame:
     return placed.orderBy(FOLDER_COLUMN, *order, ORIGIN).drop(ORIGIN)
 
 
+def sort_within_files(rows: DataFrame, day: str, order: Sequence[str]) -> DataFrame:
+    """Sort each file of a day on its own, which unlike ``sort_by_day`` reads the rows once."""
+    return group_by_day(rows, day).sortWithinPartitions(FOLDER_COLUMN, *order)
+
+
 def write_parquet_days(rows: DataFrame, root: str, day: str) -> None:
     """Write one Parquet folder per value of ``day``, replacing those days only."""
     days_writer(group_by_day(rows, day)).parquet(root)

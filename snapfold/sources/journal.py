@@ -1,6 +1,6 @@
 """The journal: one folder of JSON Lines files per day."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from snapfold.operators.parsing import parse_lines, without_blanks
 from snapfold.schema import RECORD, schema_of
-from snapfold.sources import dated
+from snapfold.sources import dated, filesystem
 from snapfold.sources.literals import empty_table
 
 # Orders the lines of a day: by file, with numbered names in natural order, then within the file.
@@ -24,6 +24,9 @@ _POSITION = schema_of(
 _PLACE = schema_of(journal_date=DateType(), **{LINE_POSITION: _POSITION})
 _TEXT = schema_of(raw_line=StringType())
 
+# The days to read, among which None stands for the folder of undated records.
+Days = Sequence[date | None]
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -41,6 +44,11 @@ class Journal:
             if (after is None or day > after) and (through is None or day <= through)
         ]
 
+    def span(self, after: date | None = None, through: date | None = None) -> Days:
+        """The ``days``, and ahead of them any undated records if the span has no beginning."""
+        undated = not after and filesystem.holds_data(self.spark, dated.day_folder(self.root, None))
+        return [*[None] * undated, *self.days(after, through)]
+
     def newest_day(self) -> date | None:
         """The newest day that holds a record, even a broken one.
 
@@ -48,18 +56,18 @@ class Journal:
         """
         return next((day for day in reversed(self.days()) if not self.lines([day]).isEmpty()), None)
 
-    def lines(self, days: Sequence[date] | None = None) -> DataFrame:
+    def lines(self, days: Days | None = None) -> DataFrame:
         """The non-blank lines as ``raw_line``, with ``journal_date`` and ``line_position``."""
         return without_blanks(self._scan("text", _TEXT, days, lineSep="\n"))
 
-    def records(self, days: Sequence[date] | None = None, mode: str = STRICT) -> DataFrame:
+    def records(self, days: Days | None = None, mode: str = STRICT) -> DataFrame:
         """One typed record per non-blank line, with ``journal_date`` and ``line_position``.
 
         ``STRICT`` reads lines as ``parse_lines`` does. Any other mode goes to Spark's own JSON
         reader, which is faster and as exact on files that ``write`` produced.
         """
         if mode != STRICT:
-            return self._scan("json", self.schema, days, mode=mode)
+            return self._scan("json", self.schema, days, mode=mode, lineSep="\n")
         return parse_lines(self.lines(days), self.schema).select(*self.schema.names, *_PLACE.names)
 
     def stream_lines(self) -> DataFrame:
@@ -73,13 +81,24 @@ class Journal:
         day = dated.day_of_file(F.col("_metadata.file_path")).alias("journal_date")
         return without_blanks(lines.select(F.col("value").alias("raw_line"), day))
 
-    def write(self, records: DataFrame, order: Sequence[str], *, append: bool = False) -> None:
+    def write(
+        self,
+        records: DataFrame,
+        order: Sequence[str],
+        *,
+        append: bool = False,
+        across_files: bool = True,
+    ) -> None:
         """Store records by ``journal_date``, with each day's lines in the given order.
 
         The days that ``records`` holds are replaced whole, or added to with ``append``. File names
         don't tell which write came later, so appended lines need a number to break ties by.
+
+        Ordering a day ``across_files`` takes a further pass over the records. Lines that carry
+        their tie-break, or have no ties, need only be in order within each file.
         """
-        ordered = dated.sort_by_day(records, "journal_date", order)
+        sort = dated.sort_by_day if across_files else dated.sort_within_files
+        ordered = sort(records, "journal_date", order)
         rows = ordered.select(*self.schema.names, dated.FOLDER_COLUMN)
         writer = dated.days_writer(rows).mode("append" if append else "overwrite")
         writer.json(self.root, ignoreNullFields=False)
@@ -94,10 +113,14 @@ class Journal:
         rows = dated.sort_by_day(lines, "journal_date", order).select(text, dated.FOLDER_COLUMN)
         dated.days_writer(rows).mode("append" if append else "overwrite").text(self.root)
 
+    def empty(self, days: Iterable[date]) -> None:
+        """Replace days with no lines at all."""
+        dated.empty_days(self.spark, self.root, days, _TEXT, "text")
+
     def _scan(
-        self, file_format: str, schema: StructType, days: Sequence[date] | None, **options: str
+        self, file_format: str, schema: StructType, days: Days | None, **options: str
     ) -> DataFrame:
-        days = self.days() if days is None else days
+        days = self.span() if days is None else days
         if not days:
             return empty_table(self.spark, schema_of(schema, _PLACE))
         rows = self.spark.read.load(

@@ -45,7 +45,7 @@ def lay_out(
     writes = []
     if records is not None:
         journal = Journal(spark, paths.journal, NUMBERED_RECORD)
-        writes.append(partial(journal.write, records, ["id", "seq"]))
+        writes.append(partial(journal.write, records, ["id", "seq"], across_files=False))
     elif lines is not None:
         writes.append(partial(Journal(spark, paths.journal).write_lines, lines, ["line_id"]))
     if dimension is not None:

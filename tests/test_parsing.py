@@ -6,12 +6,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapfold.operators.parsing import parse_lines
 from snapfold.plans import ingest
 from snapfold.quality.contents import observed_fields
 from snapfold.schema import RECORD, RECORD_FIELDS
-from snapfold.sources.journal import Journal
+from snapfold.sources.journal import READ_MODES, Journal
 from tests.helpers import bag, may, table
 
 SOUND_LINE = (
@@ -36,6 +37,12 @@ AWKWARD_LINES = [
     '{"start_date": "2023-02-29", "end_date": "2023-01-01T00:00"}',
     '{"start_date": " 2023-01-01", "end_date": "0000-01-01"}',
     '{"start_date": "0001-01-01", "end_date": "9999-12-31"}\r',
+    '{"id": 1, "note": %s, "cost": 2}' % ("9" * 1200),
+    '{"id": %s, "subscription": "Fir", "end_date": "2025-01-01"}' % ("9" * 1200),
+    '{"id": 1, 2: 3}',
+    '{"id": 1., "cost": {}}',
+    '{"id": -, "cost": {}}',
+    '{"id": "#1", "subscription": "#2", "customer_last_name": "3rd \\"#4\\""}',
     "[]",
     "true",
 ]
@@ -95,6 +102,15 @@ def test_text_fields_take_other_values_as_json_text(spark):
     assert texts == ('["Fir"]', "12", '{"a":true}')
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["1e2", "12345678901234567890.123", "1e400", "-0", "1.50", "9" * 1200]
+    values += ['[1e2,"#3"," a\\"",1.0]', '{"k":[1E+2,null]}']
+    lines = [(f'{{"id": 7, "customer_last_name": {value}}}',) for value in values]
+    parsed = parse_lines(table(spark, "raw_line string", lines), RECORD)
+    found = parsed.select("id", "customer_last_name", "is_broken", "is_mistyped")
+    assert bag(found) == bag((7, value, False, False) for value in values)
+
+
 def test_of_a_repeated_key_only_the_last_type_is_observed(spark):
     lines = [(may(1), '{"a": 1, "b": 1.0, "a": "1"}'), (may(2), '{"a": "x"}'), (may(3), "[1]")]
     observed = observed_fields(table(spark, "journal_date date, raw_line string", lines))
@@ -122,3 +138,16 @@ def test_screening_stores_every_filled_line_unchanged(spark, odd_tables, odd_row
     assert accepted + rejected == filled
     blank = len(lines) - filled.total()
     assert report == ingest.ScreeningReport(accepted.total(), rejected.total(), blank)
+
+
+def test_a_rerun_moves_lines_between_journal_and_quarantine(spark, odd_tables, tmp_path):
+    journal, quarantine = Journal(spark, str(tmp_path / "journal")), str(tmp_path / "quarantine")
+    rows = [(1, may(1), '{"id": 1,\n"subscription": "Fir"}')]
+    lines = table(spark, "line_id long, journal_date date, raw_line string", rows)
+    for known in (False, True, False):
+        plans = odd_tables.plans.where(F.lit(known))
+        ingest.screen_lines(lines, plans, journal.root, quarantine)
+        set_aside = ingest.read_daily_lines(spark, quarantine, ingest.REJECTED_LINE)
+        assert set_aside.count() == (not known)
+        for mode in READ_MODES:
+            assert [row.id for row in journal.records(mode=mode).collect()] == [1] * known
