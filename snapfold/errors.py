@@ -20,8 +20,12 @@ class UnfinishedFolder(Refusal):
 
 
 class MissingColumns(Refusal):
-    """A version from another writer lacks columns, which would be carried on as nulls."""
+    """A folder from another writer lacks columns, which would be carried on as nulls."""
 
 
 class VersionAheadOfJournal(Refusal):
     """A version dated after the journal would make refreshes skip days that are yet to come."""
+
+
+class BrokenHistory(Refusal):
+    """A version repeats a key, or lacks one that the version before it holds."""

@@ -7,21 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
-from snapfold.errors import RejectedDimension
 from snapfold.functions.dates import day_literal
 from snapfold.functions.maps import map_from_pairs
-from snapfold.operators.days import distinct_days
-from snapfold.operators.joins import broadcast_if_small, enrich, look_up
+from snapfold.operators.joins import broadcast_if_small, enrich, look_up, one_task_if_small
 from snapfold.schema import PLAN, schema_of
 from snapfold.sources.batches import BatchTable
-from snapfold.sources.dimension import faults, read_dimension, write_dimension
+from snapfold.sources.dimension import faults, read_dimension, replace_dimension, write_dimension
 from snapfold.sources.filesystem import has_marker
 from snapfold.sources.literals import from_rows
 
 log = logging.getLogger(__name__)
 
 _KEY = ["subscription"]
-_REQUIRED = ["number_of_channels"]
+_REQUIRED = [*_KEY, "number_of_channels"]
 _AUDIT_ROW = schema_of(PLAN, edition_date=DateType(), accepted=BooleanType())
 
 
@@ -46,12 +44,15 @@ def account_records(records: DataFrame, plans: DataFrame) -> DataFrame:
     return on_known_plan(records.where(F.col("id").isNotNull()), plans)
 
 
-def publish_plans(plans: DataFrame, path: str) -> None:
+def publish_plans(
+    plans: DataFrame, path: str, channels_column: str = "number_of_channels"
+) -> None:
     """Replace the plan dimension, or raise ``RejectedDimension`` and leave it untouched.
 
-    Every plan needs a name of its own and a number of channels.
+    Every plan needs a name of its own and a number of channels, stored as ``channels_column``.
     """
-    write_dimension(plans.select(*PLAN.names), path, _KEY, _REQUIRED)
+    rows = plans.select(*PLAN.names).withColumnRenamed("number_of_channels", channels_column)
+    write_dimension(rows, path, _KEY, [channels_column])
 
 
 def edition_plans(editions: DataFrame, edition: date | None) -> DataFrame:
@@ -61,34 +62,38 @@ def edition_plans(editions: DataFrame, edition: date | None) -> DataFrame:
     return listed.withColumn("extras", extras).select(*PLAN.names)
 
 
-def sound_editions(editions: DataFrame) -> list[date]:
-    """The dates of the plan lists that would be accepted, oldest first."""
-    checked = editions.groupBy("edition_date").agg(faults(_KEY, _REQUIRED).alias("faults"))
-    return distinct_days(checked.where(F.size("faults") == 0), "edition_date")
+def edition_faults(editions: DataFrame) -> dict[date, list[str]]:
+    """The reasons to reject each plan list, oldest first. One aggregation judges them all."""
+    judged = one_task_if_small(editions).groupBy("edition_date").agg(faults(_KEY, _REQUIRED))
+    return dict(sorted(judged.dropna().collect()))
 
 
-def submit_edition(editions: DataFrame, edition: date, path: str) -> bool:
-    """Try to publish one plan list. A rejection is logged with its reasons."""
-    try:
-        publish_plans(edition_plans(editions, edition), path)
-    except RejectedDimension as rejection:
-        log.warning("Rejected the plan list of %s: %s", edition, rejection)
-        return False
-    return True
+def sound_editions(editions: DataFrame) -> list[date]:
+    """The dates of the plan lists that would be accepted, oldest first."""
+    return [edition for edition, reasons in edition_faults(editions).items() if not reasons]
 
 
 def submit_editions(editions: DataFrame, path: str, audit_path: str) -> DataFrame:
     """Submit all plan lists, oldest first, and return the audit trail kept at ``audit_path``.
 
-    The trail holds each verdict with the dimension as it was stored afterwards, or with a row of
-    nulls while nothing is stored.
+    A rejection is logged with its reasons. The trail holds each verdict with the dimension as it
+    was stored afterwards, or with a row of nulls while nothing is stored. Only an accepted list
+    changes the dimension, so one reading serves it and the rejected ones that follow.
     """
-    spark = editions.sparkSession
+    spark, spells = editions.sparkSession, []
+    for edition, reasons in edition_faults(editions).items():
+        if reasons:
+            log.warning("Rejected the plan list of %s: %s", edition, "; ".join(reasons))
+        if not (reasons and spells):
+            spells.append({})
+        spells[-1][edition] = not reasons
+
     audit = BatchTable(spark, audit_path, _AUDIT_ROW)
-    for number, edition in enumerate(distinct_days(editions, "edition_date")):
-        accepted = submit_edition(editions, edition, path)
+    for number, verdicts in enumerate(spells):
+        if verdicts[first := min(verdicts)]:
+            replace_dimension(edition_plans(editions, first), path)
         is_stored = has_marker(spark, path)
         stored = read_dimension(spark, path) if is_stored else from_rows(spark, [{}], PLAN)
-        verdict = {"edition_date": F.lit(edition), "accepted": F.lit(accepted)}
-        audit.write(stored.withColumns(verdict), number)
+        listed = F.map_from_arrays(F.lit(list(verdicts)), F.lit(list(verdicts.values())))
+        audit.write(stored.select("*", F.explode(listed).alias("edition_date", "accepted")), number)
     return audit.read_all()

@@ -1,18 +1,19 @@
 """A dimension: one Parquet folder with one row per key, replaced whole."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.errors import RejectedDimension, UnfinishedFolder
-from snapfold.sources.filesystem import has_marker, reads_from, write_folder
-from snapfold.sources.workspace import materialize
+from snapfold.errors import MissingColumns, RejectedDimension, UnfinishedFolder
+from snapfold.operators.joins import one_task_if_small
+from snapfold.sources import filesystem
 
 
 def faults(keys: Sequence[str], required: Sequence[str]) -> Column:
     """An aggregate: the reasons why a group of rows is no valid dimension, empty if it is one."""
-    counts = {f"without {name}": F.count_if(F.col(name).isNull()) for name in [*keys, *required]}
+    counts = {f"without {name}": F.count_if(F.col(name).isNull()) for name in required}
     keyed_rows = F.call_function("count", *map(F.col, keys))
     counts[f"repeating a {', '.join(keys)}"] = keyed_rows - F.count_distinct(*keys)
     reasons = [
@@ -22,27 +23,70 @@ def faults(keys: Sequence[str], required: Sequence[str]) -> Column:
     return F.array_compact(F.array(*reasons))
 
 
+def check_dimension(rows: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> None:
+    """Raise ``RejectedDimension`` if a key repeats, or a ``required`` column has a null."""
+    if reasons := one_task_if_small(rows).agg(faults(keys, required)).first()[0]:
+        raise RejectedDimension(reasons)
+
+
 def write_dimension(
     rows: DataFrame, path: str, keys: Sequence[str], required: Sequence[str] = ()
 ) -> None:
-    """Replace the dimension at ``path``, or raise ``RejectedDimension`` and leave it as it is.
+    """Replace the dimension at ``path``, or raise ``RejectedDimension`` and leave it as it is."""
+    check_dimension(rows, keys, [*keys, *required])
+    replace_dimension(rows, path)
+
+
+def replace_dimension(rows: DataFrame, path: str) -> None:
+    """Replace a dimension with checked rows, so that a whole one is readable wherever this stops.
 
-    The rows may be derived from the dimension that they replace.
+    The rows, which may be derived from the old ones, are first written beside the dimension. That
+    staged copy stands in for the folder while it is overwritten, and stays if that goes wrong.
     """
-    reasons = rows.agg(faults(keys, required)).first()[0]
-    if reasons:
-        raise RejectedDimension(reasons)
-    if reads_from(rows, path):
-        rows = materialize(rows, "dimension")
-    write_folder(rows, path)
+    spark = rows.sparkSession
+    if not filesystem.holds_data(spark, path):
+        filesystem.write_folder(rows, path)
+        return
+    parent, label = _staging_place(spark, path)
+    own = filesystem.OwnFolders()
+    staged = own.claim(spark, f"{parent}/{label}={time.time_ns()}")
+    filesystem.write_folder(rows, staged)
+    filesystem.write_folder(spark.read.schema(rows.schema).parquet(staged), path)
+    own.remove(spark, [staged])
 
 
-def read_dimension(spark: SparkSession, path: str, *, require_marker: bool = True) -> DataFrame:
+def read_dimension(
+    spark: SparkSession,
+    path: str,
+    *,
+    keys: Sequence[str] = (),
+    columns: Sequence[str] = (),
+    require_marker: bool = True,
+) -> DataFrame:
     """The published dimension, with the schema it was stored under.
 
     One that is not marked finished is refused, because a join against part of a dimension drops
-    rows without any error.
+    rows without any error. Another tool may have written it, so it is also refused if it lacks one
+    of the given ``columns`` or repeats a value of the given ``keys``.
     """
-    if require_marker and not has_marker(spark, path):
-        raise UnfinishedFolder(f"{path} holds no finished dimension.")
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(_readable_folder(spark, path, require_marker))
+    if missing := [name for name in (*keys, *columns) if name not in rows.columns]:
+        raise MissingColumns(f"{path} lacks {', '.join(missing)}.")
+    if keys:
+        check_dimension(rows, keys)
+    return rows
+
+
+def _readable_folder(spark: SparkSession, path: str, require_marker: bool) -> str:
+    if (filesystem.has_marker if require_marker else filesystem.holds_data)(spark, path):
+        return path
+    parent, label = _staging_place(spark, path)
+    for moment in sorted(filesystem.list_labels(spark, parent, label), key=int, reverse=True):
+        if filesystem.has_marker(spark, staged := f"{parent}/{label}={moment}"):
+            return staged
+    raise UnfinishedFolder(f"{path} holds no finished dimension.")
+
+
+def _staging_place(spark: SparkSession, path: str) -> tuple[str, str]:
+    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+    return parent, f"{name}.staged"

@@ -45,14 +45,16 @@ class SnapshotStore:
         return next(filter(self._is_version, candidates), None)
 
     def read(self, version: date | None) -> DataFrame:
-        """The rows of one version, with ``snapshot_date``; no rows for ``None``."""
+        """The rows of one version, with ``snapshot_date``; no rows for ``None``.
+
+        A version that lacks a column is refused, since its rows would be carried on with nulls.
+        """
         if version is None:
             return self._read([])
         if not self._is_version(version):
             raise UnfinishedFolder(f"{self.root} has no finished version of {version}.")
         folder = self._folder(version)
-        if not self.require_marker:
-            self._check_columns(folder)
+        self._check_columns(folder)
         if self.buckets and self.buckets.divides(self.spark, folder):
             rows = self.buckets.read(self.spark, folder, self.schema)
             return rows.withColumn("snapshot_date", F.lit(version))
@@ -66,6 +68,13 @@ class SnapshotStore:
         """All versions as one table, with ``snapshot_date``."""
         return self._read(self.versions())
 
+    def read_folders(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Some or all folders, finished or not, for a job that will write their rows back."""
+        days = self._folders() if days is None else days
+        for day in days:
+            self._check_columns(self._folder(day))
+        return self._read(days)
+
     def write(self, rows: DataFrame, version: date, *, replace: bool = False) -> None:
         """Publish one version over any unfinished attempt.
 
