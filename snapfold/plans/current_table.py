@@ -21,6 +21,9 @@ from snapfold.sources.workspace import new_workspace
 
 CURRENT_ROW = schema_of(SNAPSHOT, journal_date=DateType(), seq=LongType())
 
+# The newest copy, the one that a repeated batch starts from, and one more for slow readers.
+KEPT_COPIES = 3
+
 _ACTIONS = ("inserted", "replaced", "stale")
 
 
@@ -39,18 +42,22 @@ def merge_batch(table: BatchTable, records: DataFrame, plans: DataFrame, batch:
     """Enrich records, merge them into the copy before ``batch`` and publish that as ``batch``.
 
     The new copy appears whole or not at all. A record that is already stored counts as stale, so
-    merging the same records again changes nothing.
+    merging the same records again changes nothing. Copies are kept in buckets by id, so only the
+    records are shuffled. Of the copies that this run wrote, the newest ``KEPT_COPIES`` remain.
     """
-    stored = table.read_newest(before=batch)
+    buckets = table.buckets_by(("id",), before=batch)
+    stored = table.read_newest(batch, buckets)
+    buckets = buckets.holding(stored)
     enriched = with_plan_terms(records, plans).select(*CURRENT_ROW.names)
     action, counts = F.col("row_action"), Observation()
-    observed = upsert(stored, enriched, ["id"], RECENCY, keys_from=records).observe(
+    observed = upsert(stored, enriched, ["id"], RECENCY, buckets=buckets.count).observe(
         counts,
         *(F.count_if(action == name).alias(f"{name}_keys") for name in _ACTIONS),
         F.count("*").alias("table_rows"),
         F.coalesce(F.sum("cost"), F.lit(0)).alias("total_cost"),
     )
-    table.write(observed, batch)
+    table.write(observed, batch, buckets)
+    table.expire(before=batch + 1 - KEPT_COPIES)
     return MergeReport(**counts.get)
 
 

@@ -5,8 +5,9 @@ first attempt. That makes these tables exactly-once sinks for ``foreachBatch``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import DateType, StructType
 
 from snapfold.schema import schema_of
 from snapfold.sources import dated, filesystem
+from snapfold.sources.buckets import Buckets, bucket_count
+from snapfold.sources.filesystem import OwnFolders
 from snapfold.sources.literals import empty_table
 
 _BATCH = "batch"
@@ -26,36 +29,64 @@ class BatchTable:
     spark: SparkSession
     root: str
     schema: StructType
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch. Only the newest may be written again."""
+    def write(self, rows: DataFrame, batch: int, buckets: Buckets | None = None) -> None:
+        """Store a batch, optionally in buckets. Only the newest may be written again."""
         newest = self.newest()
         if newest is not None and newest > batch:
             raise ValueError(f"{self.root} is at batch {newest} and cannot go back to {batch}.")
-        filesystem.write_folder(rows.select(*self.schema.names), _folder(self.root, batch))
+        folder = self._own.claim(self.spark, _folder(self.root, batch))
+        write = buckets.write if buckets else filesystem.write_folder
+        write(rows.select(*self.schema.names), folder)
 
     def newest(self, before: int | None = None) -> int | None:
         """The number of the newest finished batch, optionally below a given one."""
         numbers = reversed(_batches(self.spark, self.root, before))
         return next(filter(self._is_finished, numbers), None)
 
-    def read_newest(self, before: int | None = None) -> DataFrame:
+    def buckets_by(self, keys: tuple[str, ...], before: int | None = None) -> Buckets:
+        """The buckets that the newest batch is kept in, or else ones that suit its size."""
+        newest = _folder(self.root, self.newest(before) or 0)
+        found = Buckets.found_in(self.spark, newest, keys)
+        return found or Buckets(bucket_count(self.read_newest(before)), keys)
+
+    def read_newest(self, before: int | None = None, buckets: Buckets | None = None) -> DataFrame:
         """The newest batch, for a table in which each batch is a full copy."""
         newest = self.newest(before)
-        return self._read([] if newest is None else [newest])
+        return self._read([] if newest is None else [newest], buckets)
+
+    def read_all(
+        self, since: int = 0, before: int | None = None, buckets: Buckets | None = None
+    ) -> DataFrame:
+        """All batches, or a range of them, for a table to which each batch adds rows.
 
-    def read_all(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """All batches, or a range of them, for a table to which each batch adds rows."""
+        If all were written in the given ``buckets``, each bucket is read as one partition.
+        """
         numbers = [number for number in _batches(self.spark, self.root, before) if number >= since]
-        return self._read(list(filter(self._is_finished, numbers)))
+        return self._read(list(filter(self._is_finished, numbers)), buckets)
+
+    def expire(self, before: int) -> list[str]:
+        """Remove the batches below a number that were written through this object.
+
+        Returns the folders of those that earlier runs left, which are for the caller to remove.
+        """
+        self._own.remove(self.spark, self._folders(before))
+        return self._folders(before)
+
+    def _folders(self, before: int) -> list[str]:
+        return [_folder(self.root, batch) for batch in _batches(self.spark, self.root, before)]
 
     def _is_finished(self, batch: int) -> bool:
         return filesystem.has_marker(self.spark, _folder(self.root, batch))
 
-    def _read(self, batches: Sequence[int]) -> DataFrame:
+    def _read(self, batches: Sequence[int], buckets: Buckets | None) -> DataFrame:
         if not batches:
             return empty_table(self.spark, self.schema)
         folders = [_folder(self.root, batch) for batch in batches]
+        if buckets and all(buckets.divides(self.spark, folder) for folder in folders):
+            parts = (buckets.read(self.spark, folder, self.schema) for folder in folders)
+            return reduce(DataFrame.union, map(buckets.divide, parts))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 

@@ -5,7 +5,7 @@ external table for the moment of the call; to every other reader it is plain Par
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -32,33 +32,61 @@ class Buckets:
     count: int
     keys: tuple[str, ...]
 
+    @classmethod
+    def found_in(cls, spark: SparkSession, folder: str, keys: tuple[str, ...]) -> "Buckets | None":
+        """The buckets by these keys that a folder was written in, if any."""
+        for name in filesystem.list_names(spark, folder, "_BUCKETS-*"):
+            if (buckets := cls(int(name.split("-")[1]), keys)).marker == name:
+                return buckets
+        return None
+
+    def divide(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Spark skips the shuffle for rows that are already so."""
+        return rows.repartition(self.count, *self.keys)
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Make ``rows`` the content of a folder, note how it is divided and mark it finished."""
         spark = rows.sparkSession
-        writer = filesystem.folder_writer(rows.repartition(self.count, *self.keys), finished=False)
+        writer = filesystem.folder_writer(self.divide(rows), finished=False)
         location = filesystem.qualified(spark, folder)
         with _passing_table(spark) as table:
             writer.bucketBy(self.count, *self.keys).saveAsTable(table, path=location)
-        filesystem.leave_marker(spark, folder, self._marker)
+        filesystem.leave_marker(spark, folder, self.marker)
         filesystem.leave_marker(spark, folder)
 
     def divides(self, spark: SparkSession, folder: str) -> bool:
         """Whether a folder was written in exactly these buckets."""
-        return filesystem.has_marker(spark, folder, self._marker)
+        return filesystem.has_marker(spark, folder, self.marker)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The rows of a folder that these buckets divide, one partition per bucket."""
+        with self.as_table(spark, folder, schema) as table:
+            return spark.table(table)
+
+    def holding(self, stored: DataFrame) -> "Buckets":
+        """These buckets, or more of them once the stored rows have doubled their intended size."""
+        outgrown = estimated_bytes(stored) > 2 * self.count * _BUCKET_BYTES
+        return Buckets(bucket_count(stored), self.keys) if outgrown else self
+
+    @contextmanager
+    def as_table(
+        self, spark: SparkSession, folder: str, schema: StructType, partitions: Sequence[str] = ()
+    ) -> Iterator[str]:
+        """The name of a table over a folder, in which a write replaces only its own partitions."""
         keys = ", ".join(f"`{key}`" for key in self.keys)
+        partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         with _passing_table(spark) as table:
             spark.sql(
                 f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
                 f"CLUSTERED BY ({keys}) INTO {self.count} BUCKETS LOCATION :folder",
                 {"folder": filesystem.qualified(spark, folder)},
             )
-            return spark.table(table)
+            yield table
 
     @property
-    def _marker(self) -> str:
+    def marker(self) -> str:
+        """The name of the file that records this division in a folder."""
         return f"_BUCKETS-{self.count}-{'-'.join(self.keys)}"
 
 

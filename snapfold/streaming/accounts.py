@@ -1,7 +1,7 @@
 """Follow each account's state as its records arrive.
 
 The state lives in Parquet tables, not in per-key callbacks: those would hand all of a hot
-account's records to one task.
+account's records to one task. It is kept in buckets by id, so a batch never shuffles it.
 """
 
 from datetime import date
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
 from snapfold.operators.days import after_mark
-from snapfold.operators.joins import split_untouched
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.running import key_max, max_before, with_running
 from snapfold.plans.current_table import CURRENT_ROW, merge_batch
 from snapfold.plans.subscriptions import account_records
 from snapfold.schema import RECENCY, RECORD_FIELDS, schema_of
 from snapfold.sources.batches import BatchTable
+from snapfold.sources.buckets import Buckets, bucket_count
+from snapfold.sources.workspace import Scratch
 from snapfold.streaming.runner import StreamJob
 
 FULL_MEMORY_EVERY = 16
@@ -39,7 +40,7 @@ _EVENT = schema_of(
 def seed_snapshot(table: BatchTable, snapshot: DataFrame) -> None:
     """Start an empty current-state table from a stored version, whose rows any record outranks."""
     if table.newest() is None:
-        table.write(snapshot.to(CURRENT_ROW), 0)
+        table.write(snapshot.to(CURRENT_ROW), 0, Buckets(bucket_count(snapshot), ("id",)))
 
 
 def upsert_job(
@@ -66,7 +67,7 @@ def events_job(records: DataFrame, plans: DataFrame, path: str) -> StreamJob:
     """Append the events in a stream of records that arrive in the order of their numbers.
 
     A batch adds only its own accounts' last records to the memory. Now and then one writes those
-    of all accounts instead, so that no batch has to read further back than that.
+    of all accounts instead, so that no batch has to read further back and older ones can go.
     """
     events = events_table(plans.sparkSession, path)
     memory = BatchTable(plans.sparkSession, f"{path}/last_records", _LAST_RECORD)
@@ -74,11 +75,18 @@ def events_job(records: DataFrame, plans: DataFrame, path: str) -> StreamJob:
     def advance(batch: DataFrame, number: int) -> None:
         usable = account_records(batch, plans).fillna({"active": False})
         full_copy = (number - 1) // FULL_MEMORY_EVERY * FULL_MEMORY_EVERY
-        remembered = memory.read_all(since=full_copy, before=number)
-        touched, _ = split_untouched(remembered, usable, ["id"])
-        events.write(detect_events(usable, touched), number)
-        kept = usable if number % FULL_MEMORY_EVERY else usable.unionByName(remembered)
-        memory.write(latest_per_key(kept, ["id"], RECENCY), number)
+        buckets = memory.buckets_by(("id",), before=number)
+        remembered = memory.read_all(full_copy, number, buckets)
+        latest = buckets.divide(latest_per_key(usable, ["id"], RECENCY))
+        with Scratch(memory.spark, "accounts") as scratch:
+            touched = scratch.table(remembered.join(latest, "id", "left_semi"))
+            events.write(detect_events(usable, touched), number)
+        if number % FULL_MEMORY_EVERY:
+            memory.write(latest, number, buckets)
+        else:
+            everyone = latest_per_key(latest.unionByName(remembered), ["id"], RECENCY)
+            memory.write(everyone, number, buckets.holding(remembered))
+        memory.expire(before=full_copy)
 
     return StreamJob(records.select(*_LAST_RECORD.names).writeStream.foreachBatch(advance))
 
@@ -98,7 +106,7 @@ def detect_events(records: DataFrame, last_records: DataFrame) -> DataFrame:
         "old": max_before(F.struct(*RECENCY, "active", "subscription", "cost")),
         "resume_after": key_max(F.col("remembered")),
     }
-    lined_up = with_running(distinct, ["id"], ["seq"], summaries, measured_on=both)
+    lined_up = with_running(distinct, ["id"], ["seq"], summaries, measured_on=records)
 
     old, active = F.col("old"), F.col("active")
     kind = (

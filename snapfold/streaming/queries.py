@@ -11,6 +11,7 @@ from snapfold.operators.days import day_range, version_rows
 from snapfold.plans.current_table import CURRENT_ROW
 from snapfold.schema import RECENCY
 from snapfold.sources.batches import BatchTable
+from snapfold.sources.buckets import bucket_count
 from snapfold.sources.journal import Journal
 from snapfold.sources.tables import Tables
 from snapfold.sources.workspace import new_workspace
@@ -33,8 +34,8 @@ def stream_journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_journal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each record on once, although it may be stored twice or sent again."""
-    table = ingest.distinct_records_table(spark, new_workspace(spark, "distinct"))
-    journal = Tables(spark, data_dir).journal
+    journal, path = Tables(spark, data_dir).journal, new_workspace(spark, "distinct")
+    table = ingest.distinct_records_table(spark, path, bucket_count(journal))
     replay(journal, _landing_time(), lambda stream: ingest.dedup_job(stream, table))
     return table.read_all()
 

@@ -10,14 +10,15 @@ from pyspark.sql.types import LongType
 
 from snapfold.errors import RejectedDimension, UnfinishedFolder
 from snapfold.plans.standard_plans import STANDARD_PLANS, standard_plans
-from snapfold.plans.subscriptions import publish_plans
+from snapfold.plans.subscriptions import publish_plans, submit_editions
 from snapfold.schema import PLAN, RECORD_FIELDS, schema_of
+from snapfold.sources import filesystem
 from snapfold.sources.batches import BatchTable, DailyBatchTable
 from snapfold.sources.buckets import Buckets
 from snapfold.sources.dimension import read_dimension
 from snapfold.sources.journal import LINE_POSITION, READ_MODES, Journal
 from snapfold.sources.snapshots import SnapshotStore
-from snapfold.sources.workspace import new_workspace
+from snapfold.sources.workspace import Scratch, materialize, new_workspace
 from tests.helpers import bag, files_under, may, table, write_day
 
 ID = schema_of(id=LongType())
@@ -104,6 +105,43 @@ class TestDimension:
         ]
         assert files_under(tmp_path) == published
 
+    def test_a_list_that_fails_while_it_is_written_leaves_the_old_one(self, spark, tmp_path):
+        path, plans = str(tmp_path / "plans"), standard_plans(spark)
+        publish_plans(plans, path)
+        published = files_under(path)
+        failure = F.when(F.col("number_of_channels") > 0, F.raise_error("disk full"))
+        failing = read_dimension(spark, path).withColumn("extras", F.coalesce(failure, "extras"))
+        with pytest.raises(Exception, match="disk full"):
+            publish_plans(failing, path)
+        assert files_under(path) == published
+        assert bag(read_dimension(spark, path)) == bag(plans)
+
+    def test_a_stop_during_the_swap_leaves_the_new_one(self, spark, tmp_path, monkeypatch):
+        path, plans, write = str(tmp_path / "plans"), standard_plans(spark), filesystem.write_folder
+
+        def stop_halfway(rows, folder):
+            if folder != path:
+                return write(rows, folder)
+            write(rows.limit(1), folder, finished=False)
+            raise OSError("disk full")
+
+        publish_plans(plans.limit(3), path)
+        monkeypatch.setattr(filesystem, "write_folder", stop_halfway)
+        with pytest.raises(OSError, match="disk full"):
+            publish_plans(plans, path)
+        assert bag(read_dimension(spark, path)) == bag(plans)
+
+    def test_lists_are_judged_together_and_rejections_logged(self, odd_tables, tmp_path, caplog):
+        context = odd_tables.spark.sparkContext
+        context.setJobGroup("editions", "submit five plan lists")
+        try:
+            submit_editions(odd_tables.editions, str(tmp_path / "plans"), str(tmp_path / "audit"))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(context.statusTracker().getJobIdsForGroup("editions")) <= 9
+        assert "2025-02-10: 1 row(s) repeating a subscription" in caplog.text
+        assert {entry.name for entry in tmp_path.iterdir()} == {"plans", "audit"}
+
 
 class TestSnapshotStore:
     @pytest.fixture
@@ -168,6 +206,14 @@ class TestBatchTables:
         with pytest.raises(ValueError, match="cannot go back"):
             batches.write(spark.range(1), 9)
 
+    def test_only_the_batches_of_this_run_expire(self, spark, tmp_path):
+        BatchTable(spark, str(tmp_path), ID).write(spark.range(1), 0)
+        batches = BatchTable(spark, str(tmp_path), ID)
+        for number in (1, 2, 3):
+            batches.write(spark.range(1), number)
+        assert batches.expire(before=3) == [f"{tmp_path}/batch=0"]
+        assert {entry.name for entry in tmp_path.iterdir()} == {"batch=0", "batch=3"}
+
     def test_a_daily_table_reads_only_the_days_asked_for(self, spark, tmp_path):
         batches = DailyBatchTable(spark, str(tmp_path), ID, "day")
         batches.write(dated_ids(spark, "day", (1, 1), (2, 2)), 0)
@@ -184,6 +230,21 @@ class TestWorkspace:
         assert folder.is_dir()
         assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
+    def test_scratch_tables_go_when_released_or_when_the_job_fails(self, spark):
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        with pytest.raises(ZeroDivisionError), Scratch(spark, "trial") as scratch:
+            first, count = scratch.counted(spark.range(9), F.col("id") < 4)
+            second = scratch.table(first.where("id > 6"))
+            scratch.release(first)
+            assert (count, second.count(), len(list(shared.glob("snapfold-trial-*")))) == (4, 2, 1)
+            raise ZeroDivisionError
+        assert not list(shared.glob("snapfold-trial-*"))
+
+    def test_a_table_never_replaces_its_own_input(self, spark, tmp_path):
+        stored = materialize(spark.range(3), "ids", str(tmp_path))
+        with pytest.raises(FileExistsError):
+            materialize(stored, "ids", str(tmp_path))
+
     def test_a_cluster_must_name_one(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

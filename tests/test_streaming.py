@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from snapfold.schema import RECORD_FIELDS
+from snapfold.sources import bucketed_days
 from snapfold.sources.batches import BatchTable
 from snapfold.sources.journal import Journal
 from snapfold.streaming import accounts, bursts, ingest, monitors, queries, runner
@@ -58,6 +60,20 @@ def test_events_across_full_and_partial_copies_of_the_memory(spark, odd_dir, mon
     assert_matches_sql(spark, queries.stream_account_events, odd_dir)
 
 
+def test_the_folders_of_a_day_are_merged(spark, odd_tables, tmp_path, crashing, monkeypatch):
+    monkeypatch.setattr(bucketed_days, "MERGE_AT", 2)
+    records = odd_tables.journal.where("journal_date > '2025-03-18'")
+    distinct = ingest.distinct_records_table(spark, str(tmp_path), buckets=3)
+    runner.replay(records, F.hash("seq"), lambda stream: ingest.dedup_job(stream, distinct), 6)
+
+    reopened = ingest.distinct_records_table(spark, str(tmp_path), buckets=9)
+    assert reopened.buckets.count == 3
+    expected = records.select(*RECORD_FIELDS, "journal_date").distinct()
+    assert bag(reopened.read_all()) == bag(expected)
+    folders = [{part.name for part in day.iterdir()} for day in tmp_path.glob("date=*")]
+    assert {"batches=0-4", "batches=5-5"} in folders and max(map(len, folders)) == 2
+
+
 def test_daily_counts_hold_every_punctual_row(spark, odd_dir, odd_rows, known_plans, crashing):
     journal = odd_rows["registers"]
 
