@@ -28,7 +28,11 @@ _RUN = schema_of(
 
 
 def load_day(
-    spark: SparkSession, paths: StorePaths, editions: DataFrame, deliveries: Sequence[DataFrame]
+    spark: SparkSession,
+    paths: StorePaths,
+    editions: DataFrame,
+    deliveries: Sequence[DataFrame],
+    trace: str | None = None,
 ) -> RefreshReport:
     """Publish the latest sound plan list, store the deliveries in order, then refresh.
 
@@ -40,8 +44,8 @@ def load_day(
         publish_plans(edition_plans(editions, sound[-1]), paths.dimension)
     journal = NUMBERED_ACCOUNTS.journal(spark, paths.journal)
     for delivery in deliveries:
-        journal.write(delivery, ["id", "seq"])
-    return refresh(spark, paths, NUMBERED_ACCOUNTS)
+        journal.write(delivery, ["id", "seq"], across_files=False)
+    return refresh(spark, paths, NUMBERED_ACCOUNTS, trace=trace)
 
 
 def replay_refreshes(
@@ -58,7 +62,7 @@ def replay_refreshes(
     for day in run_days:
         if day is not None:
             arrived = records.where(is_after(landed_on, stored_through) & (landed_on <= F.lit(day)))
-            journal.write(arrived, ["id", "seq"], append=True)
+            journal.write(arrived, ["id", "seq"], append=True, across_files=False)
             stored_through = day
         reports.append(refresh(spark, outage if day is None else paths, NUMBERED_ACCOUNTS))
     return reports

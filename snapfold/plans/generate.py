@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.functions.draws import draw_between, draw_from
+from snapfold.operators.joins import broadcast_if_small, one_task_if_small
+from snapfold.operators.running import with_row_number
 from snapfold.operators.sampling import permute
 from snapfold.plans.standard_plans import STANDARD_PLANS
 from snapfold.sources.journal import Journal
@@ -44,22 +46,29 @@ class JournalShape:
             raise ValueError("At least one plan is needed.")
 
 
-def generate_journal(spark: SparkSession, path: str, shape: JournalShape) -> Journal:
+def generate_journal(
+    spark: SparkSession, path: str, shape: JournalShape, plans: DataFrame | None = None
+) -> Journal:
     """Write the generated days to the journal at ``path``, replacing only those days."""
     journal = Journal(spark, path)
-    journal.write(generate_records(spark, shape), ["id"])
+    journal.write(generate_records(spark, shape, plans), ["id"], across_files=False)
     return journal
 
 
-def generate_records(spark: SparkSession, shape: JournalShape) -> DataFrame:
-    """The generated records with their ``journal_date``. No step shuffles."""
+def generate_records(
+    spark: SparkSession, shape: JournalShape, plans: DataFrame | None = None
+) -> DataFrame:
+    """The generated records with their ``journal_date``. No draw shuffles them.
+
+    A ``plans`` table of any size takes the place of the shape's list of names.
+    """
     seed = F.xxhash64(F.lit(shape.seed), "journal_date", "id")
     anchor = F.lit(shape.anchor or shape.start)
 
     def day(name: str, offsets: tuple[int, int]) -> Column:
         return F.date_add(anchor, draw_between(seed, name, *offsets).cast("int")).alias(name)
 
-    return _daily_ids(spark, shape).select(
+    records = _daily_ids(spark, shape).select(
         "id",
         draw_from(seed, "active", [True, False]).alias("active"),
         draw_from(seed, "subscription", sorted(shape.plans)).alias("subscription"),
@@ -70,6 +79,19 @@ def generate_records(spark: SparkSession, shape: JournalShape) -> DataFrame:
         day("end_date", END_RANGE),
         "journal_date",
     )
+    return records if plans is None else _with_plan_from(records, plans, seed)
+
+
+def _with_plan_from(records: DataFrame, plans: DataFrame, seed: Column) -> DataFrame:
+    """Number the plans in the order of their names' hashes, draw a number and look it up."""
+    count = one_task_if_small(plans).count()
+    if not count:
+        raise ValueError("At least one plan is needed.")
+    names = plans.select("subscription", F.xxhash64("subscription").alias("hash"))
+    numbered = with_row_number(names.withColumn("list", F.lit("all")), ["list"], ["hash"], "number")
+    number = draw_between(seed, "subscription", 1, count)
+    drawn = records.drop("subscription").withColumn("number", number)
+    return drawn.join(broadcast_if_small(numbered, plans), "number").select(*records.columns)
 
 
 def _daily_ids(spark: SparkSession, shape: JournalShape) -> DataFrame:

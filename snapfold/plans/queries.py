@@ -12,7 +12,6 @@ from pyspark.sql.types import DateType, LongType
 
 from snapfold.operators.compare import maps_as_json
 from snapfold.operators.days import after_mark, newest_day, version_rows
-from snapfold.operators.joins import is_small
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.ordering import ORIGIN, with_origin
 from snapfold.operators.running import with_row_number
@@ -20,6 +19,7 @@ from snapfold.plans import ingest
 from snapfold.plans.current_table import CURRENT_ROW, MergeReport, merge_by_month
 from snapfold.plans.daily import load_day, replay_refreshes, run_log
 from snapfold.plans.generate import JournalShape, generate_journal
+from snapfold.plans.pending import dry_run
 from snapfold.plans.refresh import publish_series, refresh, trace_rows
 from snapfold.plans.spec import NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.plans.subscriptions import on_known_plan, submit_editions, with_plan_terms
@@ -79,6 +79,13 @@ def enrich_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw journal's pending records with what the next refresh would do with each."""
+    tables = Tables(spark, data_dir)
+    paths = lay_out(spark, lines=tables.lines, dimension=tables.plans, history=tables.history)
+    return maps_as_json(dry_run(spark, paths))
+
+
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the store from raw JSON journal files and return its newest version."""
     tables = Tables(spark, data_dir)
@@ -99,18 +106,20 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the pending days into the newest version, and tell how each row came to be there."""
     tables = Tables(spark, data_dir)
     paths = lay_out(spark, records=tables.journal, dimension=tables.plans, history=tables.history)
-    report = refresh(spark, paths, NUMBERED_ACCOUNTS)
-    return maps_as_json(trace_rows(spark, paths, NUMBERED_ACCOUNTS, report))
+    trace = new_workspace(spark, "trace")
+    report = refresh(spark, paths, NUMBERED_ACCOUNTS, trace=trace)
+    return maps_as_json(trace_rows(SnapshotStore(spark, paths.snapshots), report, trace))
 
 
 def snapshot_bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the newest version in buckets, then fold in the pending days without shuffling it."""
+    """Store the newest version in buckets, then fold in the pending days without shuffling it."""
     tables = Tables(spark, data_dir)
-    spec = replace(NUMBERED_ACCOUNTS, buckets=bucket_count(tables.journal))
-    store = spec.store(spark, lay_out(spark).snapshots)
-    mark = newest_day(tables.history, "snapshot_date")
-    publish_series(spec, store, tables.journal, tables.plans, [mark] if mark else [])
-    return maps_as_json(store.read_as_of())
+    paths = lay_out(spark, records=tables.journal, dimension=tables.plans)
+    spec = replace(NUMBERED_ACCOUNTS, buckets=bucket_count(tables.history))
+    store = spec.store(spark, paths.snapshots)
+    if mark := newest_day(tables.history, "snapshot_date"):
+        store.write(version_rows(tables.history, mark), mark)
+    return maps_as_json(store.read(refresh(spark, paths, spec).version))
 
 
 def snapshot_refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,22 +154,24 @@ def dimension_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def journal_generate(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Generate three further journal days, each touching two in five of as many accounts."""
+def journal_generate(
+    spark: SparkSession, data_dir: str, seed: int = 0, first_day: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Generate three further journal days, each touching two in five of as many accounts.
+
+    An empty journal starts on ``first_day``.
+    """
     tables = Tables(spark, data_dir)
-    if not is_small(tables.plans):
-        raise ValueError("The plan dimension is too large to serve as a list of choices.")
     known_ids, last_day = tables.journal.agg(F.count_distinct("id"), F.max("journal_date")).first()
     accounts = max(known_ids, JournalShape.accounts)
     shape = JournalShape(
-        start=last_day + timedelta(days=1) if last_day else date.today(),
+        start=last_day + timedelta(days=1) if last_day else first_day,
         accounts=accounts,
         records_per_day=2 * accounts // 5,
-        plans=[plan.subscription for plan in tables.plans.select("subscription").collect()],
         seed=seed,
     )
-    records = generate_journal(spark, lay_out(spark).journal, shape).records(mode="FAILFAST")
-    columns = records.select("journal_date", *RECORD_FIELDS)
+    journal = generate_journal(spark, lay_out(spark).journal, shape, tables.plans)
+    columns = journal.records(mode="FAILFAST").select("journal_date", *RECORD_FIELDS)
     numbered = with_row_number(columns, ["journal_date"], ["id"], "line_no")
     return numbered.select("journal_date", "line_no", *RECORD_FIELDS)
 
@@ -169,9 +180,10 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the coming plan list, store and reissue the journal, and refresh from the result."""
     tables = Tables(spark, data_dir)
     paths = lay_out(spark, dimension=tables.plans, history=tables.history)
-    report = load_day(spark, paths, tables.editions, [tables.journal, tables.reissues])
+    trace = new_workspace(spark, "trace")
+    report = load_day(spark, paths, tables.editions, [tables.journal, tables.reissues], trace)
     is_carried = (F.col("row_action") == "carried").alias("is_carried")
-    traced = trace_rows(spark, paths, NUMBERED_ACCOUNTS, report)
+    traced = trace_rows(SnapshotStore(spark, paths.snapshots), report, trace)
     return traced.select(*RECORD_FIELDS, "number_of_channels", "snapshot_date", is_carried)
 
 

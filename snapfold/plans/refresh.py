@@ -15,18 +15,20 @@ from datetime import date
 from enum import StrEnum
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from snapfold.functions.dates import is_after
 from snapfold.operators.days import newest_day
-from snapfold.operators.joins import enrich, is_small, join_null_safe, look_up
+from snapfold.operators.joins import is_small, look_up
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.upsert import upsert
 from snapfold.plans.spec import ACCOUNTS, SnapshotSpec
-from snapfold.sources.dimension import read_dimension
+from snapfold.schema import schema_of
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
+from snapfold.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,7 @@ class Outcome(StrEnum):
     BOOTSTRAP = "bootstrap"
     UP_TO_DATE = "up_to_date"
     UPSERT = "upsert"
+    REBUILD = "rebuild"
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,21 @@ class RefreshReport:
 
 
 def refresh(
-    spark: SparkSession, paths: StorePaths, spec: SnapshotSpec = ACCOUNTS, *, rebuild: bool = False
+    spark: SparkSession,
+    paths: StorePaths,
+    spec: SnapshotSpec = ACCOUNTS,
+    *,
+    rebuild: bool = False,
+    trace: str | None = None,
 ) -> RefreshReport:
     """Publish at most one new version. The stores are the only state, so a rerun is safe.
 
     Records that reach a day after it was folded in are not picked up. ``rebuild`` recovers them by
-    ignoring the stored versions and building the newest day's version from the whole journal.
+    folding in every day that the journal still has; keys from expired days are carried as ever.
+    Undated records count only in a first build, where they rank below all others.
+
+    Versions don't store how a row came about. To learn that from ``trace_rows``, name a folder as
+    ``trace``.
     """
     journal, store = spec.journal(spark, paths.journal), spec.store(spark, paths.snapshots)
     mark, target = store.newest(), journal.newest_day()
@@ -80,10 +92,11 @@ def refresh(
     elif mark and (target < mark or (target == mark and not rebuild)):
         report = RefreshReport(Outcome.UP_TO_DATE, mark, mark)
     else:
-        base = None if rebuild else mark
-        delta = journal.records(journal.days(after=base, through=target), spec.read_mode)
-        dimension = read_dimension(spark, paths.dimension, require_marker=spec.require_marker)
-        report = publish(spec, store, delta, dimension, base=base, version=target, replace=rebuild)
+        days = journal.days(through=target) if rebuild and mark else journal.span(mark, target)
+        inputs = journal.records(days, spec.read_mode), spec.dimension(spark, paths.dimension)
+        report = publish(
+            spec, store, *inputs, base=mark, version=target, rebuild=rebuild, trace=trace
+        )
     log.info("Refreshed %s: %s", paths.snapshots, report)
     return report
 
@@ -96,12 +109,13 @@ def publish(
     *,
     base: date | None,
     version: date,
-    replace: bool = False,
+    rebuild: bool = False,
+    trace: str | None = None,
 ) -> RefreshReport:
     """Fold journal records into version ``base`` and write the result as ``version``.
 
     The counts ride along with the write. They are taken in its last stage, where Spark counts each
-    partition once even if tasks are retried.
+    partition once even if tasks are retried. Only a ``rebuild`` may replace a finished version.
     """
     action, counts = F.col("row_action"), Observation()
     folded = fold(spec, store.read(base), delta, dimension).observe(
@@ -109,8 +123,10 @@ def publish(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES),
         *(F.count_if(action == name).alias(f"{name}_rows") for name in _ACTIONS),
     )
-    store.write(folded.where(action.isNotNull()), version, replace=replace)
-    return RefreshReport(Outcome.UPSERT if base else Outcome.BOOTSTRAP, base, version, **counts.get)
+    rows = folded.where(action.isNotNull()).drop(*_TALLIES)
+    store.write(materialize(rows, "trace", trace) if trace else rows, version, replace=rebuild)
+    outcome = Outcome.REBUILD if rebuild else Outcome.UPSERT
+    return RefreshReport(outcome if base else Outcome.BOOTSTRAP, base, version, **counts.get)
 
 
 def publish_series(
@@ -144,9 +160,50 @@ def fold(
     or carried, and null for a new key without any matched record. ``delta_rows`` and
     ``dropped_rows`` count the key's records, if it has any, and the unmatched ones among them.
     """
+    columns = dict.fromkeys([*spec.record.names, *spec.recency])
+    records = delta.select(*columns, F.lit(1).alias("delta_rows"))
+    terms = dimension.select(*spec.join_keys, *spec.terms.names)
+    if is_small(terms):
+        # Records are matched by key alone, so that only the winners ever carry terms.
+        folded = _fold_matched(spec, stored, records, terms.select(*spec.join_keys), delta)
+        return with_new_terms(spec, folded, terms, F.col("row_action") != "carried")
+    # The join will shuffle, so first drop the records that cannot win under any dimension.
+    grain = list(dict.fromkeys([*spec.keys, *spec.join_keys]))
+    records = latest_per_key(records, grain, spec.recency, summed=["delta_rows"])
+    return _fold_matched(spec, stored, records, terms, delta)
+
+
+def with_new_terms(
+    spec: SnapshotSpec, rows: DataFrame, dimension: DataFrame, is_new: Column
+) -> DataFrame:
+    """Give the snapshot rows that come from the journal their terms. The others keep their own."""
+    offers = dimension.select(*spec.join_keys, F.struct(*spec.terms.names).alias("_offer"))
+    offer = F.col("_offer")
+    terms = {name: F.when(is_new, offer[name]).otherwise(F.col(name)) for name in spec.terms.names}
+    return look_up(rows, offers, spec.join_keys, "_listed").withColumns(terms).select(*rows.columns)
+
+
+def trace_rows(store: SnapshotStore, report: RefreshReport, trace: str) -> DataFrame:
+    """The version that a traced refresh left as the newest, with the ``row_action`` of each row."""
+    if report.outcome in (Outcome.IDLE, Outcome.NO_JOURNAL, Outcome.UP_TO_DATE):
+        return store.read(report.version).withColumn("row_action", F.lit("carried"))
+    rows = store.spark.read.schema(schema_of(store.schema, row_action=StringType())).parquet(trace)
+    version = F.lit(report.version).alias("snapshot_date")
+    return rows.select(*store.schema.names, version, "row_action")
+
+
+def _fold_matched(
+    spec: SnapshotSpec,
+    stored: DataFrame,
+    records: DataFrame,
+    dimension: DataFrame,
+    delta: DataFrame,
+) -> DataFrame:
+    matched = look_up(records, dimension, spec.join_keys, "_matched")
+    dropped = F.when(F.col("_matched"), 0).otherwise(F.col("delta_rows"))
     return upsert(
         stored.select(*spec.snapshot_schema.names),
-        _match(spec, delta, dimension),
+        matched.withColumn("dropped_rows", dropped),
         spec.keys,
         # Stored rows lack the first column, so every record outranks them, even an undated one.
         order=["_matched", *spec.recency],
@@ -155,36 +212,3 @@ def fold(
         buckets=spec.buckets,
         keys_from=delta,
     )
-
-
-def trace_rows(
-    spark: SparkSession, paths: StorePaths, spec: SnapshotSpec, report: RefreshReport
-) -> DataFrame:
-    """The version that a refresh left as the newest, with the ``row_action`` of each row.
-
-    Versions don't store the action, so it is worked out again from the keys that the run read.
-    """
-    journal, store = spec.journal(spark, paths.journal), spec.store(spark, paths.snapshots)
-    delta = journal.records(journal.days(report.base, report.version), spec.read_mode)
-    dimension = read_dimension(spark, paths.dimension, require_marker=spec.require_marker)
-    matched = enrich(delta, dimension.select(*spec.join_keys), spec.join_keys)
-    sightings = matched.select(*spec.keys, F.lit(True).alias("_fresh")).unionByName(
-        store.read(report.base).select(*spec.keys, F.lit(False).alias("_fresh"))
-    )
-    action = F.when(F.bool_and("_fresh"), "inserted").when(F.bool_or("_fresh"), "replaced")
-    actions = sightings.groupBy(*spec.keys).agg(action.otherwise("carried").alias("row_action"))
-    return join_null_safe(store.read(report.version), actions, spec.keys, "left")
-
-
-def _match(spec: SnapshotSpec, delta: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Attach the dimension's terms, with tallies of the records that each row stands for."""
-    dimension = dimension.select(*spec.join_keys, *spec.terms.names)
-    columns = dict.fromkeys([*spec.record.names, *spec.recency])
-    records = delta.select(*columns, F.lit(1).alias("delta_rows"))
-    if not is_small(dimension):
-        # The join will shuffle, so first drop the records that cannot win under any dimension.
-        grain = list(dict.fromkeys([*spec.keys, *spec.join_keys]))
-        records = latest_per_key(records, grain, spec.recency, summed=["delta_rows"])
-    matched = look_up(records, dimension, spec.join_keys, "_matched")
-    dropped = F.when(F.col("_matched"), 0).otherwise(F.col("delta_rows"))
-    return matched.withColumn("dropped_rows", dropped)

@@ -7,9 +7,11 @@ from statistics import mean
 
 import pytest
 
+from snapfold.operators import joins
 from snapfold.plans import queries
 from snapfold.plans.generate import JournalShape, generate_journal, generate_records
-from tests.helpers import bag, may, plan_of
+from tests import odd_data
+from tests.helpers import bag, may, plan_of, table
 
 SHAPE = JournalShape(may(1), accounts=10_000, records_per_day=4000, anchor=may(20))
 
@@ -68,3 +70,22 @@ def test_the_named_query_continues_the_journal_with_numbered_lines(spark, odd_di
     assert rows == sorted(rows, key=lambda row: (row.journal_date, row.id))
     known_plans = {plan["subscription"] for plan in odd_rows["subscriptions"]}
     assert {row.subscription for row in rows} == known_plans
+
+
+def test_a_plan_table_too_large_to_broadcast_gives_the_same_rows(spark, request, monkeypatch):
+    plans = table(spark, "subscription string", [(f"plan {number}",) for number in range(300)])
+    small = generate_records(spark, SHAPE, plans).collect()
+    assert len({row.subscription for row in small}) == 300
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    request.getfixturevalue("configure")("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.getfixturevalue("tiny_slices")
+    large = generate_records(spark, SHAPE, plans)
+    assert "Broadcast" not in plan_of(large)
+    assert bag(large) == bag(small)
+
+
+def test_an_empty_journal_starts_on_the_given_day(spark, odd_rows, tmp_path):
+    folder = odd_data.write_tables({"subscriptions": odd_rows["subscriptions"]}, tmp_path)
+    rows = queries.journal_generate(spark, folder, first_day=may(7)).collect()
+    assert {row.journal_date for row in rows} == {may(7), may(8), may(9)}

@@ -1,20 +1,22 @@
-"""The properties of the refresh's physical plan that let it scale."""
+"""The properties of the jobs' physical plans that let them scale."""
 
 import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from snapfold.operators import joins
 from snapfold.plans.generate import JournalShape, generate_journal
-from snapfold.plans.queries import enrich_delta
+from snapfold.plans.queries import current_table_merge, enrich_delta
 from snapfold.plans.refresh import fold, refresh
 from snapfold.plans.spec import ACCOUNTS
 from snapfold.plans.standard_plans import standard_plans
 from snapfold.quality.queries import daily_key_sample
 from snapfold.sources.dimension import read_dimension
 from snapfold.sources.stores import lay_out
+from snapfold.streaming import queries as streaming
 from tests.helpers import bag, may, plan_of
 
 BUCKETED = replace(ACCOUNTS, buckets=3)
@@ -38,13 +40,13 @@ def next_fold(spark):
     return build
 
 
-def shuffles_of_stored_rows(rows) -> list[int]:
-    """For each scan of the stored version, how many shuffles lie between it and the result."""
+def shuffles_of_stored_rows(rows, scan: str = "customer_last_name") -> list[int]:
+    """For each scan of the stored rows, how many shuffles lie between it and the result."""
     counts, ancestors = [], {}
     for indent, step in re.findall(r"^([ :]*)[+:]- (.*)", plan_of(rows), re.MULTILINE):
         depth = len(indent)
         ancestors = {at: name for at, name in ancestors.items() if at < depth} | {depth: step}
-        if step.startswith("FileScan parquet") and "customer_last_name" in step:
+        if step.startswith("FileScan parquet") and scan in step:
             counts.append(sum(name.startswith("Exchange") for name in ancestors.values()))
     return counts
 
@@ -60,6 +62,35 @@ def test_a_refresh_reads_only_new_days_and_shuffles_once(next_fold):
     assert {file.parent.name for file in journal_files} == {"date=2025-05-02"}
 
 
+def test_records_get_their_terms_only_after_the_shuffle(next_fold):
+    assert shuffles_of_stored_rows(next_fold(ACCOUNTS), "struct<subscription:string>") == [1]
+    assert shuffles_of_stored_rows(next_fold(ACCOUNTS), "struct<subscription:string,n") == [0]
+
+
+@pytest.mark.parametrize(
+    "query, state",
+    [
+        (current_table_merge, "/batch="),
+        (streaming.stream_snapshot_upsert, "/batch="),
+        (streaming.stream_account_events, "/last_records/"),
+        (streaming.stream_journal_dedup, "/snapfold-distinct-"),
+    ],
+)
+def test_incremental_state_is_never_shuffled(spark, odd_dir, monkeypatch, configure, query, state):
+    shuffles, start_writing = [], DataFrameWriter.__init__
+
+    def inspect_then_write(writer, rows):
+        shuffles.extend(shuffles_of_stored_rows(rows, state))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(DataFrameWriter, "__init__", inspect_then_write)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    query(spark, odd_dir)
+    assert len(shuffles) >= 2 and set(shuffles) == {0}
+
+
 def test_a_bucketed_version_is_never_shuffled(next_fold):
     assert shuffles_of_stored_rows(next_fold(ACCOUNTS)) == [1]
     assert shuffles_of_stored_rows(next_fold(BUCKETED)) == [0]
@@ -71,8 +102,10 @@ def test_a_small_delta_lets_the_untouched_rows_bypass_the_shuffle(next_fold, mon
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 30_000)
     assert shuffles_of_stored_rows(next_fold(ACCOUNTS)) == [1, 0]
     assert bag(next_fold(ACCOUNTS)) == expected
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 49)
-    assert shuffles_of_stored_rows(next_fold(ACCOUNTS)) == [1]
+    for limit, value in (("BROADCAST_KEYS", 49), ("BROADCAST_KEY_BYTES", 100)):
+        with monkeypatch.context() as lowered:
+            lowered.setattr(joins, limit, value)
+            assert shuffles_of_stored_rows(next_fold(ACCOUNTS)) == [1]
 
 
 def test_nothing_beyond_the_limits_is_broadcast(next_fold, monkeypatch, configure):

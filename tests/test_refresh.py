@@ -11,13 +11,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapfold.errors import UnfinishedFolder
+from snapfold.errors import MissingColumns, RejectedDimension, UnfinishedFolder
 from snapfold.plans.refresh import Outcome, RefreshReport, refresh, trace_rows
 from snapfold.plans.spec import ACCOUNTS, NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.plans.subscriptions import publish_plans
 from snapfold.schema import PLAN, SNAPSHOT_FIELDS
+from snapfold.sources.dated import UNDATED
 from snapfold.sources.dimension import write_dimension
-from snapfold.sources.filesystem import write_folder
+from snapfold.sources.filesystem import reads_from, write_folder
 from snapfold.sources.journal import Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
@@ -43,13 +44,13 @@ def store(spark, paths) -> SnapshotStore:
 
 
 @pytest.mark.parametrize("buckets", [None, 3])
-def test_three_days_insert_replace_and_carry(spark, paths, store, buckets):
-    spec = replace(ACCOUNTS, buckets=buckets)
+def test_three_days_insert_replace_and_carry(spark, paths, store, tmp_path, buckets):
+    spec, trace = replace(ACCOUNTS, buckets=buckets), str(tmp_path / "trace")
     days = {1: range(1, 12), 2: range(9, 19), 3: range(13, 23)}
     reports = []
     for day, ids in days.items():
         write_day(paths.journal, may(day), [record(key, cost=day) for key in ids])
-        reports.append(refresh(spark, paths, spec))
+        reports.append(refresh(spark, paths, spec, trace=trace))
 
     assert reports == [
         RefreshReport(Outcome.BOOTSTRAP, None, may(1), 11, 0, 11, 0, 0),
@@ -59,8 +60,13 @@ def test_three_days_insert_replace_and_carry(spark, paths, store, buckets):
     assert [store.read(version).count() for version in store.versions()] == [11, 18, 22]
     last_seen = {key: day for day, ids in days.items() for key in ids}
     assert by_id(store.read_as_of(), "cost") == last_seen
-    actions = by_id(trace_rows(spark, paths, spec, reports[-1]), "row_action")
+    traced = trace_rows(store, reports[-1], trace)
+    actions = by_id(traced, "row_action")
     assert [actions[key] for key in (1, 13, 22)] == ["carried", "replaced", "inserted"]
+    assert bag(traced.drop("row_action")) == bag(store.read_as_of())
+    assert not reads_from(traced, paths.journal)
+    idle = trace_rows(store, refresh(spark, paths, spec, trace=trace), trace)
+    assert by_id(idle, "row_action") == dict.fromkeys(last_seen, "carried")
 
 
 def test_runs_without_new_days_write_nothing(spark, paths, tmp_path):
@@ -123,10 +129,50 @@ def test_late_records_need_a_rebuild(spark, paths, store):
     refresh(spark, paths)
     assert set(by_id(store.read_as_of(), "cost")) == {1, 3}
 
-    assert refresh(spark, paths, rebuild=True).outcome == Outcome.BOOTSTRAP
+    assert refresh(spark, paths, rebuild=True).outcome == Outcome.REBUILD
     assert set(by_id(store.read(may(2)), "cost")) == {1, 2, 3}
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_rebuild_keeps_the_accounts_of_expired_days(spark, paths, store, tmp_path, buckets):
+    spec = replace(ACCOUNTS, buckets=buckets)
+    write_day(paths.journal, may(1), [record(1, 1)])
+    write_day(paths.journal, may(2), [record(2, 2)])
+    refresh(spark, paths, spec)
+    shortened = replace(paths, journal=str(tmp_path / "shortened"))
+    write_day(shortened.journal, may(2), [record(2, 2), record(2, 3)])
+    refresh(spark, shortened, spec, rebuild=True)
+    assert by_id(store.read(may(2)), "cost") == {1: 1, 2: 3}
+
+
+def test_undated_records_rank_last_and_stray_folders_stop_nothing(spark, paths, store):
+    write_day(paths.journal, UNDATED, [record(1, 0), record(2, 0)])
+    write_day(paths.journal, "spare", [record(3, 0)])
+    write_day(paths.journal, may(1), [record(1, 1)])
+    assert refresh(spark, paths).version == may(1)
+    write_day(paths.journal, may(2), [record(4, 2)])
+    refresh(spark, paths, rebuild=True)
+    assert by_id(store.read_as_of(), "cost") == {1: 1, 2: 0, 4: 2}
+
+
+def test_a_marked_version_that_lacks_a_column_is_refused(spark, paths, store):
+    write_day(paths.journal, may(1), [record(1)])
+    refresh(spark, paths)
+    renamed = store.read(may(1)).withColumnRenamed("number_of_channels", "numberOfChannels")
+    write_folder(renamed, f"{paths.snapshots}/date={may(2)}")
+    write_day(paths.journal, may(3), [record(2)])
+    with pytest.raises(MissingColumns, match="number_of_channels"):
+        refresh(spark, paths)
+    assert store.versions() == [may(1), may(2)]
+
+
+def test_a_dimension_that_another_tool_wrote_with_a_plan_twice_is_refused(spark, paths):
+    write_folder(table(spark, PLAN.toDDL(), PLANS * 2), paths.dimension)
+    write_day(paths.journal, may(1), [record(1)])
+    with pytest.raises(RejectedDimension, match="repeating a subscription"):
+        refresh(spark, paths)
+
+
 def test_several_days_make_one_version_with_the_same_columns(spark, paths, store):
     write_day(paths.journal, may(1), [record(1, 1)])
     refresh(spark, paths)
