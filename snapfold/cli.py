@@ -10,19 +10,18 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
 from snapfold.catalog import named_queries, settings_of
 from snapfold.errors import Refusal
 from snapfold.maintenance.backfill import backfill_stores
 from snapfold.operators.compare import difference
 from snapfold.plans.generate import JournalShape, generate_journal
+from snapfold.plans.pending import dry_run
 from snapfold.plans.refresh import refresh
-from snapfold.plans.spec import ACCOUNTS, SnapshotSpec
+from snapfold.plans.spec import SnapshotSpec, account_spec
 from snapfold.plans.standard_plans import standard_plans
 from snapfold.plans.subscriptions import publish_plans
-from snapfold.schema import PLAN, schema_of
-from snapfold.sources.dimension import read_dimension
+from snapfold.schema import PLAN
 from snapfold.sources.journal import READ_MODES, STRICT, Journal
 from snapfold.sources.stores import StorePaths
 from snapfold.streaming.ingest import ingest_job
@@ -50,7 +49,7 @@ def _publish_plans(options: Namespace) -> None:
         plans = spark.read.json(options.source, PLAN, mode="FAILFAST")
     else:
         plans = standard_plans(spark)
-    publish_plans(plans, options.dimension)
+    publish_plans(plans, options.dimension, options.channels_column)
 
 
 def _generate(options: Namespace) -> None:
@@ -73,17 +72,24 @@ def _refresh(options: Namespace) -> None:
     _print_json(asdict(refresh(_session(options), paths, spec, rebuild=options.rebuild)))
 
 
+def _pending(options: Namespace) -> None:
+    """Show the enriched records that await the next refresh, and what it would do with each."""
+    paths = StorePaths(options.journal, options.dimension, options.snapshots)
+    _deliver(dry_run(_session(options), paths, _spec(options)), options)
+
+
 def _backfill(options: Namespace) -> None:
     """Publish those of the given past versions that the store lacks."""
     paths = StorePaths(options.journal, options.dimension, options.snapshots)
-    _print_json({"published": backfill_stores(_session(options), paths, options.versions)})
+    published = backfill_stores(_session(options), paths, options.versions, _spec(options))
+    _print_json({"published": published})
 
 
 def _ingest(options: Namespace) -> None:
     """Append the enriched records of new journal files to a table, exactly once."""
-    spark = _session(options)
+    spark, spec = _session(options), _spec(options)
     lines = Journal(spark, options.journal).stream_lines()
-    job = ingest_job(lines, read_dimension(spark, options.dimension), options.table)
+    job = ingest_job(lines, spec.dimension(spark, options.dimension), options.table, spec)
     if options.every:
         job.follow(options.progress, options.every).awaitTermination()
     else:
@@ -126,6 +132,7 @@ def _parser() -> ArgumentParser:
     store = ArgumentParser(add_help=False)
     store.add_argument("--trust-unmarked", action="store_true", help="need no _SUCCESS files")
     store.add_argument("--channels-column", default="number_of_channels", help="its stored name")
+    store.add_argument("--tie-break", help="a number in each line that outranks their order")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new Parquet folder for all rows")
     result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
@@ -138,7 +145,7 @@ def _parser() -> ArgumentParser:
             command.add_argument(folder, help=f"the {folder} folder")
         return command
 
-    command = add("publish-plans", _publish_plans, "dimension")
+    command = add("publish-plans", _publish_plans, "dimension", using=[store])
     command.add_argument("--source", help="plans as JSON Lines (default: the standard plans)")
 
     command = add("generate", _generate, "journal")
@@ -152,10 +159,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--mode", choices=READ_MODES, default=STRICT, help="how to parse lines")
     command.add_argument("--buckets", type=int, help="keep versions in this many buckets by id")
 
-    command = add("backfill", _backfill, "journal", "dimension", "snapshots")
+    add("pending", _pending, "journal", "dimension", "snapshots", using=[store, result])
+
+    command = add("backfill", _backfill, "journal", "dimension", "snapshots", using=[store])
     command.add_argument("versions", type=day, nargs="+", help="their dates")
 
-    command = add("ingest", _ingest, "journal", "dimension", "table", "progress")
+    command = add("ingest", _ingest, "journal", "dimension", "table", "progress", using=[store])
     command.add_argument("--every", help='keep running, at an interval such as "1 minute"')
 
     add("status", _status, "journal", "snapshots", using=[store])
@@ -196,8 +205,7 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _spec(options: Namespace) -> SnapshotSpec:
-    terms = schema_of(**{options.channels_column: LongType(), "extras": PLAN["extras"].dataType})
-    return replace(ACCOUNTS, terms=terms, require_marker=not options.trust_unmarked)
+    return account_spec(options.channels_column, options.tie_break, not options.trust_unmarked)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:

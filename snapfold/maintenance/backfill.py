@@ -3,18 +3,19 @@
 from calendar import FRIDAY
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapfold.errors import VersionAheadOfJournal
-from snapfold.functions.dates import count_before, date_at
+from snapfold.functions.dates import count_before, date_at, is_after
 from snapfold.operators.days import day_range
+from snapfold.operators.joins import enrich
 from snapfold.operators.latest import latest_per_key
-from snapfold.plans.subscriptions import on_known_plan, with_plan_terms
-from snapfold.schema import RECENCY, RECORD_FIELDS
-from snapfold.sources.dimension import read_dimension
-from snapfold.sources.journal import LINE_POSITION, Journal
+from snapfold.plans.refresh import with_new_terms
+from snapfold.plans.spec import ACCOUNTS, NUMBERED_ACCOUNTS, SnapshotSpec
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths
 
@@ -28,40 +29,66 @@ def weekly_versions(journal: DataFrame, weekday: int = FRIDAY) -> list[date]:
     return [*(day for day in days if day.weekday() == weekday), last]
 
 
-def states_on(journal: DataFrame, plans: DataFrame, versions: Sequence[date]) -> DataFrame:
+def states_on(
+    spec: SnapshotSpec,
+    stored: DataFrame,
+    journal: DataFrame,
+    dimension: DataFrame,
+    versions: Sequence[date],
+) -> DataFrame:
     """The snapshot rows of each of the ascending ``versions``, with their ``snapshot_date``.
 
-    The journal is reduced to each account's last record between two versions. That record then
-    stands for every version up to the account's next one.
+    The journal is reduced to each key's last record between two versions. That record then stands
+    for every version up to the key's next one, as a ``stored`` row does up to its first.
     """
-    first_no = count_before(F.col("journal_date"), versions).alias("first_no")
-    records = on_known_plan(journal, plans).select(*RECORD_FIELDS, *RECENCY, first_no)
-    in_time = records.where(F.col("first_no") < len(versions))
-    by_account = Window.partitionBy("id").orderBy("first_no")
-    standing = latest_per_key(in_time, ["id", "first_no"], RECENCY).withColumn(
-        "last_no", F.lead("first_no", default=len(versions)).over(by_account) - 1
+    first_no = F.coalesce(count_before(F.col(spec.day), versions), F.lit(0))
+    records = (
+        enrich(journal, dimension.select(*spec.join_keys), spec.join_keys)
+        .select(*dict.fromkeys([*spec.record.names, *spec.recency]))
+        .withColumns({"first_no": first_no, "is_new": F.lit(True)})
+        .where(F.col("first_no") < len(versions))
     )
+    carried = stored.select(*spec.snapshot_schema.names, F.lit(0).alias("first_no"))
+    both = records.unionByName(carried, allowMissingColumns=True)
+    by_key = Window.partitionBy(*spec.keys).orderBy("first_no")
+    standing = latest_per_key(both, [*spec.keys, "first_no"], ["is_new", *spec.recency]).withColumn(
+        "last_no", F.lead("first_no", default=len(versions)).over(by_key) - 1
+    )
+    version = date_at(F.col("version_no"), versions).alias("snapshot_date")
     return (
-        with_plan_terms(standing, plans)
+        with_new_terms(spec, standing, dimension, F.col("is_new"))
         .withColumn("version_no", F.explode(F.sequence("first_no", "last_no")))
-        .withColumn("snapshot_date", date_at(F.col("version_no"), versions))
-        .drop(*RECENCY, "first_no", "last_no", "version_no")
+        .select(*spec.snapshot_schema.names, version)
     )
 
 
 def backfill(
-    store: SnapshotStore, journal: DataFrame, plans: DataFrame, versions: Sequence[date]
+    store: SnapshotStore,
+    journal: DataFrame,
+    dimension: DataFrame,
+    versions: Sequence[date],
+    spec: SnapshotSpec = NUMBERED_ACCOUNTS,
 ) -> list[date]:
-    """Publish those of the versions that aren't finished yet, and return their dates."""
-    missing = sorted(set(versions) - set(store.versions()))
-    return store.write_missing(states_on(journal, plans, missing), missing)
+    """Publish those of the versions that aren't finished yet, and return their dates.
+
+    Each starts from the finished version before it, if any, so keys from expired days are kept.
+    """
+    missing, parts = sorted(set(versions) - set(store.versions())), []
+    for base, following in groupby(missing, key=store.newest):
+        later = journal.where(is_after(F.col(spec.day), base))
+        parts.append(states_on(spec, store.read(base), later, dimension, list(following)))
+    return store.write_missing(reduce(DataFrame.union, parts), missing) if parts else []
 
 
-def backfill_stores(spark: SparkSession, paths: StorePaths, versions: Sequence[date]) -> list[date]:
-    """Backfill from raw journal folders, in which the later line of a day wins."""
-    journal, last_version = Journal(spark, paths.journal), max(versions)
-    if last_version > (journal.newest_day() or date.min):
-        raise VersionAheadOfJournal(f"The journal has not reached {last_version} yet.")
-    records = journal.records(journal.days(through=last_version))
-    store, plans = SnapshotStore(spark, paths.snapshots), read_dimension(spark, paths.dimension)
-    return backfill(store, records.withColumnRenamed(LINE_POSITION, "seq"), plans, versions)
+def backfill_stores(
+    spark: SparkSession, paths: StorePaths, versions: Sequence[date], spec: SnapshotSpec = ACCOUNTS
+) -> list[date]:
+    """Backfill from journal folders, opening only the days that the versions need."""
+    journal, store = spec.journal(spark, paths.journal), spec.store(spark, paths.snapshots)
+    if not versions:
+        return []
+    if max(versions) > (journal.newest_day() or date.min):
+        raise VersionAheadOfJournal(f"The journal has not reached {max(versions)} yet.")
+    days = journal.span(after=store.newest(min(versions)), through=max(versions))
+    records = journal.records(days, spec.read_mode)
+    return backfill(store, records, spec.dimension(spark, paths.dimension), versions, spec)

@@ -4,15 +4,24 @@ A job writes to ``path``, or without one to a workspace that ends with the appli
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from snapfold.maintenance.backfill import backfill, weekly_versions
 from snapfold.maintenance.compaction import compact_history, compact_journal, expand_history
+from snapfold.maintenance.erasure import closed_accounts, erase_names
+from snapfold.maintenance.migration import add_field
+from snapfold.maintenance.recovery import recover_keys
 from snapfold.maintenance.repairs import rebuild_after_reissue, reenrich, repair_late_records
+from snapfold.maintenance.takeover import lay_out_unmarked, take_over
 from snapfold.operators.compare import maps_as_json
 from snapfold.operators.days import distinct_days, newest_day
-from snapfold.schema import NUMBERED_RECORD, RECORD_FIELDS
+from snapfold.operators.joins import look_up
+from snapfold.plans.spec import account_spec
+from snapfold.schema import NUMBERED_RECORD, RECORD_FIELDS, SNAPSHOT_FIELDS
 from snapfold.sources.journal import Journal
 from snapfold.sources.snapshots import SnapshotStore
+from snapfold.sources.stores import lay_out
 from snapfold.sources.tables import Tables
 from snapfold.sources.workspace import materialize, new_workspace
 
@@ -75,5 +84,52 @@ def journal_compaction(spark: SparkSession, data_dir: str, path: str | None = No
     tables = Tables(spark, data_dir)
     kept = compact_journal(tables.journal, newest_day(tables.history, "snapshot_date"))
     compacted = Journal(spark, path or new_workspace(spark, "compacted-journal"), NUMBERED_RECORD)
-    compacted.write(kept, ["id", "seq"])
+    compacted.write(kept, ["id", "seq"], across_files=False)
     return compacted.records(mode="FAILFAST").select("seq", *RECORD_FIELDS, "journal_date")
+
+
+def inherited_store_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over unmarked stores with another column name, and return all versions afterwards."""
+    tables = Tables(spark, data_dir)
+    spec = account_spec("numberOfChannels", tie_break="seq", require_marker=False)
+    paths = lay_out_unmarked(tables, spec)
+    take_over(spark, paths, spec, tables.plans, new_workspace(spark, "ingested"))
+    history = spec.store(spark, paths.snapshots).history()
+    renamed = history.withColumnRenamed("numberOfChannels", "number_of_channels")
+    return maps_as_json(renamed.select("snapshot_date", *SNAPSHOT_FIELDS))
+
+
+def snapshot_key_recovery(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write a copy of the history in which no version lacks an account, and list those put back."""
+    tables = Tables(spark, data_dir)
+    target = SnapshotStore(spark, path or new_workspace(spark, "recovered"))
+    return maps_as_json(recover_keys(tables.history, tables.journal, tables.plans, target))
+
+
+def snapshot_schema_migration(
+    spark: SparkSession, data_dir: str, field: str = "promo_code", path: str | None = None
+) -> DataFrame:
+    """Copy every version with a further text field, filled from the raw journal as of its date."""
+    tables = Tables(spark, data_dir)
+    paths = lay_out(spark, lines=tables.lines, dimension=tables.plans, history=tables.history)
+    store = add_field(spark, paths, path or new_workspace(spark, "migrated"), field, StringType())
+    return maps_as_json(store.history().select("snapshot_date", *store.schema.names))
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the names of closed accounts from both stores, and read all their rows back."""
+    tables = Tables(spark, data_dir)
+    paths = lay_out(spark, records=tables.journal, history=tables.history)
+    closed = materialize(closed_accounts(tables.history, tables.journal), "closed")
+    erase_names(closed, paths.journal, paths.snapshots)
+
+    def labelled(rows: DataFrame, name: str, day: str) -> DataFrame:
+        return rows.withColumns({"store_name": F.lit(name), "folder_date": F.col(day)})
+
+    records = Journal(spark, paths.journal).records(mode="FAILFAST")
+    versions = SnapshotStore(spark, paths.snapshots).history()
+    both = labelled(records, "journal", "journal_date").unionByName(
+        labelled(versions, "snapshots", "snapshot_date"), allowMissingColumns=True
+    )
+    rows = maps_as_json(both.select("store_name", "folder_date", *SNAPSHOT_FIELDS))
+    return look_up(rows, closed, ["id"], "is_erased")

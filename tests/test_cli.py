@@ -13,7 +13,7 @@ from snapfold.sources.filesystem import write_folder
 from snapfold.sources.literals import from_rows
 from snapfold.sources.stores import StorePaths
 from snapfold.streaming.ingest import read_ingested
-from tests.helpers import by_id, may, write_day
+from tests.helpers import bag, by_id, files_under, may, write_day
 
 
 @pytest.fixture
@@ -57,21 +57,37 @@ def test_the_daily_commands(spark, run, paths, tmp_path):
     assert read_ingested(spark, str(tmp_path / "table")).count() == 400
 
 
-def test_stores_without_markers_and_with_another_column_name(spark, run, paths):
-    plans = standard_plans(spark).withColumnRenamed("number_of_channels", "numberOfChannels")
-    write_folder(plans, paths.dimension, finished=False)
+def test_stores_without_markers_and_with_another_column_name(spark, run, paths, tmp_path):
+    stores = paths.journal, paths.dimension, paths.snapshots
+    flags = "--trust-unmarked", "--channels-column", "numberOfChannels", "--tie-break", "seq"
+    run("publish-plans", paths.dimension, *flags)
+    Path(paths.dimension, "_SUCCESS").unlink()
     row = {"id": 1, "subscription": "Gone", "number_of_channels": 7}
     stored = from_rows(spark, [row], SNAPSHOT).select(*reversed(SNAPSHOT.names))
     stored = stored.withColumnRenamed("number_of_channels", "numberOfChannels")
     write_folder(stored, f"{paths.snapshots}/date={may(1)}", finished=False)
-    write_day(paths.journal, may(2), [{"id": 2, "subscription": "Custom"}])
+    inherited = files_under(paths.snapshots)
+    for day in (2, 3):
+        lines = [{"id": day, "subscription": "Custom", "cost": seq, "seq": seq} for seq in (9, 1)]
+        write_day(paths.journal, may(day), lines)
 
-    assert main(["refresh", paths.journal, paths.dimension, paths.snapshots]) == 1
+    assert main(["refresh", *stores]) == 1
     assert main(["show", paths.snapshots, "--trust-unmarked"]) == 1
-    flags = "--trust-unmarked", "--channels-column", "numberOfChannels"
-    run("refresh", paths.journal, paths.dimension, paths.snapshots, *flags)
-    version = spark.read.parquet(f"{paths.snapshots}/date={may(2)}")
-    assert by_id(version, "numberOfChannels") == {1: 7, 2: 150}
+    run("pending", *stores, *flags, "--output", tmp_path / "pending")
+    pending = spark.read.parquet(str(tmp_path / "pending"))
+    actions = bag(pending.select("cost", "numberOfChannels", "row_action"))
+    assert actions == {(9, 150, "inserted"): 2, (1, 150, "superseded"): 2}
+
+    run("ingest", *stores[:2], tmp_path / "table", tmp_path / "progress", *flags)
+    ingested = spark.read.parquet(str(tmp_path / "table"))
+    assert bag(ingested.select("numberOfChannels")) == {(150,): 4}
+
+    run("backfill", *stores, may(2), *flags)
+    run("refresh", *stores, *flags)
+    version = spark.read.parquet(f"{paths.snapshots}/date={may(3)}")
+    assert by_id(version, "numberOfChannels") == {1: 7, 2: 150, 3: 150}
+    assert by_id(version, "cost") == {1: None, 2: 9, 3: 9}
+    assert inherited.items() <= files_under(paths.snapshots).items()
 
 
 def test_a_rejected_plan_list_fails_with_its_reason(spark, paths, tmp_path, capsys):

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from snapfold.catalog import named_queries, settings_of
 from snapfold.maintenance import repairs
 from snapfold.maintenance.backfill import backfill, weekly_versions
 from snapfold.maintenance.compaction import compact_journal
 from snapfold.operators.days import newest_version
 from snapfold.plans import daily
 from snapfold.plans.current_table import CURRENT_ROW, merge_batch
+from snapfold.plans.queries import snapshot_bucketed_upsert, snapshot_upsert
 from snapfold.schema import SNAPSHOT_FIELDS
 from snapfold.sources.batches import BatchTable
 from snapfold.sources.snapshots import SnapshotStore
@@ -19,6 +21,12 @@ from snapfold.sources.stores import lay_out
 from tests.brute_force import oldest_first
 from tests.helpers import bag, files_under
 
+WITH_PATH = {
+    name: query
+    for name, query in named_queries().items()
+    if "path" in [setting.name for setting in settings_of(query)]
+}
+
 
 def rebuilt(records, plans):
     """The snapshot rows that plain Python makes of a journal."""
@@ -51,6 +59,29 @@ def test_a_stopped_backfill_writes_only_the_unfinished_versions(odd_tables, odd_
         assert snapshot_rows(store.read(version)) == rebuilt(records, odd_rows["subscriptions"])
 
 
+def test_a_backfill_carries_the_version_before_it(odd_tables, store):
+    store.write(odd_tables.leftovers.limit(1).withColumn("id", F.lit(10**10)), date(2025, 3, 1))
+    backfill(store, odd_tables.journal, odd_tables.plans, [date(2025, 2, 1), date(2025, 3, 9)])
+    holders = store.history().where(F.col("id") == 10**10).select("snapshot_date")
+    assert bag(holders) == bag([(date(2025, 3, 1),), (date(2025, 3, 9),)])
+
+
+def test_buckets_keep_the_accounts_that_only_the_snapshot_has(spark, sample_dir):
+    bucketed = snapshot_bucketed_upsert(spark, sample_dir)
+    assert bag(bucketed) == bag(snapshot_upsert(spark, sample_dir).drop("row_action"))
+    journal = spark.read.parquet(f"{sample_dir}/registers.parquet")
+    assert bucketed.join(journal, "id", "left_anti").count() > 1
+
+
+@pytest.mark.parametrize("name", WITH_PATH)
+def test_a_job_can_run_again_on_the_same_path(spark, odd_dir, tmp_path, name):
+    first, again = (bag(WITH_PATH[name](spark, odd_dir, path=f"{tmp_path}/kept")) for _ in range(2))
+    if name == "current_table_merge":
+        assert {(*row[1:3], *row[4:]) for row in again} == {(0, 0, *max(first)[4:])}
+    else:
+        assert first and again == first
+
+
 def test_a_late_repair_patches_a_copy_of_the_version(odd_tables, store):
     history = odd_tables.history
     patches = repairs.repair_late_records(history, odd_tables.journal, odd_tables.plans, store)
