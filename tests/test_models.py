@@ -1,5 +1,6 @@
 """The models are accurate on held-out data, never see it, and cope with odd rows."""
 
+import logging
 from statistics import mean, median
 
 import numpy as np
@@ -19,8 +20,20 @@ def with_other_future(journal):
     return journal.where(is_past).unionByName(journal.where(~is_past).withColumns(others))
 
 
+@pytest.fixture
+def reported(caplog):
+    """The figure that a query logged under a heading."""
+    caplog.set_level(logging.INFO, queries.__name__)
+
+    def figure(heading: str) -> float:
+        [message] = [message for message in caplog.messages if message.startswith(heading)]
+        return float(message.rpartition(": ")[2])
+
+    return figure
+
+
 class TestChurn:
-    def test_scores_rank_later_cancellations_first(self, spark, sample_dir):
+    def test_scores_rank_later_cancellations_first(self, spark, sample_dir, reported):
         outcomes = queries.churn_scores(spark, sample_dir)
         rows = outcomes.collect()
         left = np.array([row.churn_score for row in rows if row.cancelled])
@@ -28,6 +41,7 @@ class TestChurn:
         area = (np.sign(np.subtract.outer(left, stayed)).mean() + 1) / 2
         assert area >= 0.68
         assert churn.area_under_roc(outcomes) == pytest.approx(area, abs=0.005)
+        assert reported("Area under the ROC curve") == pytest.approx(area, abs=0.005)
 
     def test_all_active_accounts_are_scored_from_the_past_alone(self, odd_tables, odd_accounts):
         past = oldest_first(row for row in odd_accounts if row["journal_date"] <= CUTOFF)
@@ -44,13 +58,14 @@ class TestChurn:
 
 
 class TestCosts:
-    def test_estimates_beat_one_guess_for_all(self, spark, sample_dir):
+    def test_estimates_beat_one_guess_for_all(self, spark, sample_dir, reported):
         estimates = queries.cost_imputation(spark, sample_dir)
         rows = grouped(estimates.dropna(subset="cost").collect(), "is_held_out")
         guess = median(row.cost for row in rows[False])
         error = median(abs(row.cost - row.estimated_cost) for row in rows[True])
         assert error <= 0.6 * median(abs(row.cost - guess) for row in rows[True])
         assert costs.held_out_error(estimates) == error
+        assert reported("Median absolute error") == error
 
     def test_wild_and_held_out_costs_move_no_estimate(self, spark):
         known = [("a", 10), ("a", 12), ("a", 9_999_999_999), ("a", None), ("b", 20), ("c", None)]
@@ -71,12 +86,13 @@ class TestCosts:
 
 
 class TestNextPlan:
-    def test_most_later_moves_are_foreseen(self, spark, sample_dir):
+    def test_most_later_moves_are_foreseen(self, spark, sample_dir, reported):
         suggestions = queries.next_plan_suggestions(spark, sample_dir)
         moved = suggestions.dropna(subset="next_subscription").collect()
         foreseen = mean(row.next_subscription in row[3:] for row in moved)
         assert foreseen >= 0.5
         assert next_plan.hit_rate(suggestions) == pytest.approx(foreseen)
+        assert reported("Share of the moves") == pytest.approx(foreseen)
 
     def test_other_plans_are_chosen_from_the_past(self, odd_tables, odd_accounts, known_plans):
         expected = []
