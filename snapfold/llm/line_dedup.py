@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.minhash import MinHash, code_points, jaccard_reaches
+from snapfold.llm.minhash import MinHash, jaccard_reaches
 from snapfold.llm.rows import document_key, named, packed
 from snapfold.llm.union_find import find_roots, graft, to_root
 from snapfold.operators.joins import broadcast_if_small
@@ -171,9 +171,8 @@ class _Search:
         return rows.join(self._texts.toDF(side, f"{side}_text"), side)
 
     def _with_set(self, rows: DataFrame, side: str) -> DataFrame:
-        chars = rows.withColumn("chars", code_points(F.col(f"{side}_text")))
-        shingles = self._minhash.shingle_set(F.col("chars"))
-        return chars.withColumn(f"{side}_set", shingles).drop("chars", f"{side}_text")
+        shingles = self._minhash.shingle_set(F.col(f"{side}_text"))
+        return rows.withColumn(f"{side}_set", shingles).drop(f"{side}_text")
 
 
 def _removals(suspects: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:

@@ -34,7 +34,7 @@ class MinHash:
         distinct = self._distinct_shingles_guess(F.col("line"))
         cutoff = (_CONTENDERS_PER_BIN * bins * float(1 << _RANK_BITS) / distinct).cast("long")
         shingles = (
-            lines.select("node", code_points(F.col("line")).alias("chars"), cutoff.alias("cutoff"))
+            lines.select("node", _code_points(F.col("line")).alias("chars"), cutoff.alias("cutoff"))
             .withColumn("at", F.explode(self._offsets(F.col("chars"))))
             .withColumn("hash", self._hash_at(F.col("chars"), F.col("at")))
         )
@@ -50,10 +50,14 @@ class MinHash:
             F.count_if("first").alias("copies"), F.array(*keys).alias("keys")
         )
 
-    def shingle_set(self, chars: Column) -> Column:
-        """The distinct 64-bit hashes of all shingles in a column of ``code_points``."""
-        hashes = F.transform(self._offsets(chars), lambda at: self._hash_at(chars, at))
-        return F.array_distinct(hashes)
+    def shingle_set(self, line: Column) -> Column:
+        """The distinct 64-bit hashes of all shingles of a line."""
+
+        def hashes(chars: Column) -> Column:
+            return F.transform(self._offsets(chars), lambda at: self._hash_at(chars, at))
+
+        # A binary column is copied each time it is read, but a function's argument is not.
+        return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
 
     def _offsets(self, chars: Column) -> Column:
         """Where each shingle starts. A line shorter than a shingle is one shingle."""
@@ -70,14 +74,14 @@ class MinHash:
         return F.length(line) / F.greatest(removed / self.shingle_chars, F.lit(1.0))
 
 
-def code_points(line: Column) -> Column:
-    """A text at four bytes a character, in which a shingle is found without counting up to it."""
-    return F.encode(line, "UTF-32")
-
-
 def jaccard_reaches(left: Column, right: Column, threshold: float) -> Column:
     """Whether two shingle sets have a Jaccard similarity of at least ``threshold``."""
     needed = threshold / (1 + threshold) * (F.size(left) + F.size(right)) - 1e-9
     return (F.least(F.size(left), F.size(right)) >= needed) & (
         F.size(F.array_intersect(left, right)) >= needed
     )
+
+
+def _code_points(line: Column) -> Column:
+    """A text at four bytes a character, in which a shingle is found without counting up to it."""
+    return F.encode(line, "UTF-32")
