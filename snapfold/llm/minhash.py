@@ -1,10 +1,13 @@
 """MinHash signatures, band keys and exact Jaccard similarity over lines' character shingles."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.functions.barriers import evaluated_once
+
 _CHAR_BYTES = 4
 _RANK_BITS = 24
 _CONTENDERS_PER_BIN = 3
@@ -26,29 +29,25 @@ class MinHash:
         """For each distinct ``node`` among rows of a ``line``: its ``copies`` and band ``keys``.
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). A shingle is hashed once, to a
-        bin and a rank. A bin's minimum is its lowest rank, or that of the nearest bin with any.
-        Only low ranks can win in a long line, so only those go on to the aggregation.
+        bin and a rank, and a bin's minimum is its lowest rank. The bins form ``band_rows`` rings, a
+        band takes one bin of each, and an empty bin borrows from the next one in its ring.
         """
-        size = self.bands * self.band_rows
-        bins = 1 << (size - 1).bit_length()
-        distinct = self._distinct_shingles_guess(F.col("line"))
-        cutoff = (_CONTENDERS_PER_BIN * bins * float(1 << _RANK_BITS) / distinct).cast("long")
-        shingles = (
-            lines.select("node", _code_points(F.col("line")).alias("chars"), cutoff.alias("cutoff"))
-            .withColumn("at", F.explode(self._offsets(F.col("chars"))))
-            .withColumn("hash", self._hash_at(F.col("chars"), F.col("at")))
-        )
-        first = F.col("at") == 1
-        contends = F.col("hash").bitwiseAND((1 << _RANK_BITS) - 1) < F.col("cutoff")
-        place = F.col("hash").bitwiseAND((bins << _RANK_BITS) - 1)
-        contenders = shingles.where(contends | first).select(
-            "node", first.alias("first"), place.alias("place")
-        )
-        minima = [F.min(F.col("place").bitwiseXOR(own << _RANK_BITS)) for own in range(size)]
-        keys = [F.xxhash64(F.lit(band), *minima[band :: self.bands]) for band in range(self.bands)]
-        return contenders.groupBy("node").agg(
-            F.count_if("first").alias("copies"), F.array(*keys).alias("keys")
+        bands = range(self.bands)
+        rings = [[f"bin_{row}_{band}" for band in bands] for row in range(self.band_rows)]
+        minima = (
+            F.expr(f"min(rank) FILTER (WHERE bin = {number})").alias(name)
+            for number, name in enumerate(chain(*rings))
         )
+        copies = F.count_if("first").alias("copies")
+        signed = self._contenders(lines).groupBy("node").agg(copies, *minima)
+
+        def key(band: int) -> Column:
+            filled = (F.coalesce(*ring[band:], *ring[:band]) for ring in rings)
+            return F.xxhash64(F.lit(band), *filled)
+
+        # Inlined into the aggregation, the keys make a method too long for the JVM to compile.
+        keys = evaluated_once(F.array(*map(key, bands)))
+        return signed.select("node", "copies", keys.alias("keys"))
 
     def shingle_set(self, line: Column) -> Column:
         """The distinct 64-bit hashes of all shingles of a line."""
@@ -59,6 +58,21 @@ class MinHash:
         # A binary column is copied each time it is read, but a function's argument is not.
         return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
 
+    def _contenders(self, lines: DataFrame) -> DataFrame:
+        """The ``bin`` and ``rank`` of every shingle whose rank is low enough to win in its line."""
+        bins = self.bands * self.band_rows
+        distinct = self._distinct_shingles_guess(F.col("line"))
+        cutoff = ((_CONTENDERS_PER_BIN * bins << _RANK_BITS) / (distinct + 1)).cast("long")
+        shingles = (
+            lines.select("node", _code_points(F.col("line")).alias("chars"), cutoff.alias("cutoff"))
+            .withColumn("at", F.explode(self._offsets(F.col("chars"))))
+            .withColumn("hash", self._hash_at(F.col("chars"), F.col("at")))
+        )
+        rank, first = F.col("hash").bitwiseAND((1 << _RANK_BITS) - 1), F.col("at") == 1
+        place = F.shiftrightunsigned("hash", _RANK_BITS) % bins
+        contenders = shingles.where((rank < F.col("cutoff")) | first)
+        return contenders.select("node", first, place, rank).toDF("node", "first", "bin", "rank")
+
     def _offsets(self, chars: Column) -> Column:
         """Where each shingle starts. A line shorter than a shingle is one shingle."""
         last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
