@@ -1,9 +1,12 @@
 """Remove lines that repeat across a corpus exactly or nearly, keeping one of each family."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.minhash import MinHash, jaccard_reaches
+from snapfold.functions.barriers import evaluated_once
+from snapfold.llm.minhash import MinHash, jaccard_reaches, parities, parities_allow
 from snapfold.llm.rows import document_key, named, packed
 from snapfold.llm.union_find import find_roots, graft, to_root
 from snapfold.operators.joins import broadcast_if_small
@@ -79,11 +82,11 @@ def dedup_lines(
 
 
 def _bucket_members(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines of each ``bucket``, a band key that several distinct lines have."""
+    """The lines of each ``bucket``, a band key that several have, with their earlier keys."""
     entries = signed.select("*", F.posexplode("keys").alias("band", "bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     members = entries.join(broadcast_if_small(scratch.table(shared)), "bucket", "left_semi")
-    earlier = F.slice("keys", 1, F.col("band")).alias("earlier_buckets")
+    earlier = F.slice("keys", 1, F.col("band")).alias("earlier")
     return scratch.table(members.select("bucket", "node", "copies", earlier))
 
 
@@ -99,48 +102,57 @@ def _suspects(
     return scratch.table(found.select("doc", "number", "node", text))
 
 
+@dataclass(frozen=True)
 class _Search:
     """Finds the components that comparing all lines of every bucket would give, with less work."""
 
-    def __init__(
-        self, texts: DataFrame, minhash: MinHash, threshold: float, scratch: Scratch
-    ) -> None:
-        self._texts = texts
-        self._minhash = minhash
-        self._similar = jaccard_reaches(F.col("left_set"), F.col("right_set"), threshold)
-        self._scratch = scratch
+    texts: DataFrame
+    minhash: MinHash
+    threshold: float
+    scratch: Scratch
 
     def roots(self, members: DataFrame) -> DataFrame:
-        """The root of every linked line."""
+        """The root of every linked line.
+
+        One comparison with its bucket's leader is all that a close variant needs. Further pairs are
+        looked for only in the buckets that still hold several components after that.
+        """
         followers = self._followers(members)
-        roots = find_roots(self._links_to_leaders(followers), self._scratch)
-        rooted = to_root(followers.withColumn("root", F.col("node")), "root", roots)
-        bridges = self._links_between_components(self._scratch.table(rooted))
-        return self._scratch.table(graft(roots, find_roots(bridges, self._scratch)))
+        led = followers.select("leader", "node").distinct()
+        roots = find_roots(self._links(led), self.scratch)
+        rooted = to_root(followers.drop("leader").withColumn("root", F.col("node")), "root", roots)
+        bridges = self._links(self._pairs_across_components(self.scratch.table(rooted)))
+        bridges = to_root(to_root(bridges, "left", roots), "right", roots)
+        return self.scratch.table(graft(roots, find_roots(bridges, self.scratch)))
 
     def _followers(self, members: DataFrame) -> DataFrame:
         """All members but each bucket's ``leader``: its most copied line, the likely original."""
         leader = F.max(F.struct("copies", "node"))["node"].alias("leader")
-        leaders = self._scratch.table(members.groupBy("bucket").agg(leader))
+        leaders = self.scratch.table(members.groupBy("bucket").agg(leader))
         led = members.join(broadcast_if_small(leaders), "bucket")
         return led.where(F.col("node") != F.col("leader"))
 
-    def _links_to_leaders(self, followers: DataFrame) -> DataFrame:
-        """One comparison per member, which is all that a family of close variants needs."""
-        pairs = followers.select("leader", "node").toDF("left", "right").distinct()
-        texts = self._with_text(self._with_text(pairs, "left"), "right")
-        sets = self._with_set(self._with_set(texts, "left"), "right")
-        # A filter would be pushed below the sets and build them again for each of its terms.
-        confirmed = F.explode(F.when(self._similar, F.array("right")))
-        return sets.select("left", confirmed.alias("right"))
-
-    def _links_between_components(self, rooted: DataFrame) -> DataFrame:
-        """Compare the lines outside a bucket's largest component with all others in the bucket.
+    def _pairs_across_components(self, rooted: DataFrame) -> DataFrame:
+        """Pair the lines outside a bucket's largest component with those they may be linked to.
 
-        A pair is compared inside the join, and only in the first bucket that it shares. A large
-        bucket is dealt into blocks, to each of which the lines from outside are copied.
+        Parities rule out the others inside the join, and a pair counts only in the first bucket
+        that it shares. A large bucket is dealt into blocks, each with a copy of the outside lines.
         """
-        unsettled = self._scratch.table(
+        members = self._unsettled(rooted)
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        one = members.where("outside").withColumn("block", every_block).alias("one")
+        other = members.withColumn("block", F.pmod("node", "blocks")).alias("other")
+        return (
+            one.join(other, ["bucket", "block"])
+            .where((F.col("one.root") < F.col("other.root")) | ~F.col("other.outside"))
+            .where(parities_allow(F.col("one.parity"), F.col("other.parity"), self.threshold))
+            .where(~F.arrays_overlap("one.earlier", "other.earlier"))
+            .select("one.node", "other.node")
+        )
+
+    def _unsettled(self, rooted: DataFrame) -> DataFrame:
+        """The members of the buckets with several components, and the ``parity`` of their lines."""
+        buckets = self.scratch.table(
             rooted.groupBy("bucket", "root")
             .count()
             .groupBy("bucket")
@@ -151,28 +163,25 @@ class _Search:
             )
             .where(F.col("components") > 1)
         )
-        members = rooted.join(broadcast_if_small(unsettled), "bucket")
+        members = rooted.join(broadcast_if_small(buckets), "bucket")
+        texts = self.texts.join(members.select("node").distinct(), "node")
+        sets = texts.select("node", self._set_of("line").alias("shingles"))
         members = members.withColumn("outside", F.col("root") != F.col("largest"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        left = self._side(members.where("outside"), "left", every_block)
-        right = self._side(members, "right", F.pmod("node", "blocks"))
-        once = (F.col("left_root") < F.col("right_root")) | ~F.col("right_outside")
-        once &= ~F.arrays_overlap("left_earlier", "right_earlier")
-        same_block = [F.col(f"left_{key}") == F.col(f"right_{key}") for key in ("bucket", "block")]
-        links = left.join(right, [*same_block, F.when(once, self._similar)])
-        return links.select("left_root", "right_root").toDF("left", "right")
-
-    def _side(self, members: DataFrame, side: str, block: Column) -> DataFrame:
-        names = [f"{side}_{name}" for name in ("bucket", "block", "root", "outside", "earlier")]
-        chosen = members.select("node", "bucket", block, "root", "outside", "earlier_buckets")
-        return self._with_set(self._with_text(chosen.toDF(side, *names), side), side)
-
-    def _with_text(self, rows: DataFrame, side: str) -> DataFrame:
-        return rows.join(self._texts.toDF(side, f"{side}_text"), side)
-
-    def _with_set(self, rows: DataFrame, side: str) -> DataFrame:
-        shingles = self._minhash.shingle_set(F.col(f"{side}_text"))
-        return rows.withColumn(f"{side}_set", shingles).drop(f"{side}_text")
+        return self.scratch.table(members.join(parities(sets), "node"))
+
+    def _links(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs of nodes whose exact similarity reaches the threshold."""
+        sides = "left", "right"
+        pairs = pairs.toDF(*sides)
+        for side in sides:
+            pairs = pairs.join(self.texts.toDF(side, f"{side}_line"), side)
+        sets = pairs.withColumns({f"{side}_set": self._set_of(f"{side}_line") for side in sides})
+        similar = jaccard_reaches(F.col("left_set"), F.col("right_set"), self.threshold)
+        judged = sets.select(*sides, evaluated_once(similar).alias("similar"))
+        return judged.where("similar").drop("similar")
+
+    def _set_of(self, line: str) -> Column:
+        return self.minhash.shingle_set(F.col(line))
 
 
 def _removals(suspects: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:

@@ -11,6 +11,7 @@ from snapfold.functions.barriers import evaluated_once
 _CHAR_BYTES = 4
 _RANK_BITS = 24
 _CONTENDERS_PER_BIN = 3
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class MinHash:
     band_rows: int = 4
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
-        """For each distinct ``node`` among rows of a ``line``: its ``copies`` and band ``keys``.
+        """For each distinct ``node`` of a ``line``: its ``copies`` and its band ``keys``.
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). A shingle is hashed once, to a
         bin and a rank, and a bin's minimum is its lowest rank. The bins form ``band_rows`` rings, a
@@ -90,10 +91,34 @@ class MinHash:
 
 def jaccard_reaches(left: Column, right: Column, threshold: float) -> Column:
     """Whether two shingle sets have a Jaccard similarity of at least ``threshold``."""
-    needed = threshold / (1 + threshold) * (F.size(left) + F.size(right)) - 1e-9
-    return (F.least(F.size(left), F.size(right)) >= needed) & (
-        F.size(F.array_intersect(left, right)) >= needed
+    unshared = 2 * F.size(F.array_except(left, right)) + F.size(right) - F.size(left)
+    return unshared <= _allowance(F.size(left) + F.size(right), threshold)
+
+
+def parities(sets: DataFrame) -> DataFrame:
+    """For each ``node``, the ``parity`` of its ``shingles`` in 1,024 classes, then their number."""
+    bits = sets.select("node", F.explode_outer("shingles").alias("hash")).selectExpr(
+        "node", "shiftleft(1L, int(hash & 63)) AS bit", f"(hash >>> 6) % {_PARITY_WORDS} AS word"
     )
+    words = (F.expr(f"bit_xor(bit) FILTER (WHERE word = {own})") for own in range(_PARITY_WORDS))
+    parity = F.array(*map(F.zeroifnull, words), F.count("*"))
+    return bits.groupBy("node").agg(parity.alias("parity"))
+
+
+def parities_allow(left: Column, right: Column, threshold: float) -> Column:
+    """False only for sets below the threshold.
+
+    Each unequal parity proves a shingle that they don't share, as does each that one has more.
+    """
+    sizes = left[_PARITY_WORDS], right[_PARITY_WORDS]
+    allowance = _allowance(sizes[0] + sizes[1], threshold)
+    unequal = sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(_PARITY_WORDS))
+    return (F.abs(sizes[0] - sizes[1]) <= allowance) & (unequal <= allowance)
+
+
+def _allowance(both: Column, threshold: float) -> Column:
+    """How many shingles two sets of this total size may not share and still reach the threshold."""
+    return both * ((1 - threshold) / (1 + threshold)) + 1e-6
 
 
 def _code_points(line: Column) -> Column:
