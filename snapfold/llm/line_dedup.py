@@ -14,7 +14,7 @@ from snapfold.sources.workspace import Scratch, materialize
 
 LINE_COLUMNS = ("n_lines", "n_removed", "removed_lines")
 
-_BLANKS = " \t\r\f\v"
+_BLANKS = b" \t\r\f\v"
 _BLOCK_ROWS = 256
 
 
@@ -46,15 +46,11 @@ def dedup_lines(
         document_key(id_col, text_col),
         named(text_col).alias("text"),
     )
-    lines = (
-        rows.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
-        .where(F.col("line") != "")
-        .withColumn("line", F.lower("line"))
-        .withColumn("node", F.xxhash64("line"))
-    )
+    lines = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.withColumn("node", F.xxhash64("line"))
+    filled = lines.where(_trimmed() != "").withColumn("line", F.lower(_trimmed()))
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        signed = scratch.table(minhash.band_keys(lines))
+        signed = scratch.table(minhash.band_keys(filled))
         members = _bucket_members(signed, scratch)
         suspects = _suspects(lines, signed, members, scratch)
         scratch.release(signed)
@@ -81,6 +77,11 @@ def dedup_lines(
     return unpacked.select(*own, *LINE_COLUMNS)
 
 
+def _trimmed() -> Column:
+    """Trimming bytes looks only at a line's ends, where trimming characters indexes all of it."""
+    return F.btrim(F.col("line").cast("binary"), F.lit(_BLANKS)).cast("string")
+
+
 def _bucket_members(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines of each ``bucket``, a band key that several have, with their earlier keys."""
     entries = signed.select("*", F.posexplode("keys").alias("band", "bucket"))
@@ -97,7 +98,7 @@ def _suspects(
     repeated = signed.where(F.col("copies") > 1).select("node", F.lit(False).alias("compared"))
     both = repeated.union(members.select("node", F.lit(True)))
     nodes = scratch.table(both.groupBy("node").agg(F.bool_or("compared").alias("compared")))
-    text = F.when(F.col("compared"), F.col("line")).alias("line")
+    text = F.when(F.col("compared"), F.lower(_trimmed())).alias("line")
     found = lines.join(broadcast_if_small(nodes), "node")
     return scratch.table(found.select("doc", "number", "node", text))
 

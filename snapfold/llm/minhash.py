@@ -62,10 +62,11 @@ class MinHash:
     def _contenders(self, lines: DataFrame) -> DataFrame:
         """The ``bin`` and ``rank`` of every shingle whose rank is low enough to win in its line."""
         bins = self.bands * self.band_rows
-        distinct = self._distinct_shingles_guess(F.col("line"))
+        distinct = self._distinct_shingles_guess(F.col("line"), F.col("chars"))
         cutoff = ((_CONTENDERS_PER_BIN * bins << _RANK_BITS) / (distinct + 1)).cast("long")
         shingles = (
-            lines.select("node", _code_points(F.col("line")).alias("chars"), cutoff.alias("cutoff"))
+            lines.withColumn("chars", _code_points(F.col("line")))
+            .withColumn("cutoff", cutoff)
             .withColumn("at", F.explode(self._offsets(F.col("chars"))))
             .withColumn("hash", self._hash_at(F.col("chars"), F.col("at")))
         )
@@ -82,11 +83,12 @@ class MinHash:
     def _hash_at(self, chars: Column, offset: Column) -> Column:
         return F.xxhash64(F.substring(chars, offset, self.shingle_chars * _CHAR_BYTES))
 
-    def _distinct_shingles_guess(self, line: Column) -> Column:
-        """A line's length over the repeats of its middle shingle: low if it is periodic."""
-        middle = F.substring(line, (F.length(line) / 2).cast("int"), self.shingle_chars)
-        removed = F.octet_length(line) - F.octet_length(F.replace(line, middle))
-        return F.length(line) / F.greatest(removed / self.shingle_chars, F.lit(1.0))
+    def _distinct_shingles_guess(self, line: Column, chars: Column) -> Column:
+        """A line's length over the repeats of a few bytes in its middle: low if it is periodic."""
+        size = F.octet_length(line)
+        middle = F.substring(line.cast("binary"), F.shiftright(size, 1), self.shingle_chars)
+        removed = size - F.octet_length(F.replace(line, middle.cast("string")))
+        return F.length(chars) / _CHAR_BYTES / F.greatest(removed / self.shingle_chars, F.lit(1.0))
 
 
 def jaccard_reaches(left: Column, right: Column, threshold: float) -> Column:
