@@ -109,9 +109,7 @@ def close_pairs(
     points: np.ndarray, field: Field, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of pairs within ``max_distance``, among them all within the field's reach."""
-    rows, leaves = VantageTree.fit(points, field, _LEAF_ROWS).route(points)
-    order = np.argsort(leaves)
-    for leaf in np.split(rows[order], np.flatnonzero(np.diff(leaves[order])) + 1):
+    for leaf in _leaves(np.arange(len(points)), points, field):
         step = max(1, _COMPARISONS_AT_ONCE // max(1, len(leaf)))
         for start in range(0, len(leaf), step):
             some, rest = leaf[start : start + step], leaf[start:]
@@ -120,6 +118,15 @@ def close_pairs(
             yield some[left[left < right]], rest[right[left < right]]
 
 
+def _leaves(rows: np.ndarray, points: np.ndarray, field: Field) -> Iterator[np.ndarray]:
+    """The rows in each leaf of a tree that is grown depth first, so that it is never held whole."""
+    if len(rows) > _LEAF_ROWS and (split := _best_split(points, field)):
+        for branch in field.branches(points, *split):
+            yield from _leaves(rows[branch], points[branch], field)
+    else:
+        yield rows
+
+
 def _best_split(points: np.ndarray, field: Field) -> tuple[np.uint64, int] | None:
     """The vantage point, of a few tried, and the boundary that leave the fewest pairs."""
     best, fewest = None, _USEFUL_SPLIT * len(points) ** 2
