@@ -49,9 +49,9 @@ def find_leaks(
     ``benchmark`` has the columns ``item_id`` and ``text``. A leak names the item and gives the
     ``similarity``, ``start_word`` and ``n_words`` of its best window, the earliest among equals.
 
-    Windows start at every word. A document shorter than an item is one window, and an item shorter
-    than a shingle is one shingle. A window is passed over only if too few of its shingles occur in
-    any item of its size for it to reach the threshold, which loses no leak.
+    Windows start at every word, however long the text. A document shorter than an item is one
+    window, and an item shorter than a shingle is one shingle. A window is passed over only if too
+    few of its shingles occur in items of its size to reach the threshold, which loses no leak.
 
     Null and wordless texts match nothing, in either table. Repeated rows get equal results, and
     null ids pass through. Other columns are ignored. An empty benchmark leaves every document

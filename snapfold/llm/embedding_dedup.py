@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.binary_codes import CodeIndex, fit_index, unit
-from snapfold.llm.rows import named
+from snapfold.llm.rows import hashed_sample, named
 from snapfold.llm.tiles import Tile, into_tiles, search_tiles
 from snapfold.llm.union_find import LocalForest, find_roots, with_component_ids
 from snapfold.operators.joins import broadcast_if_small
@@ -60,7 +60,7 @@ def embedding_groups(
         distinct = rows.where(F.col("node").isNotNull()).groupBy("node", "space", "vector")
         nodes, total = scratch.counted(distinct.agg(F.count("*").alias("copies")))
 
-        sample = nodes.orderBy("node").limit(sample_rows).select("vector").toArrow()["vector"]
+        sample = hashed_sample(nodes, ["node"], sample_rows, total).toArrow()["vector"]
         key_bits = min(_MAX_KEY_BITS, total.bit_length() + _SPARE_KEY_BITS)
         indexes = {
             vectors.shape[1]: fit_index(unit(vectors), key_bits, threshold, recall, seed)

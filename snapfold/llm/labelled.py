@@ -1,11 +1,12 @@
 """Hold out labelled texts, and draw the bounded sample of the rest that a model is fitted on."""
 
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.rows import named, utf8
+from snapfold.llm.rows import hashed_sample, named, utf8
 from snapfold.sources.workspace import Scratch
 
 
@@ -52,13 +53,12 @@ def labelled_sample(
         .agg(F.max("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "left_semi")
     )
-    counts = dict(known.groupBy("label").count().collect())
-    zeros, ones = (
-        known.where(F.col("label") == label)
-        .orderBy(F.xxhash64("id"))
-        .limit(rows_per_class)
-        .withColumn("weight", F.lit(max(1.0, counts.get(label, 0) / rows_per_class)))
-        for label in (0, 1)
-    )
-    drawn = texts.join(F.broadcast(zeros.union(ones)), "id")
+    counts = Counter(dict(known.groupBy("label").count().collect()))
+
+    def draw(label: int) -> DataFrame:
+        own = known.where(F.col("label") == label)
+        chosen = hashed_sample(own, ["id"], rows_per_class, counts[label])
+        return chosen.withColumn("weight", F.lit(max(1.0, counts[label] / rows_per_class)))
+
+    drawn = texts.join(F.broadcast(draw(0).union(draw(1))), "id")
     return drawn.groupBy("id", "label", "weight").agg(F.min("text").alias("text")).drop("id")

@@ -42,8 +42,9 @@ def mix_sources(
     number of this ``copy`` from 1, and the ``shuffle_key`` by which all rows are sorted. Counts and
     order come from hashes of the seed, id and text, so partitioning and retries don't change them.
 
-    Null is a source like any other. Rows equal in id and text draw the same count. Input columns
-    named like the appended ones are replaced, and an empty table stays empty.
+    Null is a source or id like any other; long texts are copied whole. Rows equal in id and text
+    draw alike and tie in the order. Input columns named like the appended ones are replaced, and an
+    empty table stays empty.
     """
     if not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("Weights and epochs must be finite and not negative.")

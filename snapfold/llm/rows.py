@@ -1,6 +1,6 @@
 """Carry a caller's rows through an operator, whatever their other columns are called."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,3 +44,13 @@ def utf8(text_col: str) -> Column:
 def decoded(texts: pa.Array) -> Iterator[str]:
     """The texts of a ``utf8`` column, one at a time. Invalid bytes become U+FFFD."""
     return (text.as_py().decode(errors="replace") for text in texts)
+
+
+def hashed_sample(rows: DataFrame, keys: Sequence[str], size: int, total: int) -> DataFrame:
+    """The ``size`` rows whose keys have the least hashes, of a table with ``total`` rows.
+
+    A filter first drops the rows that have no chance, so the task that picks the final ones gets
+    about twice their number however many partitions there are.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+    return rows.where(draw * total < 2 * size + 100).orderBy(draw).limit(size)

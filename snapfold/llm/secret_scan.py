@@ -65,9 +65,9 @@ def scan_secrets(
     within a kind. Spans of kind ``owned`` are added for other live tokens. Secrets are hashed
     before any shuffle, so none reaches an intermediate table or the result.
 
-    Null and empty texts have no spans. Null is one owner, and one repository of its owner. Repeated
-    rows get equal spans and raise no count. Other columns are ignored, and an empty table gives an
-    empty result.
+    Null and empty texts have no spans, and long ones are scanned whole. Null is one owner, and one
+    repository of its owner; null ids pass through. Repeated rows get equal spans and raise no
+    count. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = docs.select(
         document_key(id_col, text_col),

@@ -34,9 +34,9 @@ def assign_shards(
     and rows. The texts are not shuffled unless the directory is too large to broadcast.
 
     Rows with equal keys, null ones included, share a shard if they fit into one. If not, they are
-    numbered and dealt over overflow shards, whose ids are negative. Only a shard of one row can
-    exceed the limit. A null text has no bytes. Input columns named like the appended ones are
-    replaced, and an empty table stays empty.
+    numbered and dealt over overflow shards, whose ids are negative. A text that alone exceeds the
+    limit stays whole in a shard of its own. A null text has no bytes. Input columns named like the
+    appended ones are replaced, and an empty table stays empty.
     """
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.rows import document_key, packed, utf8
+from snapfold.llm.rows import document_key, hashed_sample, packed, utf8
 from snapfold.llm.tiles import Tile, into_tiles, search_tiles
 from snapfold.llm.union_find import find_roots, with_component_ids
 from snapfold.llm.vantage import VantageTree, fields_for, spanning_links
@@ -21,7 +21,7 @@ from snapfold.sources.workspace import Scratch, materialize
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARD_ROWS = 32_768
-SAMPLE_ROWS = 250_000
+SAMPLE_ROWS = 1_000_000
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
@@ -47,9 +47,9 @@ def simhash_groups(
     overlapping shards of about ``shard_rows``, and each shard is searched with a tree of its own.
     A shard that stays crowded is searched in tiles. The sample affects speed, never the result.
 
-    Null and blank texts have fingerprint zero and link like any other. Repeated rows get equal
-    results. A null id names no component. Other columns are ignored, and an empty table gives an
-    empty result.
+    Null and blank texts have fingerprint zero and link like any other; long ones are read whole.
+    Repeated rows get equal results. A null id names no component. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     with Scratch(docs.sparkSession, "simhash") as scratch:
         members = scratch.table(_fingerprints(docs, shingle_words, id_col, text_col))
@@ -129,7 +129,7 @@ def _grouped(
     nodes, total = scratch.counted(members.select("node").distinct())
     # A corpus too large for the sample to tell that many shards apart gets larger ones.
     shard_rows = max(shard_rows, math.ceil(total * _SAMPLE_PER_SHARD / sample_rows))
-    drawn = nodes.orderBy(F.xxhash64("node")).limit(total * _SAMPLE_PER_SHARD // shard_rows)
+    drawn = hashed_sample(nodes, ["node"], total * _SAMPLE_PER_SHARD // shard_rows, total)
     sample = drawn.toArrow()["node"].to_numpy().view(np.uint64)
     fields = fields_for(max_distance)
     trees = [VantageTree.fit(sample, field, _SAMPLE_PER_SHARD) for field in fields]

@@ -35,14 +35,14 @@ def cues_of(token: str) -> list[str]:
 
 
 def tagged_passages(sample: DataFrame, scratch: Scratch) -> DataFrame:
-    """Short distinct passages with ``tokens`` and ``tags``, from rows of ``text`` and ``label``.
+    """Short passages with ``tokens`` and ``tags``, from rows of ``text`` and ``label``.
 
     There is one around every token that shares a cue with a toxic word, in clean documents too, so
     that a tagger also learns the harmless words that look like toxic ones.
     """
     telling, similar = _find_cues(sample, scratch)
     cut = partial(_cut_passages, telling=telling, similar=similar)
-    return sample.mapInArrow(cut, "tokens array<string>, tags array<int>").distinct()
+    return sample.mapInArrow(cut, "tokens array<string>, tags array<int>")
 
 
 def _find_cues(sample: DataFrame, scratch: Scratch) -> tuple[set[str], set[str]]:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from snapfold.llm.crf import Crf, fit_crf
 from snapfold.llm.labelled import labelled_sample
-from snapfold.llm.rows import decoded, named, utf8
+from snapfold.llm.rows import decoded, hashed_sample, named, utf8
 from snapfold.llm.token_labels import CACHED_WORDS, WORD, cues_of, tagged_passages
 from snapfold.sources.workspace import Scratch
 
@@ -41,15 +41,17 @@ class ToxicityModel:
 def fit_on_tokens(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
     """Fit the tagger on at most ``max_passages`` rows of ``tokens`` and their 0 or 1 ``tags``.
 
-    Rows with nulls, other tags or lists of unequal length are ignored.
+    Repeated rows count once. Rows with nulls, other tags or lists of unequal length are ignored.
     """
     usable = passages.select("tokens", "tags").where(
         (F.size("tokens") == F.size("tags"))
         & F.forall("tokens", lambda token: token.isNotNull())
         & F.forall("tags", lambda tag: tag.isin(0, 1))
     )
-    drawn = usable.orderBy(F.xxhash64("tokens", "tags")).limit(max_passages).collect()
-    tokens, tags = [row.tokens for row in drawn], [row.tags for row in drawn]
+    with Scratch(passages.sparkSession, "passages") as scratch:
+        distinct, total = scratch.counted(usable.distinct())
+        drawn = hashed_sample(distinct, distinct.columns, max_passages, total).toArrow()
+    tokens, tags = drawn["tokens"].to_pylist(), drawn["tags"].to_pylist()
     return ToxicityModel(fit_crf(tokens, tags, cues_of))
 
 

@@ -54,9 +54,10 @@ def write_pages(
     Of pages with one payload of ``min_revisit_bytes`` or more, the one with the least id is a
     response and the others revisit it without the payload.
 
-    Null html is an empty payload and a null URL is ``about:blank``; line breaks in a URL are
-    percent-encoded. A page with a null id is always a response. Repeated rows give repeated
-    records. Other columns are ignored, and an empty table gives an archive without records.
+    Null html is an empty payload, and no payload is cut short. A null URL is ``about:blank``, and
+    line breaks in one are percent-encoded. A page with a null id is always a response, and so are
+    pages that tie for the least id. Repeated rows give repeated records. Other columns are ignored,
+    and an empty table gives an archive without records.
     """
     payload = text_or_empty(html_col)
     rows = pages.select(
