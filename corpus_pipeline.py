@@ -5,6 +5,9 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 whatever they are called, and turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from snapfold.llm.decontamination import drop_contaminated
 from snapfold.llm.labelled import QUALITY_FOLD
 from snapfold.llm.mixing import mix_sources
 from snapfold.llm.quality import drop_low_quality, fit_quality_model
-from snapfold.llm.sharding import SHARD_COLUMNS, assign_shards, gather_shards
+from snapfold.llm.sharding import SHARD_COLUMNS, assign_shards, gather_shards, write_shards
 from snapfold.llm.simhash_dedup import drop_near_duplicates
 from snapfold.operators.ordering import place_in_file
 from snapfold.sources.tables import Tables
@@ -82,3 +85,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if read is not source:
                 scratch.release(read)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards. Master and resources come from ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    write_shards(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
