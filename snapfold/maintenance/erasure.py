@@ -1,5 +1,6 @@
 """Erase account holders' names from the journal and the snapshots, in place, keeping all keys."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -19,10 +20,12 @@ from snapfold.sources.journal import LINE_POSITION, Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.workspace import Scratch
 
+log = logging.getLogger(__name__)
+
 NAME_FIELDS = ("customer_first_name", "customer_last_name")
 
 _STAGING = "_erasure"
-_STAGED = "_STAGED"
+_STAGED, _RESTORED = "_STAGED", "_RESTORED"
 _NAMED_STRING = r'("customer_(?:first|last)_name"\s*:\s*)"(?:[^"\\]++|\\.)*+"'
 
 
@@ -66,7 +69,7 @@ class _DatedFolders:
 
     def erase(self, ids: DataFrame) -> None:
         """Rewrite the folders that hold a name of one of the ids."""
-        self._finish_stopped_runs()
+        self._finish_stopped_runs(ids)
         due = F.col("listed") & F.coalesce(*NAME_FIELDS).isNotNull()
         found = look_up(self.read(self.root, None), ids, ["id"], "listed").where(due)
         if not (days := [row[0] for row in found.select(self.day).distinct().collect()]):
@@ -82,15 +85,18 @@ class _DatedFolders:
         self._put(self.read(staged, days), days, staged, self.root)
         own.remove(self.spark, [staged])
 
-    def _finish_stopped_runs(self) -> None:
+    def _finish_stopped_runs(self, ids: DataFrame) -> None:
+        """Restore what earlier runs lost, and erase the ids from the rows they staged as well."""
         for name in filesystem.list_names(self.spark, self.root, f"{_STAGING}-*"):
             staged = f"{self.root}/{name}"
-            if filesystem.has_marker(self.spark, staged, _STAGED):
+            marks = filesystem.list_names(self.spark, staged, "_*")
+            if _STAGED in marks and _RESTORED not in marks:
                 days = dated.list_days(self.spark, staged)
                 lost = [day for day in days if self._is_lost(day, staged)]
                 self._put(self.read(staged, lost), lost, staged, self.root)
-            # The staged rows may hold names that this run is to erase.
-            filesystem.write_folder(self.spark.range(0), staged)
+                filesystem.leave_marker(self.spark, staged, _RESTORED)
+            replace(self, root=staged).erase(ids)
+            log.warning("A stopped run left %s behind, which is no longer needed.", staged)
 
     def _put(self, rows: DataFrame, days: Sequence[date], source: str, target: str) -> None:
         self.write(rows, target)

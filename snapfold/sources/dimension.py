@@ -50,7 +50,11 @@ def replace_dimension(rows: DataFrame, path: str) -> None:
     parent, label = _staging_place(spark, path)
     own = filesystem.OwnFolders()
     staged = own.claim(spark, f"{parent}/{label}={time.time_ns()}")
-    filesystem.write_folder(rows, staged)
+    try:
+        filesystem.write_folder(rows, staged)
+    except Exception:
+        own.remove(spark, [staged])
+        raise
     filesystem.write_folder(spark.read.schema(rows.schema).parquet(staged), path)
     own.remove(spark, [staged])
 

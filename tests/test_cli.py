@@ -7,7 +7,6 @@ import pytest
 
 from snapfold.catalog import named_queries
 from snapfold.cli import main
-from snapfold.plans.standard_plans import standard_plans
 from snapfold.schema import SNAPSHOT
 from snapfold.sources.filesystem import write_folder
 from snapfold.sources.literals import from_rows

@@ -57,7 +57,8 @@ def test_a_takeover_leaves_inherited_versions_alone_and_repeats(spark, odd_table
 
 
 def test_a_dry_run_is_sorted_and_writes_nothing(spark, paths):
-    write_day(paths.journal, may(3), [{"id": key, "subscription": "Fir"} for key in (3, 2, None, 2)])
+    lines = [{"id": key, "subscription": "Fir"} for key in (3, 2, None, 2)]
+    write_day(paths.journal, may(3), lines)
     before = files_under(Path(paths.journal).parent)
     actions = [(row.id, row.row_action) for row in dry_run(spark, paths).collect()]
     assert actions == [(None, "inserted"), (2, "superseded"), (2, "replaced"), (3, "inserted")]
@@ -115,4 +116,6 @@ def test_an_erasure_that_stopped_with_a_version_gone_is_finished(spark, paths, m
 
     names = SnapshotStore(spark, paths.snapshots).history().select("id", "customer_last_name")
     assert bag(names) == {(1, None): 2, (2, None): 2}
-    assert not list(Path(paths.snapshots).glob("_erasure-*/date=*"))
+    [leftover] = Path(paths.snapshots).glob("_erasure-*")
+    staged = SnapshotStore(spark, str(leftover)).history()
+    assert set(bag(staged.select("customer_last_name"))) == {(None,)}
