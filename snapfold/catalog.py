@@ -44,7 +44,8 @@ def equivalent_sql(query: Query) -> str | None:
 
     The statements are written for clarity, not speed, and serve the tests as a second opinion.
     """
-    statement = _read_sql(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    statement = _read_sql(package, query.__name__) if package else None
     if statement is None:
         return None
     parsed_lines = _read_sql("snapfold.sources", "parsed_lines")
