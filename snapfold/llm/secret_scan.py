@@ -53,9 +53,9 @@ def scan_secrets(
 ) -> DataFrame:
     """For each input row, its id and the ``spans`` of its secrets, ordered by start and kind.
 
-    A span has the ``start`` and exclusive ``end`` of the whole match in code points, its ``kind``,
-    the SHA-256 ``candidate`` of the secret itself, the distinct ``owners`` and ``repositories`` in
-    the whole corpus that hold this secret, and a ``verdict``:
+    A span has the ``start`` and exclusive ``end`` of the whole match in code points, and its
+    ``kind``. The secret itself runs from ``secret_start`` and has the SHA-256 ``candidate``. The
+    distinct ``owners`` and ``repositories`` in the whole corpus that hold it give the ``verdict``:
 
     - ``example`` if ``example_owners`` hold it, or several owners in ``example_repositories``;
     - ``placeholder`` if it says that it is one or has too few different characters;
@@ -80,7 +80,8 @@ def scan_secrets(
     )
     verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
     kind = F.lit([kind.name for kind in _KINDS])[F.col("rank")].alias("kind")
-    span = F.struct("start", "rank", "end", kind, "candidate", "owners", "repositories", "verdict")
+    of_secret = "secret_start", "candidate", "owners", "repositories", "verdict"
+    span = F.struct("start", "rank", "end", kind, *of_secret)
     in_order = F.transform(F.sort_array(F.collect_set(span)), lambda each: each.dropFields("rank"))
 
     with Scratch(docs.sparkSession, "secret-scan") as scratch:
@@ -115,7 +116,8 @@ def _candidates(rows: DataFrame) -> DataFrame:
         .withColumn("has_shape", F.min("rank").over(same_secret) < len(BASE_KINDS))
         .where((F.col("rank") < len(BASE_KINDS)) | ~F.col("has_shape"))
         .withColumn("start", F.col("end") - F.col("length"))
-        .select(*place, "rank", "start", "end", "candidate", "random")
+        .withColumn("secret_start", F.col("end") - F.col("secret_length"))
+        .select(*place, "rank", "start", "secret_start", "end", "candidate", "random")
     )
 
 
@@ -133,6 +135,7 @@ def _pieces(kind: Kind, rank: int) -> Column:
             F.length(pair["gap"]).alias("gap"),
             F.length(match).alias("length"),
             value.alias("value"),
+            F.length(value).alias("secret_length"),
             (F.length(value) >= kind.min_length).alias("long_enough"),
         )
 

@@ -66,6 +66,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert found[30] == [("assign", 0, 34, 2, 10, "example")]
     assert found[40] == [("assign", 0, 17, 1, 1, "placeholder")]
     assert found[3] == found[41] == []
+    assert {row.spans[0].secret_start for row in scanned if row.doc_id < 3} == {len("token=")}
 
 
 def test_an_empty_table(spark):
