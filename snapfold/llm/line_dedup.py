@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.barriers import evaluated_once
@@ -83,12 +83,10 @@ def _trimmed() -> Column:
 
 
 def _bucket_members(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines of each ``bucket``, a band key that several have, with their earlier keys."""
-    entries = signed.select("*", F.posexplode("keys").alias("band", "bucket"))
+    """The lines of each ``bucket``, a band key that several distinct lines have."""
+    entries = signed.select("node", "copies", F.explode("keys").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = entries.join(broadcast_if_small(scratch.table(shared)), "bucket", "left_semi")
-    earlier = F.slice("keys", 1, F.col("band")).alias("earlier")
-    return scratch.table(members.select("bucket", "node", "copies", earlier))
+    return scratch.table(entries.join(broadcast_if_small(scratch.table(shared)), "bucket"))
 
 
 def _suspects(
@@ -152,7 +150,7 @@ class _Search:
         )
 
     def _unsettled(self, rooted: DataFrame) -> DataFrame:
-        """The members of the buckets with several components, and the ``parity`` of their lines."""
+        """The members of buckets with several components, with their parity and earlier buckets."""
         buckets = self.scratch.table(
             rooted.groupBy("bucket", "root")
             .count()
@@ -168,7 +166,10 @@ class _Search:
         texts = self.texts.join(members.select("node").distinct(), "node")
         sets = texts.select("node", self._set_of("line").alias("shingles"))
         members = members.withColumn("outside", F.col("root") != F.col("largest"))
-        return self.scratch.table(members.join(parities(sets), "node"))
+        members = members.join(parities(sets), "node")
+        before = Window.partitionBy("node").orderBy("bucket").rowsBetween(-self.minhash.bands, -1)
+        earlier = F.collect_list("bucket").over(before)
+        return self.scratch.table(members.withColumn("earlier", earlier))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs of nodes whose exact similarity reaches the threshold."""
