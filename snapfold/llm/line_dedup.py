@@ -1,5 +1,6 @@
 """Remove lines that repeat across a corpus exactly or nearly, keeping one of each family."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,13 +10,16 @@ from snapfold.functions.barriers import evaluated_once
 from snapfold.llm.minhash import MinHash, jaccard_reaches, parities, parities_allow
 from snapfold.llm.rows import document_key, named, packed
 from snapfold.llm.union_find import find_roots, graft, to_root
-from snapfold.operators.joins import broadcast_if_small
+from snapfold.operators.joins import broadcast_if_small, estimated_bytes
 from snapfold.sources.workspace import Scratch, materialize
 
 LINE_COLUMNS = ("n_lines", "n_removed", "removed_lines")
 
 _BLANKS = b" \t\r\f\v"
 _BLOCK_ROWS = 256
+_INPUT_BYTES_PER_FILE = 512 << 20
+
+_Store = Callable[[DataFrame], DataFrame]
 
 
 def dedup_lines(
@@ -50,9 +54,10 @@ def dedup_lines(
     lines = lines.withColumn("node", F.xxhash64("line"))
     filled = lines.where(_trimmed() != "").withColumn("line", F.lower(_trimmed()))
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        signed = scratch.table(minhash.band_keys(filled))
-        members = _bucket_members(signed, scratch)
-        suspects = _suspects(lines, signed, members, scratch)
+        store = _in_few_files(docs, scratch)
+        signed = store(minhash.band_keys(filled))
+        members = _bucket_members(signed, store)
+        suspects = _suspects(lines, signed, members, store)
         scratch.release(signed)
         texts = suspects.where(F.col("line").isNotNull()).select("node", "line").distinct()
         search = _Search(scratch.table(texts), minhash, threshold, scratch)
@@ -77,28 +82,33 @@ def dedup_lines(
     return unpacked.select(*own, *LINE_COLUMNS)
 
 
+def _in_few_files(docs: DataFrame, scratch: Scratch) -> _Store:
+    """Store tables that are far smaller than the texts without a tiny file for every task."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    files = min(max(cores, estimated_bytes(docs) // _INPUT_BYTES_PER_FILE), 2**31 - 1)
+    return lambda rows: scratch.table(rows.coalesce(files))
+
+
 def _trimmed() -> Column:
     """Trimming bytes looks only at a line's ends, where trimming characters indexes all of it."""
     return F.btrim(F.col("line").cast("binary"), F.lit(_BLANKS)).cast("string")
 
 
-def _bucket_members(signed: DataFrame, scratch: Scratch) -> DataFrame:
+def _bucket_members(signed: DataFrame, store: _Store) -> DataFrame:
     """The lines of each ``bucket``, a band key that several distinct lines have."""
     entries = signed.select("node", "copies", F.explode("keys").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return scratch.table(entries.join(broadcast_if_small(scratch.table(shared)), "bucket"))
+    return store(entries.join(broadcast_if_small(store(shared)), "bucket"))
 
 
-def _suspects(
-    lines: DataFrame, signed: DataFrame, members: DataFrame, scratch: Scratch
-) -> DataFrame:
+def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame, store: _Store) -> DataFrame:
     """Every place of a line that repeats or shares a bucket. Only the latter keep their text."""
     repeated = signed.where(F.col("copies") > 1).select("node", F.lit(False).alias("compared"))
     both = repeated.union(members.select("node", F.lit(True)))
-    nodes = scratch.table(both.groupBy("node").agg(F.bool_or("compared").alias("compared")))
+    nodes = store(both.groupBy("node").agg(F.bool_or("compared").alias("compared")))
     text = F.when(F.col("compared"), F.lower(_trimmed())).alias("line")
     found = lines.join(broadcast_if_small(nodes), "node")
-    return scratch.table(found.select("doc", "number", "node", text))
+    return store(found.select("doc", "number", "node", text))
 
 
 @dataclass(frozen=True)
