@@ -17,11 +17,15 @@ from snapfold.sources import filesystem
 
 _BUCKET_BYTES = 256 * 1024 * 1024
 
+# Spark reports exabytes for a table whose size it does not know.
+_UNKNOWN_BYTES = 1 << 56
+
 
 def bucket_count(rows: DataFrame) -> int:
     """Enough buckets for a table of this size to fill the cluster with tasks of a handy size."""
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BUCKET_BYTES)
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    needed = size // _BUCKET_BYTES if size < _UNKNOWN_BYTES else 0
+    wanted = max(spark.sparkContext.defaultParallelism, needed)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 

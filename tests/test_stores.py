@@ -14,7 +14,7 @@ from snapfold.plans.subscriptions import publish_plans, submit_editions
 from snapfold.schema import PLAN, RECORD_FIELDS, schema_of
 from snapfold.sources import filesystem
 from snapfold.sources.batches import BatchTable, DailyBatchTable
-from snapfold.sources.buckets import Buckets
+from snapfold.sources.buckets import Buckets, bucket_count
 from snapfold.sources.dimension import read_dimension
 from snapfold.sources.journal import LINE_POSITION, READ_MODES, Journal
 from snapfold.sources.snapshots import SnapshotStore
@@ -195,6 +195,10 @@ class TestSnapshotStore:
         assert bag(store.read(may(6))) == bag(bucketed.read(may(6))) == expected
         assert spark.catalog.listTables() == []
 
+    def test_a_table_of_unknown_size_gets_one_bucket_per_core(self, spark):
+        unsized = spark.createDataFrame([(1,)], ID)
+        assert bucket_count(unsized) == spark.sparkContext.defaultParallelism
+
 
 class TestBatchTables:
     def test_a_repeated_batch_replaces_its_first_attempt(self, spark, tmp_path):
