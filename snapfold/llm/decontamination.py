@@ -6,15 +6,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.llm.findings import join_findings
 from snapfold.llm.rows import document_key, named, packed, text_or_empty
-from snapfold.operators.joins import broadcast_if_small, is_small
+from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.workspace import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The sieve has at most this many rows of two numbers, whatever the size of the benchmark.
-_SIEVE_WORDS = 1 << 22
-
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -78,9 +76,9 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    leaks = broadcast_if_small(_leaks_by_document(docs, benchmark, search, id_col, text_col))
+    leaks = _leaks_by_document(docs, benchmark, search, id_col, text_col)
     rows = docs.select(packed(docs), document_key(id_col, text_col))
-    return rows.join(leaks, "doc", "left_anti").select("row.*")
+    return join_findings(rows, leaks, "doc", "left_anti").select("row.*")
 
 
 def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -181,27 +179,13 @@ def _known_places(
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .select("doc", "place", F.explode(F.array(*hashes)).alias("shingle"))
     )
-    if not is_small(known):
-        shingles = _sieve(shingles, known)
-    return shingles.join(broadcast_if_small(known), "shingle")
-
-
-def _sieve(shingles: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop most unknown shingles ahead of a shuffle, by a Bloom filter of bounded size."""
-    slot = F.pmod("shingle", F.lit(_SIEVE_WORDS)).alias("slot")
-    places = (F.shiftright("shingle", skip).bitwiseAND(63).cast("int") for skip in (40, 46, 52))
-    one = F.lit(1).cast("long")
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    sieve = known.groupBy(slot).agg(F.bit_or(bits).alias("seen"))
-    passed = shingles.select("*", slot).join(F.broadcast(sieve), "slot")
-    return passed.where(F.col("seen").bitwiseAND(bits) == bits).select(*shingles.columns)
+    return join_findings(shingles, known, "shingle")
 
 
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
     last_start = F.greatest(F.size("words") - F.col("size"), F.lit(0))
     return (
-        texts.join(broadcast_if_small(starts), "doc")
+        join_findings(texts, starts, "doc")
         .select("doc", "size", "starts", _words().alias("words"))
         .withColumn("start", F.explode("starts"))
         .where(F.col("start") <= last_start)
