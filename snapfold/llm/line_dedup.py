@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.barriers import evaluated_once
+from snapfold.llm.findings import join_findings
 from snapfold.llm.minhash import MinHash, jaccard_reaches, parities, parities_allow
 from snapfold.llm.rows import document_key, named, packed
 from snapfold.llm.union_find import find_roots, graft, to_root
@@ -98,7 +99,7 @@ def _bucket_members(signed: DataFrame, store: _Store) -> DataFrame:
     """The lines of each ``bucket``, a band key that several distinct lines have."""
     entries = signed.select("node", "copies", F.explode("keys").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return store(entries.join(broadcast_if_small(store(shared)), "bucket"))
+    return store(join_findings(entries, store(shared), "bucket"))
 
 
 def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame, store: _Store) -> DataFrame:
@@ -107,8 +108,7 @@ def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame, store: _S
     both = repeated.union(members.select("node", F.lit(True)))
     nodes = store(both.groupBy("node").agg(F.bool_or("compared").alias("compared")))
     text = F.when(F.col("compared"), F.lower(_trimmed())).alias("line")
-    found = lines.join(broadcast_if_small(nodes), "node")
-    return store(found.select("doc", "number", "node", text))
+    return store(join_findings(lines, nodes, "node").select("doc", "number", "node", text))
 
 
 @dataclass(frozen=True)
