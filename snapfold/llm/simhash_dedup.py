@@ -11,11 +11,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.llm.findings import join_findings
 from snapfold.llm.rows import document_key, hashed_sample, packed, utf8
 from snapfold.llm.tiles import Tile, into_tiles, search_tiles
 from snapfold.llm.union_find import find_roots, with_component_ids
 from snapfold.llm.vantage import VantageTree, fields_for, spanning_links
-from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.workspace import Scratch, materialize
 
 SHINGLE_WORDS = 4
@@ -87,10 +87,10 @@ def drop_near_duplicates(
         contested = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)), "duplicates")
 
     rows = docs.select(packed(docs), document_key(id_col, text_col))
-    kept = rows.join(broadcast_if_small(contested), "doc", "left_anti")
+    kept = join_findings(rows, contested, "doc", "left_anti")
     repeated = contested.where("stays")
     if not repeated.isEmpty():
-        copies = rows.join(broadcast_if_small(repeated), "doc", "left_semi")
+        copies = join_findings(rows, repeated, "doc", "left_semi")
         kept = kept.unionByName(copies.dropDuplicates(["doc"]))
     return kept.select("row.*")
 
