@@ -6,23 +6,23 @@ each slice, and adds what the key's other slices contribute. The result is exact
 only where the cuts fall.
 """
 
-import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapfold.operators.joins import estimated_bytes
+from snapfold.functions.barriers import evaluated_once
+from snapfold.operators.joins import broadcast_if_small, estimated_bytes, is_small, join_salted
+from snapfold.sources.workspace import Scratch, materialize
 
-# A slice holds about SLICE_ROWS rows, or more once a table would need over MAX_SLICES of them.
+# A key is hot from two slices on, however large the table is. A slice holds SLICE_ROWS rows on
+# average, or more once its key alone would need over MAX_SLICES of them.
 # A table of fewer than MIN_SLICES is not worth cutting.
 SLICE_ROWS = 50_000
 MIN_SLICES = 8
-MAX_SLICES = 16_384
+MAX_SLICES = 131_072
 SAMPLED_PER_SLICE = 100
 
 # What names a slice. The struct lets null keys match in a join; the number speeds up the sort.
@@ -99,13 +99,16 @@ def with_running(
     """
     direction = F.desc if descending else F.asc
     by_key = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    hot_hashes, cuts = _find_hot_keys(rows if measured_on is None else measured_on, keys, order[-1])
-    if not hot_hashes:
+    cuts = _find_cuts(rows if measured_on is None else measured_on, keys, order[-1])
+    if cuts is None:
         return _summarise(rows, summaries, by_key)
-    is_hot = F.hash(*keys).isin(hot_hashes)
-    slices = _cut_into_slices(rows.where(is_hot), keys, order, cuts)
-    hot = _summarise_slices(slices, summaries, order, direction)
-    return _summarise(rows.where(~is_hot), summaries, by_key).unionByName(hot)
+    hot, others = (
+        rows.join(broadcast_if_small(cuts), F.xxhash64(*keys) == F.col("_hash"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    slices = _cut_into_slices(hot, keys, order, cuts)
+    sliced = _summarise_slices(slices, summaries, order, direction)
+    return _summarise(others, summaries, by_key).unionByName(sliced)
 
 
 def with_row_number(
@@ -121,15 +124,30 @@ def _summarise(rows: DataFrame, summaries: Mapping[str, Summary], window: Window
 
 
 def _cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[float]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
 ) -> DataFrame:
     """Give each row its slice: its key, and a place that sorts as the slice's rows do."""
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[-1], outputCol="_range")
+    rows, position = rows.withColumn("_hash", F.xxhash64(*keys)), F.col(order[-1])
+    if is_small(cuts):
+        rows = rows.join(F.broadcast(cuts), "_hash")
+    else:
+        rows = join_salted(rows, cuts, ["_hash"], spread=position)
     key, place = F.struct(*keys).alias("key"), F.struct(*order[:-1], "_range").alias("place")
-    ranged = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+    ranged = _with_range(rows, position).drop(*cuts.columns)
     return ranged.withColumn("_slice", F.struct(key, place))
 
 
+def _with_range(rows: DataFrame, position: Column) -> DataFrame:
+    """Count as ``_range`` the ``_cuts`` up to a position, by a binary search in generated code."""
+    rows, passed = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for bit in reversed(range(MAX_SLICES.bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get("_cuts", further - 1) <= position
+        rows = rows.withColumn("_range", F.when(reached, further).otherwise(passed))
+    # A join key traced back through the steps would grow threefold with each of them.
+    return rows.withColumn("_range", evaluated_once(passed))
+
+
 def _summarise_slices(
     rows: DataFrame,
     summaries: Mapping[str, Summary],
@@ -150,21 +168,28 @@ def _summarise_slices(
     return joined.withColumns(combined).drop(*_SLICE, "_others")
 
 
-def _find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], position: str
-) -> tuple[list[int], list[float]]:
-    """The hashes of the keys that outgrow a slice, and positions that cut the rows evenly."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame | None:
+    """The ``_hash`` of each hot key and the sorted ``_cuts`` in its rows; None if no key is hot.
+
+    Each key's cuts are drawn from its own positions, so a key whose rows came in one burst is cut
+    as finely as one that is spread over the whole table.
+    """
     # A table with fewer bytes than that has fewer rows too, and need not be counted.
-    if estimated_bytes(rows) < MIN_SLICES * SLICE_ROWS:
-        return [], []
-    total = rows.count()
-    slices = min(total // SLICE_ROWS, MAX_SLICES)
-    if slices < MIN_SLICES:
-        return [], []
-    sample = rows.select(F.hash(*keys).alias("_hash"), position).sample(
-        fraction=min(1.0, SAMPLED_PER_SLICE * slices / total), seed=0
-    )
-    shares = [step / slices for step in range(slices + 1)]
-    hashes, cuts = sample.approxQuantile(["_hash", position], shares, 0.1 / slices)
-    # A hash found at two neighbouring quantiles fills the whole slice between them.
-    return sorted({int(low) for low, high in pairwise(hashes) if low == high}), sorted(set(cuts))
+    least_rows = MIN_SLICES * SLICE_ROWS
+    if estimated_bytes(rows) < least_rows or rows.count() < least_rows:
+        return None
+    per_slice = min(SAMPLED_PER_SLICE, SLICE_ROWS)
+    places = rows.select(F.xxhash64(*keys), position).toDF("_hash", "place")
+    with Scratch(rows.sparkSession, "slices") as scratch:
+        sample = scratch.table(places.sample(fraction=per_slice / SLICE_ROWS, seed=0))
+        hot = scratch.table(sample.groupBy("_hash").count().where(F.col("count") >= 2 * per_slice))
+        if hot.isEmpty():
+            return None
+        spacing = F.greatest(F.lit(per_slice), F.ceil(F.col("count") / MAX_SLICES))
+        cuts = (
+            sample.join(broadcast_if_small(hot), "_hash")
+            .where(F.xxhash64("_hash", "place") % spacing == 0)
+            .groupBy("_hash")
+            .agg(F.sort_array(F.collect_set("place")).alias("_cuts"))
+        )
+        return materialize(cuts, "cuts")

@@ -101,6 +101,22 @@ def test_running_summaries_are_exact_on_hot_keys(spark, request, sliced, descend
     assert bag(result) == bag(map(expected, rows))
 
 
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_every_hot_key_is_cut_however_many_there_are(spark, tiny_slices, monkeypatch, broadcast):
+    monkeypatch.setattr(running, "MAX_SLICES", 16)
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    bursts = spark.range(12_000).select(F.floor(F.col("id") / 300).alias("key"), "id")
+
+    cuts = running._find_cuts(bursts, ["key"], "id")
+    sizes = bag(running._cut_into_slices(bursts, ["key"], ["id"], cuts).select("key", "_range"))
+    assert sizes.total() == 12_000 and max(sizes.values()) < 200
+    assert max(Counter(key for key, _ in sizes).values()) <= 32
+
+    numbered = running.with_row_number(bursts, ["key"], ["id"], "number")
+    assert bag(numbered) == bag((place // 300, place, place % 300 + 1) for place in range(12_000))
+
+
 def test_medians_from_a_histogram(spark, tiny_slices):
     dice = random.Random(3)
     groups = {key: [dice.randrange(20) for _ in range(key)] for key in range(1, 12)}
