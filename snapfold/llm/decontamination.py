@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.findings import join_findings
+from snapfold.llm.lookups import ROW_BYTES, Load, join_lookup
 from snapfold.llm.rows import document_key, named, packed, text_or_empty
 from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.workspace import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_HASH_BYTES = 8
+
+# One text in this many shows which shingles are hot. All texts are searched either way.
+_TEXTS_PER_PROBE = 1000
 
 
 @dataclass(frozen=True)
@@ -133,8 +138,10 @@ def _leaks_by_document(
             search.radius,
             search.blocks,
         )
-        candidates = windows.join(broadcast_if_small(scratch.table(near)), ["size", "fingerprint"])
-        candidates = candidates.join(broadcast_if_small(items), ["size", "item_print"])
+        candidates, window_bytes = windows, F.col("size") * _HASH_BYTES + ROW_BYTES
+        for table, key in (scratch.table(near), "fingerprint"), (items, "item_print"):
+            load = Load(candidates, window_bytes)
+            candidates = join_lookup(candidates, table, ["size", key], load=load)
         return materialize(_verified(candidates, search.threshold), "leaks")
 
 
@@ -174,12 +181,17 @@ def _known_places(
         _shingle_at(F.col("words"), F.col("place"), width)
         for width in sorted({search.shingle_words, *(row[0] for row in widths)})
     ]
-    shingles = (
-        texts.select("doc", _words().alias("words"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
-        .select("doc", "place", F.explode(F.array(*hashes)).alias("shingle"))
-    )
-    return join_findings(shingles, known, "shingle")
+
+    def shingles(some: DataFrame) -> DataFrame:
+        return (
+            some.select("doc", _words().alias("words"))
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
+            .select("doc", "place", F.explode(F.array(*hashes)).alias("shingle"))
+        )
+
+    probes = shingles(texts.sample(1 / _TEXTS_PER_PROBE, seed=0))
+    load = Load(probes, _TEXTS_PER_PROBE * ROW_BYTES)
+    return join_findings(shingles(texts), known, "shingle", load=load)
 
 
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:

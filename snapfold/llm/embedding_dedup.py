@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.binary_codes import CodeIndex, fit_index, unit
+from snapfold.llm.lookups import Load, join_lookup
 from snapfold.llm.rows import hashed_sample, named
 from snapfold.llm.tiles import Tile, into_tiles, search_tiles
 from snapfold.llm.union_find import LocalForest, find_roots, with_component_ids
-from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.workspace import Scratch, materialize
 
 # Keys have this many bits more than the row count, so that few vectors share one by chance.
@@ -73,8 +73,9 @@ def embedding_groups(
         counts = scratch.table(counts.agg(F.sum("links").alias("links")))
         roots = find_roots(found.select("root", "node").toDF("left", "right"), scratch)
 
-        members = rows.select("id", "node").join(broadcast_if_small(counts), "node", "left")
-        result = with_component_ids(scratch.table(members), roots, scratch).select(
+        members = scratch.table(rows.select("id", "node"))
+        grouped = with_component_ids(members, roots, scratch)
+        result = join_lookup(grouped, counts, ["node"], "left", Load(members)).select(
             F.col("id").alias(id_col),
             F.coalesce("links", F.lit(0)).alias("n_links"),
             "component_id",

@@ -5,11 +5,10 @@ key sets three bits of one 64-bit word. A row that fails the sieve has no findin
 was read. Only the others meet the findings in a shuffle, so the result is exact.
 """
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.llm.lookups import JoinType, Load, join_lookup
 from snapfold.operators.joins import is_small
 
 # The sieve has at most this many rows of two numbers, whatever the size of the findings.
@@ -24,21 +23,30 @@ def join_findings(
     rows: DataFrame,
     findings: DataFrame,
     key: str,
-    how: Literal["inner", "left_semi", "left_anti"] = "inner",
+    how: JoinType = "inner",
+    load: Load | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(findings, key, how)``, for ``findings`` that are a written table.
 
-    Small findings are broadcast, and so many that they would fill the sieve take a plain join. An
-    anti-join through the sieve reads ``rows`` twice.
+    Small findings are broadcast, and so many that they would fill the sieve go without it. A left
+    or anti-join through the sieve reads ``rows`` twice. Give a ``load`` where many rows may share a
+    key, so that such keys are split.
     """
     if is_small(findings):
         return rows.join(F.broadcast(findings), key, how)
+
+    def shuffled(some: DataFrame) -> DataFrame:
+        if load is None:
+            return some.join(findings, key, how)
+        return join_lookup(some, findings, [key], how, load)
+
     count = findings.count()
     if count > MAX_WORDS * _MAX_KEYS_PER_WORD:
-        return rows.join(findings, key, how)
+        return shuffled(rows)
     suspects, cleared = _sieve(rows, findings, key, min(count // _KEYS_PER_WORD + 1, MAX_WORDS))
-    joined = suspects.join(findings, key, how)
-    return joined.unionByName(cleared) if how == "left_anti" else joined
+    if how in ("left", "left_anti"):
+        return shuffled(suspects).unionByName(cleared, allowMissingColumns=True)
+    return shuffled(suspects)
 
 
 def _sieve(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.barriers import evaluated_once
 from snapfold.llm.findings import join_findings
+from snapfold.llm.lookups import ROW_BYTES, Load, join_lookup
 from snapfold.llm.minhash import MinHash, jaccard_reaches, parities, parities_allow
 from snapfold.llm.rows import document_key, named, packed
 from snapfold.llm.union_find import find_roots, graft, to_root
@@ -18,6 +19,7 @@ LINE_COLUMNS = ("n_lines", "n_removed", "removed_lines")
 
 _BLANKS = b" \t\r\f\v"
 _BLOCK_ROWS = 256
+_USUAL_LINE_BYTES = 256
 _INPUT_BYTES_PER_FILE = 512 << 20
 
 _Store = Callable[[DataFrame], DataFrame]
@@ -98,8 +100,9 @@ def _trimmed() -> Column:
 def _bucket_members(signed: DataFrame, store: _Store) -> DataFrame:
     """The lines of each ``bucket``, a band key that several distinct lines have."""
     entries = signed.select("node", "copies", F.explode("keys").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return store(join_findings(entries, store(shared), "bucket"))
+    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    load = Load(shared, F.col("count") * ROW_BYTES)
+    return store(join_findings(entries, shared.select("bucket"), "bucket", load=load))
 
 
 def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame, store: _Store) -> DataFrame:
@@ -108,7 +111,9 @@ def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame, store: _S
     both = repeated.union(members.select("node", F.lit(True)))
     nodes = store(both.groupBy("node").agg(F.bool_or("compared").alias("compared")))
     text = F.when(F.col("compared"), F.lower(_trimmed())).alias("line")
-    return store(join_findings(lines, nodes, "node").select("doc", "number", "node", text))
+    load = Load(signed, F.col("copies") * _USUAL_LINE_BYTES)
+    places = join_findings(lines, nodes, "node", load=load)
+    return store(places.select("doc", "number", "node", text))
 
 
 @dataclass(frozen=True)
@@ -127,18 +132,22 @@ class _Search:
         looked for only in the buckets that still hold several components after that.
         """
         followers = self._followers(members)
-        led = followers.select("leader", "node").distinct()
+        led = followers.select("leader", "node").distinct().toDF("left", "right")
+        led = join_lookup(led, self._texts_of("left"), ["left"])
         roots = find_roots(self._links(led), self.scratch)
-        rooted = to_root(followers.drop("leader").withColumn("root", F.col("node")), "root", roots)
-        bridges = self._links(self._pairs_across_components(self.scratch.table(rooted)))
-        bridges = to_root(to_root(bridges, "left", roots), "right", roots)
+
+        unrooted = followers.drop("leader").withColumn("root", F.col("node"))
+        rooted = to_root(unrooted, "root", roots, Load(members.withColumnRenamed("node", "root")))
+        pairs = self._pairs_across_components(self.scratch.table(rooted))
+        bridges = self._links(pairs.join(self._texts_of("left"), "left"))
+        bridges = bridges.select("left_root", "right_root").toDF("left", "right")
         return self.scratch.table(graft(roots, find_roots(bridges, self.scratch)))
 
     def _followers(self, members: DataFrame) -> DataFrame:
         """All members but each bucket's ``leader``: its most copied line, the likely original."""
         leader = F.max(F.struct("copies", "node"))["node"].alias("leader")
         leaders = self.scratch.table(members.groupBy("bucket").agg(leader))
-        led = members.join(broadcast_if_small(leaders), "bucket")
+        led = join_lookup(members, leaders, ["bucket"])
         return led.where(F.col("node") != F.col("leader"))
 
     def _pairs_across_components(self, rooted: DataFrame) -> DataFrame:
@@ -156,7 +165,8 @@ class _Search:
             .where((F.col("one.root") < F.col("other.root")) | ~F.col("other.outside"))
             .where(parities_allow(F.col("one.parity"), F.col("other.parity"), self.threshold))
             .where(~F.arrays_overlap("one.earlier", "other.earlier"))
-            .select("one.node", "other.node")
+            .select("one.node", "other.node", "one.root", "other.root")
+            .toDF("left", "right", "left_root", "right_root")
         )
 
     def _unsettled(self, rooted: DataFrame) -> DataFrame:
@@ -172,7 +182,7 @@ class _Search:
             )
             .where(F.col("components") > 1)
         )
-        members = rooted.join(broadcast_if_small(buckets), "bucket")
+        members = join_lookup(rooted, buckets, ["bucket"])
         texts = self.texts.join(members.select("node").distinct(), "node")
         sets = texts.select("node", self._set_of("line").alias("shingles"))
         members = members.withColumn("outside", F.col("root") != F.col("largest"))
@@ -182,16 +192,17 @@ class _Search:
         return self.scratch.table(members.withColumn("earlier", earlier))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs of nodes whose exact similarity reaches the threshold."""
-        sides = "left", "right"
-        pairs = pairs.toDF(*sides)
-        for side in sides:
-            pairs = pairs.join(self.texts.toDF(side, f"{side}_line"), side)
-        sets = pairs.withColumns({f"{side}_set": self._set_of(f"{side}_line") for side in sides})
+        """The pairs whose ``left_line`` is similar enough to the line of the ``right`` node."""
+        lines = pairs.join(self._texts_of("right"), "right")
+        sets = {f"{side}_set": self._set_of(f"{side}_line") for side in ("left", "right")}
         similar = jaccard_reaches(F.col("left_set"), F.col("right_set"), self.threshold)
-        judged = sets.select(*sides, evaluated_once(similar).alias("similar"))
+        kept = pairs.drop("left_line").columns
+        judged = lines.withColumns(sets).select(*kept, evaluated_once(similar).alias("similar"))
         return judged.where("similar").drop("similar")
 
+    def _texts_of(self, side: str) -> DataFrame:
+        return self.texts.toDF(side, f"{side}_line")
+
     def _set_of(self, line: str) -> Column:
         return self.minhash.shingle_set(F.col(line))
 
@@ -200,9 +211,10 @@ def _removals(suspects: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFr
     """For each ``doc`` that loses lines, the numbers of those that aren't first in their family."""
     place = F.struct(F.col("doc.id").isNull().alias("last"), "doc", "number").alias("place")
     places = to_root(suspects.select(place, "node"), "node", roots)
-    firsts = scratch.table(places.groupBy("node").agg(F.min("place").alias("first")))
+    size = (F.count("*") * ROW_BYTES).alias("bytes")
+    firsts = scratch.table(places.groupBy("node").agg(F.min("place").alias("first"), size))
     return (
-        places.join(broadcast_if_small(firsts), "node")
+        join_lookup(places, firsts, ["node"], load=Load(firsts, F.col("bytes")))
         .where(F.col("place") != F.col("first"))
         .groupBy("place.doc")
         .agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))

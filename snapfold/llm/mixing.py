@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.llm.lookups import Load, join_lookup
 from snapfold.llm.rows import named, packed, text_or_empty
-from snapfold.operators.joins import broadcast_if_small, join_null_safe
 from snapfold.operators.ordering import place_in_file
 from snapfold.sources.workspace import materialize
 
@@ -50,14 +50,15 @@ def mix_sources(
         raise ValueError("Weights and epochs must be finite and not negative.")
     rows = docs.select(
         packed(docs, *MIX_COLUMNS),
-        named(source_col).alias("source"),
+        # Inside a struct, a null name equals itself.
+        F.struct(named(source_col).alias("name")).alias("source"),
         (F.octet_length(text_or_empty(text_col)).cast("long") + 1).alias("size"),
         F.xxhash64(F.lit(seed), named(id_col), named(text_col)).alias("draw"),
         place_in_file(docs, otherwise=F.spark_partition_id()).alias("origin"),
     )
     rates, top_rate = _source_rates(rows, weights, smoothing, epochs)
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    drawn = join_null_safe(rows, broadcast_if_small(rates), ["source"], "inner")
+    drawn = join_lookup(rows.drop("size"), rates, ["source"], load=Load(rates, F.col("size")))
     drawn = drawn.withColumn("copies", poisson_quantile(F.col("rate"), uniform))
 
     firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_TASK))
@@ -105,19 +106,20 @@ def _walk_state(count: Column, mass: Column, total: Column, limit: Column) -> Co
 def _source_rates(
     rows: DataFrame, weights: Mapping[str | None, float] | None, smoothing: float, epochs: float
 ) -> tuple[DataFrame, float]:
-    """The mean number of copies for each ``source``, and the greatest of these rates."""
+    """Each ``source`` with its ``size`` and mean number of copies, and the greatest such rate."""
     weight = F.pow("size", smoothing) if weights is None else _stated_weight(weights)
     sources = rows.groupBy("source").agg(F.sum("size").alias("size"))
     sources = materialize(sources.withColumn("weight", weight), "source-sizes")
     density = F.col("weight") / F.col("size")
     size, total_weight, top = sources.agg(F.sum("size"), F.sum("weight"), F.max(density)).first()
     scale = epochs * size / total_weight if total_weight else 0.0
-    return sources.select("source", (density * scale).alias("rate")), (top or 0.0) * scale
+    return sources.select("source", "size", (density * scale).alias("rate")), (top or 0.0) * scale
 
 
 def _stated_weight(weights: Mapping[str | None, float]) -> Column:
     stated = {source: float(weight) for source, weight in weights.items() if source is not None}
     names = F.lit(list(stated)).cast("array<string>")
     by_name = F.map_from_arrays(names, F.lit(list(stated.values())).cast("array<double>"))
-    weight = F.coalesce(F.try_element_at(by_name, F.col("source").cast("string")), F.lit(0.0))
-    return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(weight)
+    name = F.col("source.name")
+    weight = F.coalesce(F.try_element_at(by_name, name.cast("string")), F.lit(0.0))
+    return F.when(name.isNull(), float(weights.get(None, 0))).otherwise(weight)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapfold.llm.lookups import join_lookup
 from snapfold.llm.rows import document_key, named, text_or_empty
 from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.workspace import Scratch, materialize
@@ -87,7 +88,7 @@ def scan_secrets(
     with Scratch(docs.sparkSession, "secret-scan") as scratch:
         found = scratch.table(_candidates(rows))
         judged = (
-            found.join(broadcast_if_small(scratch.table(_ownership(found))), "candidate")
+            join_lookup(found, scratch.table(_ownership(found)), ["candidate"])
             .withColumn("verdict", verdict)
             .where((F.col("rank") < len(BASE_KINDS)) | (F.col("verdict") == "live"))
         )

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.llm.lookups import ROW_BYTES, Load, join_lookup
 from snapfold.llm.rows import named, packed, text_or_empty
-from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.workspace import Scratch, materialize
 
 SHARD_BYTES = 64 << 20
@@ -98,8 +98,9 @@ def _final_buckets(sizes: DataFrame, max_bytes: int, depth: int, scratch: Scratc
         unfinished = passes[-1].where(F.col("splits") & (F.col("shard_depth") == depths[-1]))
         if unfinished.isEmpty():
             break
-        inside = _bucket(F.lit(depths[-1])) == F.col("shard_id")
-        sizes = scratch.table(sizes.join(broadcast_if_small(unfinished), inside, "left_semi"))
+        bucketed = sizes.withColumn("shard_id", _bucket(F.lit(depths[-1])))
+        inside = join_lookup(bucketed, unfinished, ["shard_id"], "left_semi")
+        sizes = scratch.table(inside.drop("shard_id"))
         depths = range(depths.stop, min(depths.stop + _BITS_PER_PASS, _HASH_BITS + 1))
 
     weighed = reduce(DataFrame.unionByName, passes)
@@ -130,9 +131,11 @@ def _weigh(sizes: DataFrame, depths: range, max_bytes: int) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
-    in_slot = _bucket(F.lit(depth)) == F.col("slot")
+    slots = F.pow(2, F.greatest(depth - F.col("shard_depth"), F.lit(0)))
+    load = Load(directory, (F.col("shard_bytes") + F.col("shard_rows") * ROW_BYTES) / slots)
+    slotted = rows.withColumn("slot", _bucket(F.lit(depth)))
     in_bucket = _bucket(F.col("shard_depth")) == F.col("shard_id")
-    return rows.join(broadcast_if_small(directory), in_slot & in_bucket)
+    return join_lookup(slotted, directory, ["slot"], load=load).where(in_bucket)
 
 
 def _hash(*keys: Column) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.operators.joins import broadcast_if_small
+from snapfold.llm.lookups import ROW_BYTES, Load, join_lookup
 from snapfold.sources.workspace import Scratch
 
 _TILE = ("group", "first_block", "second_block")
@@ -37,8 +37,10 @@ def into_tiles(entries: DataFrame, block_rows: int, scratch: Scratch) -> DataFra
     """Copy each entry, a ``node`` in a ``group``, to its tiles. Groups of one have no tile."""
     blocks = F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")
     shared = entries.groupBy("group").count().where(F.col("count") > 1).select("group", blocks)
+    shared = scratch.table(shared)
+    load = Load(shared, F.col("blocks").cast("long") * block_rows * ROW_BYTES)
     return (
-        entries.join(broadcast_if_small(scratch.table(shared)), "group")
+        join_lookup(entries, shared, ["group"], load=load)
         .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first_block", F.least("block", "partner"))

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.operators.joins import broadcast_if_small
+from snapfold.llm.lookups import Load, join_lookup
 from snapfold.sources.workspace import Scratch
 
 
@@ -21,7 +21,7 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
         hooks = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("root"))
         hooks = _compress(scratch.table(hooks), scratch)
         spent = [links]
-        renamed = to_root(to_root(links, "left", hooks), "right", hooks)
+        renamed = to_root(to_root(links, "left", hooks), "right", hooks, Load(links))
         links, pending = scratch.counted(_ordered(renamed))
         if forest is not None:
             spent += [forest, hooks]
@@ -31,11 +31,11 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     return links.toDF("node", "root") if forest is None else forest
 
 
-def to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def to_root(rows: DataFrame, column: str, roots: DataFrame, load: Load | None = None) -> DataFrame:
     """Replace the nodes in one column by their roots."""
-    lookup = broadcast_if_small(roots.select("node", "root").toDF("_node", "_root"))
-    joined = rows.join(lookup, F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
+    lookup = roots.select("node", "root").toDF(column, "_root")
+    joined = join_lookup(rows, lookup, [column], "left", load)
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
 def graft(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def with_component_ids(members: DataFrame, roots: DataFrame, scratch: Scratch) -
         .where(F.col("members") > 1)
         .drop("members")
     )
-    joined = rooted.join(broadcast_if_small(shared), "root", "left")
+    joined = join_lookup(rooted, shared, ["root"], "left")
     return joined.select(*members.columns, F.coalesce("component_id", "id").alias("component_id"))
 
 
@@ -88,8 +88,8 @@ def _ordered(links: DataFrame) -> DataFrame:
 def _compress(hooks: DataFrame, scratch: Scratch) -> DataFrame:
     """Point every node at its root, halving the longest path on each pass."""
     while True:
-        hooked = broadcast_if_small(hooks.select(F.col("node").alias("root")))
-        if hooks.join(hooked, "root", "left_semi").isEmpty():
+        hooked = hooks.select(F.col("node").alias("root"))
+        if join_lookup(hooks, hooked, ["root"], "left_semi").isEmpty():
             return hooks
         jumped = scratch.table(to_root(hooks, "root", hooks))
         scratch.release(hooks)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from snapfold.llm.findings import join_findings
+from snapfold.llm.lookups import ROW_BYTES, Load, join_lookup
 from snapfold.llm.rows import named, text_or_empty
 from snapfold.llm.warc_files import INDEX_SUFFIX, RECORD_END, locate, normalise_file, read_records
-from snapfold.operators.joins import broadcast_if_small
 from snapfold.sources.filesystem import qualified
 from snapfold.sources.workspace import Scratch, materialize
 
@@ -66,15 +67,15 @@ def write_pages(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
+    size = F.octet_length("payload")
+    original = F.min(F.when(size >= min_revisit_bytes, F.col("id"))).alias("original")
     with Scratch(pages.sparkSession, "warc") as scratch:
-        originals = scratch.table(
-            rows.where(F.octet_length("payload") >= min_revisit_bytes)
-            .groupBy("digest")
-            .agg(F.min("id").alias("original"), F.max("id").alias("last"))
-            .where(F.col("original") < F.col("last"))
-            .drop("last")
+        repeated = scratch.table(
+            rows.groupBy("digest")
+            .agg(original, F.count("*").alias("pages"), F.sum(size + ROW_BYTES).alias("bytes"))
+            .where(F.col("pages") > 1)
         )
-        records = rows.join(broadcast_if_small(originals), "digest", "left")
+        records = join_findings(rows, repeated, "digest", "left", Load(repeated, F.col("bytes")))
         writer = records.select(_record(captured_at)).write
         writer.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", RECORD_END.decode())
 
@@ -133,8 +134,8 @@ def page_digests(records: DataFrame) -> DataFrame:
     revisits = measured.where(F.col("record_type") == "revisit")
     revisited = responses.join(revisits.select("holder").distinct(), "holder", "left_semi")
     originals = revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    originals = broadcast_if_small(materialize(originals, "warc-originals"))
-    resolved = revisits.select("page_id", "record_type", "holder").join(originals, "holder", "left")
+    pointers = revisits.select("page_id", "record_type", "holder")
+    resolved = join_lookup(pointers, materialize(originals, "warc-originals"), ["holder"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("holder")
 
 

@@ -9,7 +9,7 @@ from snapfold.operators import joins
 from tests.helpers import bag, plan_of, table
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("route", ["broadcast", "sieve", "shuffle"])
 def test_every_route_equals_a_plain_join(spark, monkeypatch, route, how):
     if route != "broadcast":
