@@ -10,7 +10,6 @@ from snapfold.functions.barriers import evaluated_once
 
 _CHAR_BYTES = 4
 _RANK_BITS = 24
-_CONTENDERS_PER_BIN = 3
 _PARITY_WORDS = 16
 
 
@@ -40,7 +39,7 @@ class MinHash:
             for number, name in enumerate(chain(*rings))
         )
         copies = F.count_if("first").alias("copies")
-        signed = self._contenders(lines).groupBy("node").agg(copies, *minima)
+        signed = self._ranked_shingles(lines).groupBy("node").agg(copies, *minima)
 
         def key(band: int) -> Column:
             filled = (F.coalesce(*ring[band:], *ring[:band]) for ring in rings)
@@ -59,21 +58,17 @@ class MinHash:
         # A binary column is copied each time it is read, but a function's argument is not.
         return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
 
-    def _contenders(self, lines: DataFrame) -> DataFrame:
-        """The ``bin`` and ``rank`` of every shingle whose rank is low enough to win in its line."""
+    def _ranked_shingles(self, lines: DataFrame) -> DataFrame:
+        """The ``bin`` and ``rank`` of every shingle, and whether it is its line's ``first``."""
         bins = self.bands * self.band_rows
-        distinct = self._distinct_shingles_guess(F.col("line"), F.col("chars"))
-        cutoff = ((_CONTENDERS_PER_BIN * bins << _RANK_BITS) / (distinct + 1)).cast("long")
         shingles = (
             lines.withColumn("chars", _code_points(F.col("line")))
-            .withColumn("cutoff", cutoff)
             .withColumn("at", F.explode(self._offsets(F.col("chars"))))
             .withColumn("hash", self._hash_at(F.col("chars"), F.col("at")))
         )
         rank, first = F.col("hash").bitwiseAND((1 << _RANK_BITS) - 1), F.col("at") == 1
         place = F.shiftrightunsigned("hash", _RANK_BITS) % bins
-        contenders = shingles.where((rank < F.col("cutoff")) | first)
-        return contenders.select("node", first, place, rank).toDF("node", "first", "bin", "rank")
+        return shingles.select("node", first, place, rank).toDF("node", "first", "bin", "rank")
 
     def _offsets(self, chars: Column) -> Column:
         """Where each shingle starts. A line shorter than a shingle is one shingle."""
@@ -83,13 +78,6 @@ class MinHash:
     def _hash_at(self, chars: Column, offset: Column) -> Column:
         return F.xxhash64(F.substring(chars, offset, self.shingle_chars * _CHAR_BYTES))
 
-    def _distinct_shingles_guess(self, line: Column, chars: Column) -> Column:
-        """A line's length over the repeats of a few bytes in its middle: low if it is periodic."""
-        size = F.octet_length(line)
-        middle = F.substring(line.cast("binary"), F.shiftright(size, 1), self.shingle_chars)
-        removed = size - F.octet_length(F.replace(line, middle.cast("string")))
-        return F.length(chars) / _CHAR_BYTES / F.greatest(removed / self.shingle_chars, F.lit(1.0))
-
 
 def jaccard_reaches(left: Column, right: Column, threshold: float) -> Column:
     """Whether two shingle sets have a Jaccard similarity of at least ``threshold``."""

@@ -77,6 +77,22 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     assert all(keys[one] == keys[other] for one, other in periodic)
 
 
+def repetitive_pairs():
+    """Made-up lines of one repeated word with odd ones in the middle, and with that shifted."""
+    for seed in range(40):
+        word, odd = f"w{seed}ord ", f"{prose(seed, 4).lower()} "
+        yield f"{word * 400}{odd}{word * 400}end", f"{word * 400}{odd}{word * 380}end"
+
+
+def test_lines_with_equal_shingles_are_one_family_however_they_repeat(spark):
+    pairs = list(repetitive_pairs())
+    assert all(shingles(one) == shingles(other) for one, other in pairs)
+    keys = band_keys(spark, {line for pair in pairs for line in pair})
+    assert sum(keys[one] == keys[other] for one, other in pairs) == len(pairs)
+    cleaned = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    assert [row.removed_lines for row in cleaned.collect()] == [[1]] * len(pairs)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [*ODD_ROWS, (None, f"{prose(906)}\n\nonly here"), (909, edited(ODD_ROWS[3][1], 1))]
     docs = with_clashing_columns(documents(spark, rows))
