@@ -1,7 +1,7 @@
 """MinHash signatures, band keys and exact Jaccard similarity over lines' character shingles."""
 
+import random
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +29,28 @@ class MinHash:
         """For each distinct ``node`` of a ``line``: its ``copies`` and its band ``keys``.
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). A shingle is hashed once, to a
-        bin and a rank, and a bin's minimum is its lowest rank. The bins form ``band_rows`` rings, a
-        band takes one bin of each, and an empty bin borrows from the next one in its ring.
+        bin and a rank, and a bin's minimum is its lowest rank. An empty bin borrows from the first
+        filled one in a random order of its own (Shrivastava, 2017). So the bands of a short line,
+        most of whose bins are empty, don't all repeat the same few minima.
         """
-        bands = range(self.bands)
-        rings = [[f"bin_{row}_{band}" for band in bands] for row in range(self.band_rows)]
+        bins = [f"bin_{number}" for number in range(self.bands * self.band_rows)]
         minima = (
             F.expr(f"min(rank) FILTER (WHERE bin = {number})").alias(name)
-            for number, name in enumerate(chain(*rings))
+            for number, name in enumerate(bins)
         )
         copies = F.count_if("first").alias("copies")
         signed = self._ranked_shingles(lines).groupBy("node").agg(copies, *minima)
 
+        def filled(number: int) -> Column:
+            others = bins[:number] + bins[number + 1 :]
+            random.Random(number).shuffle(others)
+            return F.coalesce(bins[number], *others)
+
         def key(band: int) -> Column:
-            filled = (F.coalesce(*ring[band:], *ring[:band]) for ring in rings)
-            return F.xxhash64(F.lit(band), *filled)
+            return F.xxhash64(F.lit(band), *map(filled, range(band, len(bins), self.bands)))
 
         # Inlined into the aggregation, the keys make a method too long for the JVM to compile.
-        keys = evaluated_once(F.array(*map(key, bands)))
+        keys = evaluated_once(F.array(*map(key, range(self.bands))))
         return signed.select("node", "copies", keys.alias("keys"))
 
     def shingle_set(self, line: Column) -> Column:

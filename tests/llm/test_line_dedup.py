@@ -77,6 +77,19 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     assert all(keys[one] == keys[other] for one, other in periodic)
 
 
+@pytest.mark.parametrize("shortest, longest", [(15, 25), (26, 40)])
+def test_bands_find_short_lines_as_often_as_independent_minima_would(spark, shortest, longest):
+    dice = random.Random(shortest)
+    originals = [prose(seed, 20)[: dice.randint(shortest, longest)] for seed in range(4000)]
+    pairs = [(line, line[:-cut] + "#" * cut) for line in originals for cut in (1, 2, 3)]
+    scores = {pair: score for pair in pairs if (score := jaccard(*map(shingles, pair))) >= 0.8}
+    keys = band_keys(spark, {line for pair in scores for line in pair})
+    found = sum(bool(keys[one] & keys[other]) for one, other in scores)
+    expected = sum(1 - (1 - score**4) ** 8 for score in scores.values())
+    assert len(scores) > 3000
+    assert found >= 0.995 * expected
+
+
 def repetitive_pairs():
     """Made-up lines of one repeated word with odd ones in the middle, and with that shifted."""
     for seed in range(40):
