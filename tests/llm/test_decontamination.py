@@ -25,11 +25,11 @@ def weights(words):
     return Counter(tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4)))
 
 
-def every_window(rows):
+def every_window(rows, items=ITEMS):
     """The best window of each document and item, if it reaches the threshold."""
     for key, text in rows:
         words = tokens(text)
-        for item_id, item in ITEMS:
+        for item_id, item in items:
             size, own = len(tokens(item)), weights(tokens(item))
             bags = [weights(words[at : at + size]) for at in range(max(1, len(words) - size + 1))]
             scores = [(own & other).total() / (own | other).total() for other in bags]
@@ -66,7 +66,17 @@ def test_the_default_radius_finds_nearly_all_leaks_and_nothing_else(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected)
 
 
-@pytest.mark.parametrize("radius, blocks", [(3, 4), (15, 8), (9, 4)])
+def test_the_default_radius_finds_what_every_window_would_right_at_the_threshold(spark):
+    items = [(seed, prose(seed, 49)) for seed in range(300, 320)]
+    rows = list(enumerate(edited(item, seed) for _, item in items for seed in range(30)))
+    expected = list(every_window(rows, items))
+    assert sum(leak[2] == 0.8 for leak in expected) > 400
+    found = find_leaks(documents(spark, rows), table(spark, ITEM, items))
+    assert found.where("contaminated").count() == len(rows)
+    assert listed(found) == bag(expected)
+
+
+@pytest.mark.parametrize("radius, blocks", [(3, 4), (15, 8), (23, 8), (9, 4)])
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, blocks):
     dice = random.Random(radius)
     items = [dice.getrandbits(64) for _ in range(10)]
