@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.llm.findings import join_findings
@@ -26,7 +26,8 @@ class LeakSearch:
     Words are runs of letters and digits in lower case, and a shingle weighs as much as it occurs.
     Every window whose fingerprint lies within ``radius`` bits of an item's is found through the
     fingerprints' ``blocks``, and is a leak if their weighted Jaccard similarity reaches
-    ``threshold``. Right at 0.8, one window in forty lies beyond the default radius.
+    ``threshold``. Right at 0.8, one window in forty lies beyond the default radius. Those are found
+    through the item's rarest shingles, so no leak is lost at any radius.
     """
 
     threshold: float = 0.8
@@ -138,13 +139,48 @@ def _leaks_by_document(
             search.radius,
             search.blocks,
         )
+        pairs = scratch.table(near.unionByName(_beyond_radius(windows, items, search, scratch)))
         candidates, window_bytes = windows, F.col("size") * _HASH_BYTES + ROW_BYTES
-        for table, key in (scratch.table(near), "fingerprint"), (items, "item_print"):
+        for table, key in (pairs, "fingerprint"), (items, "item_print"):
             load = Load(candidates, window_bytes)
             candidates = join_lookup(candidates, table, ["size", key], load=load)
         return materialize(_verified(candidates, search.threshold), "leaks")
 
 
+def _beyond_radius(
+    windows: DataFrame, items: DataFrame, search: LeakSearch, scratch: Scratch
+) -> DataFrame:
+    """Each ``size``, ``fingerprint`` and ``item_print`` that could be a leak outside the radius.
+
+    A leak lacks only so many of an item's shingles, so it holds one of any choice of more than
+    that. Choosing the rarest keeps a phrase that many items share from pairing a window with all.
+    """
+
+    def parts(passages: DataFrame, bag: str, *kept: Column | str) -> DataFrame:
+        each = passages.select("size", *kept, bag).withColumn("part", F.explode(bag)).drop(bag)
+        return each.withColumn("part", F.xxhash64("size", "part"))
+
+    span = F.size("item_bag")
+    spare = (span - _needed(span, search.threshold)).alias("spare")
+    bags = items.select("size", "item_print", "item_bag").distinct()
+    own = parts(bags, "item_bag", "item_print", F.xxhash64("item_bag").alias("item"), spare)
+    counts = scratch.table(own.groupBy("part").count())
+    rarest_first = Window.partitionBy("size", "item").orderBy("count", "part")
+    rarest = scratch.table(
+        join_lookup(own, counts, ["part"], load=Load(counts, F.col("count") * ROW_BYTES))
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(F.col("rank") <= F.col("spare") + 1)
+        .select("part", "item_print")
+    )
+    probes = parts(windows, "bag", "fingerprint")
+    return (
+        join_findings(probes, rarest, "part", load=Load(probes))
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) > search.radius)
+        .select("size", "fingerprint", "item_print")
+        .distinct()
+    )
+
+
 def _promising_starts(
     texts: DataFrame, items: DataFrame, search: LeakSearch, scratch: Scratch
 ) -> DataFrame:
@@ -154,7 +190,7 @@ def _promising_starts(
     worth a fingerprint only if it spans that many places whose shingle the benchmark knows.
     """
     span = F.greatest(F.col("size") - search.shingle_words + 1, F.lit(1))
-    needed = F.ceil(span * search.threshold - 1e-9).cast("int")
+    needed = _needed(span, search.threshold)
 
     def starts_before(place: Column, index: Column) -> Column:
         """The starts from which this is the first known place, and enough others follow in time."""
@@ -242,6 +278,11 @@ def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _needed(shingles: Column, threshold: float) -> Column:
+    """How many of an item's shingles a window must share to reach the threshold."""
+    return F.ceil(shingles * threshold - 1e-9).cast("int")
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(_WORD), 0)
 

@@ -76,6 +76,20 @@ def test_the_default_radius_finds_what_every_window_would_right_at_the_threshold
     assert listed(found) == bag(expected)
 
 
+@pytest.mark.parametrize("large_benchmark", [False, True])
+def test_no_leak_is_lost_beyond_the_radius(spark, monkeypatch, large_benchmark):
+    if large_benchmark:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    alike = [(seed, f"{prose(400, 27)} {prose(seed, 7)}") for seed in range(401, 407)]
+    # These lack as many shingles as a leak may, and the rarest ones at that.
+    cut_short = [(key, " ".join(item.split()[:28])) for key, item in alike]
+    rows, items = [*planted_rows(), *cut_short], [*ITEMS, *alike]
+    expected = list(every_window(rows, items))
+    assert all((key, key, 0.8, 0, 34) in expected for key, _ in alike)
+    found = find_leaks(documents(spark, rows), table(spark, ITEM, items), LeakSearch(radius=0))
+    assert listed(found) == bag(expected)
+
+
 @pytest.mark.parametrize("radius, blocks", [(3, 4), (15, 8), (23, 8), (9, 4)])
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, blocks):
     dice = random.Random(radius)
