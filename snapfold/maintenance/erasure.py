@@ -1,6 +1,8 @@
 """Erase account holders' names from the journal and the snapshots, in place, keeping all keys."""
 
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -16,7 +18,7 @@ from snapfold.operators.joins import look_up
 from snapfold.operators.parsing import parse_lines
 from snapfold.plans.spec import ACCOUNTS, SnapshotSpec
 from snapfold.sources import dated, filesystem
-from snapfold.sources.journal import LINE_POSITION, Journal
+from snapfold.sources.journal import LINE_POSITION, PLACED_LINE, Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.workspace import Scratch
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 NAME_FIELDS = ("customer_first_name", "customer_last_name")
 
 _STAGING = "_erasure"
+_PARQUET_STAGING = re.compile(rf"/{_STAGING}-[0-9a-f]+\.parquet$")
 _STAGED, _RESTORED = "_STAGED", "_RESTORED"
 _NAMED_STRING = r'("customer_(?:first|last)_name"\s*:\s*)"(?:[^"\\]++|\\.)*+"'
 
@@ -44,6 +47,7 @@ def erase_names(
 
     Only the folders that still hold such a name are rewritten, so a second run changes nothing.
     Journal lines keep their order and their other keys. A broken line has no id and stays as it is.
+    A journal day that is stored compressed is written back with the same codec.
     """
     spark = ids.sparkSession
     with Scratch(spark, "erasure") as scratch:
@@ -58,33 +62,38 @@ class _DatedFolders:
 
     A run that stops between the removal of a folder and the arrival of its copy has therefore lost
     nothing: the next run completes it from the staged rows, which already lack the names.
+    ``read`` gives the rows as they are stored, and ``with_fields`` makes their ids and names known.
     """
 
     spark: SparkSession
     root: str
     day: str
     read: Callable[[str, Sequence[date | None] | None], DataFrame]
-    write: Callable[[DataFrame, str], None]
+    write: Callable[[DataFrame, str, Sequence[date]], None]
     blanked: dict[str, Column]
+    with_fields: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def erase(self, ids: DataFrame) -> None:
         """Rewrite the folders that hold a name of one of the ids."""
         self._finish_stopped_runs(ids)
         due = F.col("listed") & F.coalesce(*NAME_FIELDS).isNotNull()
-        found = look_up(self.read(self.root, None), ids, ["id"], "listed").where(due)
+        found = self._flagged(ids, None).where(due)
         if not (days := [row[0] for row in found.select(self.day).distinct().collect()]):
             return
-        erased = look_up(self.read(self.root, days), ids, ["id"], "listed").withColumns(
+        erased = self._flagged(ids, days).withColumns(
             {name: F.when(due, new).otherwise(F.col(name)) for name, new in self.blanked.items()}
         )
 
         own = filesystem.OwnFolders()
-        staged = own.claim(self.spark, f"{self.root}/{_STAGING}-{uuid4().hex}")
+        staged = own.claim(self.spark, f"{self.root}/{_STAGING}-{uuid4().hex}.parquet")
         self._put(erased, days, self.root, staged)
         filesystem.leave_marker(self.spark, staged, _STAGED)
         self._put(self.read(staged, days), days, staged, self.root)
         own.remove(self.spark, [staged])
 
+    def _flagged(self, ids: DataFrame, days: Sequence[date] | None) -> DataFrame:
+        return look_up(self.with_fields(self.read(self.root, days)), ids, ["id"], "listed")
+
     def _finish_stopped_runs(self, ids: DataFrame) -> None:
         """Restore what earlier runs lost, and erase the ids from the rows they staged as well."""
         for name in filesystem.list_names(self.spark, self.root, f"{_STAGING}-*"):
@@ -99,7 +108,7 @@ class _DatedFolders:
             log.warning("A stopped run left %s behind, which is no longer needed.", staged)
 
     def _put(self, rows: DataFrame, days: Sequence[date], source: str, target: str) -> None:
-        self.write(rows, target)
+        self.write(rows, target, days)
         for day in days:
             if filesystem.has_marker(self.spark, dated.day_folder(source, day)):
                 filesystem.leave_marker(self.spark, dated.day_folder(target, day))
@@ -112,22 +121,48 @@ class _DatedFolders:
 
 
 def _journal_folders(journal: Journal) -> _DatedFolders:
+    """Lines are staged as compressed Parquet with their positions, and sorted only on the way back.
+
+    A staging folder without ``.parquet`` in its name holds text, like the journal itself.
+    """
+    spark, day = journal.spark, "journal_date"
+
     def read(root: str, days: Sequence[date | None] | None) -> DataFrame:
-        return parse_lines(replace(journal, root=root).lines(days), journal.schema)
+        if not _PARQUET_STAGING.search(root):
+            return replace(journal, root=root).lines(days)
+        days = dated.list_days(spark, root) if days is None else days
+        return dated.read_parquet_days(spark, root, PLACED_LINE, day, days)
 
-    def write(lines: DataFrame, root: str) -> None:
-        replace(journal, root=root).write_lines(lines, [LINE_POSITION])
+    def write(lines: DataFrame, root: str, days: Sequence[date]) -> None:
+        if not _PARQUET_STAGING.search(root):
+            return _write_back(replace(journal, root=root), lines, days)
+        with dated.unsorted_writes(spark):
+            dated.write_few_days(lines.select(*PLACED_LINE.names, day), root, day, "zstd")
+
+    def with_fields(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, journal.schema)
 
     blanked = {"raw_line": _nameless_line(journal.schema)}
-    return _DatedFolders(journal.spark, journal.root, "journal_date", read, write, blanked)
+    return _DatedFolders(spark, journal.root, day, read, write, blanked, with_fields)
+
+
+def _write_back(journal: Journal, lines: DataFrame, days: Sequence[date]) -> None:
+    """Replace days with their lines, in the order and the compression that each day had."""
+    by_codec = defaultdict(list)
+    for day in days:
+        by_codec[journal.compression_of(day)].append(day)
+    for codec, alike in by_codec.items():
+        some = lines.where(F.col("journal_date").isin(alike))
+        replace(journal, compression=codec).write_lines(some, [LINE_POSITION])
 
 
 def _version_folders(store: SnapshotStore) -> _DatedFolders:
     def read(root: str, days: Sequence[date] | None) -> DataFrame:
         return replace(store, root=root).read_folders(days)
 
-    def write(rows: DataFrame, root: str) -> None:
-        replace(store, root=root).write_unmarked(rows)
+    def write(rows: DataFrame, root: str, _days: Sequence[date]) -> None:
+        with dated.unsorted_writes(store.spark):
+            replace(store, root=root).write_unmarked(rows)
 
     blanked = dict.fromkeys(NAME_FIELDS, F.lit(None))
     return _DatedFolders(store.spark, store.root, "snapshot_date", read, write, blanked)

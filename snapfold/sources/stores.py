@@ -35,19 +35,21 @@ def lay_out(
     lines: DataFrame | None = None,
     dimension: DataFrame | None = None,
     history: DataFrame | None = None,
+    compression: str | None = None,
 ) -> StorePaths:
     """Write the given tables as stores in a new workspace, all at once. The others stay empty.
 
     The journal comes either from typed ``records``, whose lines then carry the delivery number,
-    or from raw ``lines``, which keep their order.
+    or from raw ``lines``, which keep their order. ``compression`` is the codec of its files.
     """
     paths = StorePaths.under(new_workspace(spark, "stores"))
     writes = []
     if records is not None:
-        journal = Journal(spark, paths.journal, NUMBERED_RECORD)
+        journal = Journal(spark, paths.journal, NUMBERED_RECORD, compression)
         writes.append(partial(journal.write, records, ["id", "seq"], across_files=False))
     elif lines is not None:
-        writes.append(partial(Journal(spark, paths.journal).write_lines, lines, ["line_id"]))
+        journal = Journal(spark, paths.journal, compression=compression)
+        writes.append(partial(journal.write_lines, lines, ["line_id"]))
     if dimension is not None:
         writes.append(partial(write_folder, dimension, paths.dimension))
     if history is not None:

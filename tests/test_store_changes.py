@@ -1,22 +1,28 @@
 """The jobs that take over, repair, widen or erase stores. All names and lines are made up."""
 
+import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from snapfold.errors import BrokenHistory
 from snapfold.maintenance.erasure import erase_names
 from snapfold.maintenance.migration import add_field
+from snapfold.maintenance.queries import account_erasure
 from snapfold.maintenance.recovery import check_keys, recover_keys
 from snapfold.maintenance.takeover import lay_out_unmarked, take_over
+from snapfold.operators.days import newest_version
 from snapfold.plans.pending import dry_run
 from snapfold.plans.refresh import Outcome, refresh
 from snapfold.plans.spec import account_spec
+from snapfold.sources.journal import Journal
 from snapfold.sources.snapshots import SnapshotStore
 from snapfold.sources.stores import StorePaths, lay_out
 from snapfold.streaming.ingest import read_ingested
-from tests.helpers import bag, by_id, files_under, may, write_day
+from tests.helpers import bag, by_id, files_under, may, plan_of, write_day
 
 FIRST_DAY = [
     '{"id": 2, "subscription": "Fir", "customer_last_name": "Ash", "points": 5}',
@@ -119,3 +125,77 @@ def test_an_erasure_that_stopped_with_a_version_gone_is_finished(spark, paths, m
     [leftover] = Path(paths.snapshots).glob("_erasure-*")
     staged = SnapshotStore(spark, str(leftover)).history()
     assert set(bag(staged.select("customer_last_name"))) == {(None,)}
+
+
+def named_lines(ids, nameless=()) -> list[str]:
+    names = {key: "null" if key in nameless else '"Ash"' for key in ids}
+    return [f'{{"id": {key}, "customer_last_name": {name}}}' for key, name in names.items()]
+
+
+def test_erasure_keeps_the_compression_and_the_order_of_each_day(spark, tmp_path):
+    paths, ids = StorePaths.under(str(tmp_path)), range(300, 0, -1)
+    write_day(paths.journal, may(1), named_lines(ids))
+    packed = Path(paths.journal, f"date={may(2)}")
+    packed.mkdir()
+    for number, some in ((9, ids[:20]), (10, ids[20:250]), (11, ids[250:])):
+        text = "\n".join(named_lines(some))
+        (packed / f"{number}.json.gz").write_bytes(gzip.compress(text.encode()))
+    erase_names(spark.range(7, 9), paths.journal, paths.snapshots)
+
+    texts = (gzip.decompress(file.read_bytes()).decode() for file in sorted(packed.glob("[!_.]*")))
+    assert "".join(texts).splitlines() == named_lines(ids, nameless=(7, 8))
+    assert stored_lines(paths, may(1)) == named_lines(ids, nameless=(7, 8))
+
+
+def test_erasure_shuffles_lines_once_and_writes_no_plain_copy(odd_tables, tmp_path, monkeypatch):
+    closing = {"active": F.lit(False), "end_date": F.lit(may(1)), "snapshot_date": F.lit(may(2))}
+    closed = newest_version(odd_tables.history).withColumns(closing)
+    closed.write.parquet(f"{tmp_path}/snapshots.parquet")
+    odd_tables.journal.write.parquet(f"{tmp_path}/registers.parquet")
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def inspect_then_write(writer, rows):
+        if "raw_line" in rows.columns:
+            plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", inspect_then_write)
+    files = account_erasure(odd_tables.spark, str(tmp_path)).inputFiles()
+    assert [plan.count("- Exchange") for plan in plans] == [0, 1]
+    assert {Path(file).suffix for file in files} == {".gz", ".parquet"}
+
+
+def test_a_lost_journal_day_comes_back_from_a_small_staged_copy(spark, tmp_path, monkeypatch):
+    paths, ids = StorePaths.under(str(tmp_path)), range(5000, 0, -1)
+    write_day(paths.journal, may(1), named_lines(ids))
+    file = Path(paths.journal, f"date={may(1)}", "data.json")
+    size = file.stat().st_size
+
+    def stop_midway(journal, lines, order):
+        file.unlink()
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="disk full"):
+        patched.setattr(Journal, "write_lines", stop_midway)
+        erase_names(spark.range(1, 2), paths.journal, paths.snapshots)
+    erase_names(spark.range(1, 3), paths.journal, paths.snapshots)
+
+    expected = named_lines(ids, nameless=(1, 2))
+    assert stored_lines(paths, may(1)) == expected
+    staged = list(Path(paths.journal).glob("_erasure-*/**/part-*"))
+    assert sum(part.stat().st_size for part in staged) < size / 4
+    left = spark.read.parquet(*map(str, staged)).select("raw_line")
+    assert bag(left) == bag((line,) for line in expected)
+
+
+def test_a_lost_journal_day_also_comes_back_from_staged_text(spark, tmp_path):
+    paths = StorePaths.under(str(tmp_path))
+    staged = Path(paths.journal, "_erasure-0a1b")
+    write_day(staged, may(1), named_lines([3, 1, 2], nameless=[1]))
+    (staged / "_STAGED").touch()
+    erase_names(spark.range(1, 3), paths.journal, paths.snapshots)
+
+    expected = named_lines([3, 1, 2], nameless=(1, 2))
+    assert stored_lines(paths, may(1)) == expected
+    left = Journal(spark, str(staged)).lines().select("raw_line")
+    assert bag(left) == bag((line,) for line in expected)
