@@ -1,6 +1,6 @@
 """What the loading and maintenance jobs leave in their stores, and that they can be repeated."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -66,6 +66,29 @@ def test_a_backfill_carries_the_version_before_it(odd_tables, store):
     assert bag(holders) == bag([(date(2025, 3, 1),), (date(2025, 3, 9),)])
 
 
+def test_a_long_backfill_holds_no_copies_of_its_rows(odd_tables, odd_rows, store, monkeypatch):
+    conf, writes, write = store.spark.conf, [], SnapshotStore.write_unmarked
+    names = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
+    before = [conf.get(name) for name in names]
+
+    def inspect_then_write(target, rows):
+        folders = rows.select("snapshot_date").distinct().count()
+        writes.append((folders, *(int(conf.get(name).rstrip("b")) for name in names)))
+        write(target, rows)
+
+    monkeypatch.setattr(SnapshotStore, "write_unmarked", inspect_then_write)
+    last = weekly_versions(odd_tables.journal)[-1]
+    versions = [last - timedelta(days) for days in range(19, -1, -1)]
+    assert backfill(store, odd_tables.journal, odd_tables.plans, versions) == versions
+
+    # Spark sorts a task's rows by folder unless it may open more files than there are folders.
+    assert writes and all(folders < files and split <= 2**24 for folders, files, split in writes)
+    assert [conf.get(name) for name in names] == before
+    for version in versions:
+        records = [row for row in odd_rows["registers"] if row["journal_date"] <= version]
+        assert snapshot_rows(store.read(version)) == rebuilt(records, odd_rows["subscriptions"])
+
+
 def test_buckets_keep_the_accounts_that_only_the_snapshot_has(spark, sample_dir):
     bucketed = snapshot_bucketed_upsert(spark, sample_dir)
     assert bag(bucketed) == bag(snapshot_upsert(spark, sample_dir).drop("row_action"))
